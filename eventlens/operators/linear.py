@@ -116,21 +116,33 @@ def fit_dense_gd(df: DataFrame, cols: list[str], label_col: str, loss: str, step
     """Fixed-step full-batch gradient descent from zero weights on numeric columns.
 
     ``loss`` is ``"logistic"`` (gradient (sigmoid(w.x) - y) x) or ``"hinge"`` (gradient
-    -(2y - 1) x where (2y - 1) w.x < 1).
+    -(2y - 1) x where (2y - 1) w.x < 1). The current weights travel as a one-row broadcast
+    table joined on a constant key, so every step runs the same generated code and only the
+    data changes; each step is one aggregation whose result has one value per feature.
     """
-    w = np.zeros(len(cols))
-    y = F.col(label_col).cast("double")
+    if loss not in ("logistic", "hinge"):
+        raise ValueError(f"unknown loss {loss!r}")
+    spark = df.sparkSession
+    d = len(cols)
+    schema = T.StructType([T.StructField("_k", T.IntegerType())]
+                          + [T.StructField(f"_w{j}", T.DoubleType()) for j in range(d)])
+    base = df.select(F.lit(0).alias("_k"), F.col(label_col).cast("double").alias("_y"),
+                     *[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(cols)])
+    margin = F.lit(0.0)
+    for j in range(d):
+        margin = margin + F.col(f"_w{j}") * F.col(f"_x{j}")
+    y = F.col("_y")
+    if loss == "logistic":
+        coef = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m"))) - y
+    else:
+        sign = 2 * y - 1
+        coef = F.when(sign * F.col("_m") < 1.0, -sign).otherwise(F.lit(0.0))
+    w = np.zeros(d)
     for t in range(1, steps + 1):
         s = 1.0 / math.sqrt(t)
-        m = dense_margin(cols, w)
-        if loss == "logistic":
-            coef = F.lit(1.0) / (F.lit(1.0) + F.exp(-m)) - y
-        elif loss == "hinge":
-            sign = 2 * y - 1
-            coef = F.when(sign * m < 1.0, -sign).otherwise(F.lit(0.0))
-        else:
-            raise ValueError(f"unknown loss {loss!r}")
-        row = df.agg(*[F.avg(coef * F.col(c)).alias(f"g{j}") for j, c in enumerate(cols)]).first()
-        g = np.array([row[f"g{j}"] for j in range(len(cols))], dtype=float)
+        wdf = spark.createDataFrame([(0, *[float(x) for x in w])], schema)
+        joined = base.join(F.broadcast(wdf), "_k").withColumn("_m", margin).withColumn("_c", coef)
+        row = joined.agg(*[F.avg(F.col("_c") * F.col(f"_x{j}")).alias(f"g{j}") for j in range(d)]).first()
+        g = np.array([row[f"g{j}"] for j in range(d)], dtype=float)
         w = w * (1.0 - s * reg) - s * g
     return w

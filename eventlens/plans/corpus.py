@@ -29,7 +29,7 @@ def write_records(recs: DataFrame, out_dir: str) -> None:
 
 def read_written(spark: SparkSession, out_dir: str) -> DataFrame:
     """Whole written files back as (file_id, content)."""
-    return (spark.read.option("wholetext", "true").text(out_dir)
+    return (spark.read.text(out_dir, wholetext=True)
             .select(F.col("file_id").cast("long"), F.col("value").alias("content")))
 
 
