@@ -11,8 +11,8 @@
   current weights are joined to the (row, feature) pairs, margins are summed per row inside
   each partition (the pairs are pre-partitioned by row), and the gradient is summed per
   feature with map-side partial aggregation. Only the model-sized gradient reaches the driver.
-* ``fit_dense_gd``: the same fixed-step scheme for a handful of dense numeric columns, with
-  the weights inlined as literals so each step is a single whole-stage-codegen aggregation.
+* ``fit_dense_gd_many``: the same fixed-step scheme for a handful of dense numeric columns,
+  several models fused into one pass per step.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,38 +113,59 @@ def dense_margin(cols: list[str], w: np.ndarray):
     return out
 
 
-def fit_dense_gd(df: DataFrame, cols: list[str], label_col: str, loss: str, steps: int,
-                 reg: float) -> np.ndarray:
-    """Fixed-step full-batch gradient descent from zero weights on numeric columns.
+def _times(coef):
+    """One-argument lambda for ``transform`` (a two-argument one would receive the index)."""
+    return lambda v: v * coef
+
+
+def fit_dense_gd_many(df: DataFrame, label_col: str, specs: dict, steps: int) -> dict:
+    """Several fixed-step full-batch gradient descents over the same rows, fused.
 
-    ``loss`` is ``"logistic"`` (gradient (sigmoid(w.x) - y) x) or ``"hinge"`` (gradient
-    -(2y - 1) x where (2y - 1) w.x < 1). The current weights travel as a one-row broadcast
-    table joined on a constant key, so every step runs the same generated code and only the
-    data changes; each step is one aggregation whose result has one value per feature.
+    ``specs`` maps a name to ``(columns, loss, reg)`` with ``loss`` either ``"logistic"``
+    (gradient (sigmoid(w.x) - y) x) or ``"hinge"`` (gradient -(2y - 1) x where
+    (2y - 1) w.x < 1). Every model starts at zero and takes ``w <- w (1 - s reg) - s g`` with
+    ``s = 1/sqrt(t)``. Each step is one pass over the rows: per row, the margin is a
+    ``zip_with``/``aggregate`` of the feature array with the current weights, and
+    ``Summarizer.mean`` averages ``coef * x`` into every model's gradient vector (map-side
+    partial aggregation, one vector per model reaches the driver). The weights enter as a
+    constant array, which the optimizer folds into one literal, so the generated code is the
+    same at every step.
     """
-    if loss not in ("logistic", "hinge"):
-        raise ValueError(f"unknown loss {loss!r}")
-    spark = df.sparkSession
-    d = len(cols)
-    schema = T.StructType([T.StructField("_k", T.IntegerType())]
-                          + [T.StructField(f"_w{j}", T.DoubleType()) for j in range(d)])
-    base = df.select(F.lit(0).alias("_k"), F.col(label_col).cast("double").alias("_y"),
-                     *[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(cols)])
-    margin = F.lit(0.0)
-    for j in range(d):
-        margin = margin + F.col(f"_w{j}") * F.col(f"_x{j}")
+    names = list(specs)
+    for name in names:
+        if specs[name][1] not in ("logistic", "hinge"):
+            raise ValueError(f"unknown loss {specs[name][1]!r}")
+    base = df.select(F.col(label_col).cast("double").alias("_y"),
+                     *[F.array(*[F.col(c).cast("double") for c in specs[name][0]]).alias(f"_x{k}")
+                       for k, name in enumerate(names)]).persist()
     y = F.col("_y")
-    if loss == "logistic":
-        coef = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m"))) - y
-    else:
-        sign = 2 * y - 1
-        coef = F.when(sign * F.col("_m") < 1.0, -sign).otherwise(F.lit(0.0))
-    w = np.zeros(d)
-    for t in range(1, steps + 1):
-        s = 1.0 / math.sqrt(t)
-        wdf = spark.createDataFrame([(0, *[float(x) for x in w])], schema)
-        joined = base.join(F.broadcast(wdf), "_k").withColumn("_m", margin).withColumn("_c", coef)
-        row = joined.agg(*[F.avg(F.col("_c") * F.col(f"_x{j}")).alias(f"g{j}") for j in range(d)]).first()
-        g = np.array([row[f"g{j}"] for j in range(d)], dtype=float)
-        w = w * (1.0 - s * reg) - s * g
-    return w
+    weights = {name: np.zeros(len(specs[name][0])) for name in names}
+    try:
+        for t in range(1, steps + 1):
+            s = 1.0 / math.sqrt(t)
+            grads = []
+            for k, name in enumerate(names):
+                loss = specs[name][1]
+                w_lit = F.array(*[F.lit(float(x)) for x in weights[name]])
+                margin = F.aggregate(F.zip_with(f"_x{k}", w_lit, lambda a, b: a * b), F.lit(0.0),
+                                     lambda acc, v: acc + v)
+                if loss == "logistic":
+                    coef = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - y
+                else:
+                    sign = 2 * y - 1
+                    coef = F.when(sign * margin < 1.0, -sign).otherwise(F.lit(0.0))
+                grads.append(array_to_vector(F.transform(f"_x{k}", _times(coef))).alias(f"_g{k}"))
+            row = base.select(*grads).agg(
+                *[Summarizer.mean(F.col(f"_g{k}")).alias(f"_g{k}") for k in range(len(names))]).first()
+            for k, name in enumerate(names):
+                g = row[f"_g{k}"].toArray()
+                weights[name] = weights[name] * (1.0 - s * specs[name][2]) - s * g
+    finally:
+        base.unpersist()
+    return weights
+
+
+def fit_dense_gd(df: DataFrame, cols: list[str], label_col: str, loss: str, steps: int,
+                 reg: float) -> np.ndarray:
+    """One fixed-step gradient descent (see ``fit_dense_gd_many``)."""
+    return fit_dense_gd_many(df, label_col, {"m": (cols, loss, reg)}, steps)["m"]

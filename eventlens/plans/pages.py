@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlens.config import CONFIG_ROW_LIMIT, TABULAR_STEPS, TABULAR_SVM_REG, fresh_dir
 from eventlens.operators.indexing import dense_index
-from eventlens.operators.linear import dense_margin, fit_dense_gd
+from eventlens.operators.linear import dense_margin, fit_dense_gd, fit_dense_gd_many
 from eventlens.operators.metrics import accuracy, confusion, ranking_areas, ratio
 from eventlens.sources.pages import FEATURES, N_FEATURES, feature_array, rejected_pages, typed_pages, with_fields
 from eventlens.sources.tables import read_table
@@ -154,27 +154,35 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("line_no", F.array(*[F.col(c) for c in zcols]).alias("features"))
 
 
-def variants(spark: SparkSession, base_dir: str) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The three feature sets of the experiment, each persisted for its training loop."""
+def experiment_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Page records with every feature set of the experiment as columns, and the column
+    names of each set: raw f0-f21, standardised f0-f21, and standardised category slots
+    followed by f0-f21."""
     p = pages(spark, base_dir).persist()
-    raw = (p, FEATURES)
-    scaled = standardized(p, FEATURES)
-    cat_df, names = with_slots(p, categories(p))
-    scaled_cat = standardized(cat_df, names + FEATURES)
-    return {"raw": raw, "scaled": scaled, "scaled_cat": scaled_cat}
+    scaled, zcols = standardized(p, FEATURES, prefix="z_")
+    cat_df, names = with_slots(scaled, categories(p))
+    full, zccols = standardized(cat_df, names + FEATURES, prefix="zc_")
+    return full, {"raw": list(FEATURES), "scaled": zcols, "scaled_cat": zccols}
+
+
+def fit_experiment(df: DataFrame, sets: dict[str, list[str]]) -> dict[tuple[str, str], np.ndarray]:
+    """Weights of lr on every feature set and of svm on the raw set, from one fused loop."""
+    specs = {(v, "lr"): (cols, "logistic", 0.0) for v, cols in sets.items()}
+    specs[("raw", "svm")] = (sets["raw"], "hinge", TABULAR_SVM_REG)
+    return fit_dense_gd_many(df, "label", specs, TABULAR_STEPS)
 
 
 def train_logistic_gd(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = []
-    for name, (df, cols) in variants(spark, base_dir).items():
-        w = fit_dense_gd(df, cols, "label", "logistic", TABULAR_STEPS, 0.0)
-        rows += [(name, j, float(x)) for j, x in enumerate(w)]
+    df, sets = experiment_frame(spark, base_dir)
+    specs = {v: (cols, "logistic", 0.0) for v, cols in sets.items()}
+    weights = fit_dense_gd_many(df, "label", specs, TABULAR_STEPS)
+    rows = [(v, j, float(x)) for v in sets for j, x in enumerate(weights[v])]
     return spark.createDataFrame(rows, "variant string, position int, weight double")
 
 
 def train_svm_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    df, cols = variants(spark, base_dir)["raw"]
-    w = fit_dense_gd(df, cols, "label", "hinge", TABULAR_STEPS, TABULAR_SVM_REG)
+    p = pages(spark, base_dir)
+    w = fit_dense_gd(p, FEATURES, "label", "hinge", TABULAR_STEPS, TABULAR_SVM_REG)
     return spark.createDataFrame([(j, float(x)) for j, x in enumerate(w)], "position int, weight double")
 
 
@@ -202,16 +210,14 @@ def train_naive_bayes_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _predictions(spark, base_dir) -> DataFrame:
     """line_no, label, variant, model, prediction for every model of the experiment."""
-    vs = variants(spark, base_dir)
+    df, sets = experiment_frame(spark, base_dir)
+    fitted = fit_experiment(df, sets)
     parts = []
-    for name, (df, cols) in vs.items():
-        w = fit_dense_gd(df, cols, "label", "logistic", TABULAR_STEPS, 0.0)
-        parts.append(df.select("line_no", "label", F.lit(name).alias("variant"), F.lit("lr").alias("model"),
+    for (variant, model), w in fitted.items():
+        cols = sets[variant]
+        parts.append(df.select("line_no", "label", F.lit(variant).alias("variant"), F.lit(model).alias("model"),
                                (dense_margin(cols, w) > 0).cast("double").alias("prediction")))
-    raw, cols = vs["raw"]
-    w = fit_dense_gd(raw, cols, "label", "hinge", TABULAR_STEPS, TABULAR_SVM_REG)
-    parts.append(raw.select("line_no", "label", F.lit("raw").alias("variant"), F.lit("svm").alias("model"),
-                            (dense_margin(cols, w) > 0).cast("double").alias("prediction")))
+    raw = df
     prior, prob = fit_naive_bayes_pages(raw)
     clipped = [F.greatest(F.col(f), F.lit(0.0)) for f in FEATURES]
     diff = np.log(prob[1]) - np.log(prob[0])
