@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CLASSES = F.array(F.lit(0.0), F.lit(1.0))
+
+def _classes():
+    """Both class labels as an array literal, built when a plan is built."""
+    return F.array(F.lit(0.0), F.lit(1.0))
 
 
 def class_priors(examples: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def class_priors(examples: DataFrame) -> DataFrame:
     train = examples.where("is_train")
     topic_rows = train.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
     class_rows = train.groupBy("topic", "label").agg(F.count(F.lit(1)).alias("n_c"))
-    return (topic_rows.select("topic", "n", F.explode(_CLASSES).alias("label"))
+    return (topic_rows.select("topic", "n", F.explode(_classes()).alias("label"))
             .join(class_rows, ["topic", "label"], "left")
             .select("topic", "label", ((F.coalesce("n_c", F.lit(0)) + 1) / (F.col("n") + 2)).alias("prior")))
 
@@ -40,7 +43,7 @@ def fit_text_naive_bayes(examples: DataFrame, vocab: DataFrame, train_pairs: Dat
     classes = (priors.join(sizes, "topic")
                .join(totals, ["topic", "label"], "left")
                .select("topic", "label", "V", "prior", F.coalesce("total_c", F.lit(0)).alias("total_c")))
-    grid = vocab.select("topic", "term", "idx", F.explode(_CLASSES).alias("label"))
+    grid = vocab.select("topic", "term", "idx", F.explode(_classes()).alias("label"))
     return (grid.join(counts, ["topic", "label", "idx"], "left")
             .join(F.broadcast(classes), ["topic", "label"])
             .select("topic", F.col("label").cast("int").alias("label"), "term", "idx", "prior",

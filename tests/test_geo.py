@@ -17,7 +17,7 @@ CASES = [
 
 
 def test_known_distances(spark):
-    rows = [(a[0], a[1], b[0], b[1]) for a, b, _ in CASES]
+    rows = [tuple(float(v) for v in (*a, *b)) for a, b, _ in CASES]
     df = spark.createDataFrame(rows, "la1 double, lo1 double, la2 double, lo2 double")
     got = [r["m"] for r in df.select(great_circle_miles("la1", "lo1", "la2", "lo2").alias("m")).collect()]
     for value, (_, _, expected) in zip(got, CASES):

@@ -10,7 +10,9 @@ def _plan(df):
 
 def test_language_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(posts.filter_language(spark, small_dir))
-    assert "PushedFilters: [In(lang" in plan or "PushedFilters: [IsNotNull(lang), In(lang" in plan
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    # A one-code list is rewritten by the optimizer into an equality; either form is pushed.
+    assert "In(lang" in pushed or "EqualTo(lang,en)" in pushed
 
 
 def test_scoring_runs_without_python_workers(spark, small_dir):
