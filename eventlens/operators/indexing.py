@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from eventlens.operators.materialize import materialize
 
 
 def _parts(df: DataFrame) -> int:
@@ -21,7 +22,7 @@ def _parts(df: DataFrame) -> int:
 def _ranged(df: DataFrame, group_cols: list[str], order: list[Column]) -> DataFrame:
     ranged = (df.repartitionByRange(_parts(df), *[F.col(g) for g in group_cols], *order)
               .withColumn("_pid", F.spark_partition_id()))
-    return ranged.checkpoint(eager=True)
+    return materialize(ranged)
 
 
 def dense_index(df: DataFrame, group_cols: list[str], order_col: str, out_col: str = "idx") -> DataFrame:

@@ -8,9 +8,9 @@
   once per topic.
 * ``fit_text_hinge_gd``: a linear SVM by a fixed number of full-batch (sub)gradient steps
   ``w <- w (1 - s reg) - s g`` with ``s = 1/sqrt(t)``. Each step is one distributed job: the
-  current weights are joined to the (row, feature) pairs, margins are summed per row inside
-  each partition (the pairs are pre-partitioned by row), and the gradient is summed per
-  feature with map-side partial aggregation. Only the model-sized gradient reaches the driver.
+  current weights are broadcast, every task turns its rows into a partial gradient with
+  NumPy, and the partial gradients are summed per feature. Only the model-sized gradient
+  reaches the driver, which holds the weights anyway, so the broadcast is model-sized too.
 * ``fit_dense_gd_many``: the same fixed-step scheme for a handful of dense numeric columns,
   several models fused into one pass per step.
 """
@@ -25,14 +25,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.config import BROADCAST_ROW_LIMIT
 
-_WEIGHTS = T.StructType([T.StructField("g", T.IntegerType()), T.StructField("w", T.DoubleType())])
-
 
 def global_features(lists: DataFrame, offsets: DataFrame) -> DataFrame:
     """Adds ``g``: the row's indices shifted by its topic's block offset."""
@@ -63,45 +61,77 @@ def fit_text_logistic(lists: DataFrame, offsets: DataFrame, total_size: int, n_t
     return model.coefficients.toArray()
 
 
+def _hinge_partial_gradient(w_bc, size: int):
+    """Per-partition hinge (sub)gradient of sparse 0/1 rows, as (g, v) pairs.
+
+    Each task sums its rows' contributions into one model-sized array (rows are Arrow
+    batches; margins and sums are NumPy ``bincount`` calls), then emits only the non-zero
+    entries, so what crosses the shuffle is bounded by the vocabulary, not the rows.
+    """
+    def run(batches):
+        w = w_bc.value
+        grad = np.zeros(size)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            lists = pdf["g"].to_numpy()
+            lens = np.fromiter((len(x) for x in lists), dtype=np.int64, count=len(lists))
+            flat = np.concatenate(lists).astype(np.int64) if lens.sum() else np.zeros(0, np.int64)
+            row_of = np.repeat(np.arange(len(pdf)), lens)
+            margin = np.bincount(row_of, weights=w[flat], minlength=len(pdf))
+            sign = pdf["sign"].to_numpy()
+            coef = np.where(sign * margin < 1.0, -sign * pdf["inv_n"].to_numpy(), 0.0)
+            grad += np.bincount(flat, weights=coef[row_of], minlength=size)
+        nz = np.flatnonzero(grad)
+        yield pd.DataFrame({"g": nz.astype(np.int32), "v": grad[nz]})
+    return run
+
+
+# Most partial-gradient entries (tasks x features) collected without a shuffle.
+DIRECT_GRADIENT_ENTRIES = 4_000_000
+
+_GRAD = T.StructType([T.StructField("g", T.IntegerType()), T.StructField("v", T.DoubleType())])
+
+
 def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, steps: int,
                       reg: float) -> np.ndarray:
     """Fixed-step hinge-loss gradient descent over all topics at once.
 
     ``lists``: training rows (line_id, topic, label, indices); every topic's gradient is
-    averaged over that topic's training rows.
+    averaged over that topic's training rows. Each step is one pass over the persisted rows
+    (a ``mapInPandas`` partial gradient per task with the current weights broadcast) and one
+    small aggregation by feature; only the model-sized gradient reaches the driver.
     """
     spark = lists.sparkSession
+    sc = spark.sparkContext
     w = np.zeros(total_size)
     if total_size == 0:
         return w
-    inv_n = np.zeros(total_size)
-    for r in offsets.collect():
-        inv_n[r["offset"]:r["offset"] + r["size"]] = 1.0 / r["n"]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (global_features(lists, offsets)
-             .select("line_id", (2 * F.col("label") - 1).alias("sign"), F.explode("g").alias("g"))
-             .repartition(parts, "line_id")
-             .sortWithinPartitions("line_id")
-             .persist())
+    if total_size > BROADCAST_ROW_LIMIT:
+        raise ValueError(f"{total_size} features exceed the broadcast bound {BROADCAST_ROW_LIMIT}; "
+                         "cap the vocabulary (max_terms) before training")
+    rows = (global_features(lists, offsets)
+            .select("g", (2 * F.col("label") - 1).alias("sign"),
+                    (F.lit(1.0) / F.col("n")).alias("inv_n"))
+            .persist())
+    # With few tasks the partial gradients go straight to the driver (at most one entry per
+    # task and feature); beyond the bound they are summed per feature on the executors first.
+    direct = rows.rdd.getNumPartitions() * total_size <= DIRECT_GRADIENT_ENTRIES
     try:
         for t in range(1, steps + 1):
             s = 1.0 / math.sqrt(t)
-            nz = np.flatnonzero(w)
-            wdf = spark.createDataFrame(
-                pd.DataFrame({"g": nz.astype("int32"), "w": w[nz]}), schema=_WEIGHTS)
-            if len(nz) <= BROADCAST_ROW_LIMIT:
-                wdf = F.broadcast(wdf)
-            joined = pairs.join(wdf, "g", "left")
-            margin = F.sum(F.coalesce("w", F.lit(0.0))).over(Window.partitionBy("line_id"))
-            grad = (joined.withColumn("margin", margin)
-                    .where(F.col("sign") * F.col("margin") < 1.0)
-                    .groupBy("g").agg(F.sum(-F.col("sign")).alias("gsum")))
-            g = np.zeros(total_size)
-            gpdf = grad.toPandas()
-            g[gpdf["g"].to_numpy()] = gpdf["gsum"].to_numpy()
-            w = w * (1.0 - s * reg) - s * g * inv_n
+            w_bc = sc.broadcast(w)
+            try:
+                partial = rows.mapInPandas(_hinge_partial_gradient(w_bc, total_size), _GRAD)
+                if not direct:
+                    partial = partial.groupBy("g").agg(F.sum("v").alias("v"))
+                grad = partial.toPandas()
+            finally:
+                w_bc.unpersist()
+            g = np.bincount(grad["g"].to_numpy(), weights=grad["v"].to_numpy(), minlength=total_size)
+            w = w * (1.0 - s * reg) - s * g
     finally:
-        pairs.unpersist()
+        rows.unpersist()
     return w
 
 

@@ -26,6 +26,7 @@ from eventlens.operators.linear import fit_text_hinge_gd, fit_text_logistic
 from eventlens.operators.naive_bayes import class_priors, fit_text_naive_bayes, naive_bayes_linear
 from eventlens.operators.vocabulary import build_vocabulary, labeled_examples, presence_lists
 from eventlens.sources.labeled import parse_lines
+from eventlens.operators.materialize import materialize
 
 MODELS = ("lr", "nb", "svm")
 _GW = T.StructType([T.StructField("g", T.IntegerType()), T.StructField("weight", T.DoubleType())])
@@ -83,7 +84,7 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
     malformed = (parse_lines(lines).groupBy("topic")
                  .agg(F.count_if(F.col("reason").isNotNull()).alias("malformed")))
     examples = labeled_examples(lines, on_malformed="drop").persist()
-    vocab = build_vocabulary(examples, min_count).checkpoint(eager=True)
+    vocab = materialize(build_vocabulary(examples, min_count))
 
     stats = (examples.groupBy("topic")
              .agg(F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("test_rows"))
@@ -108,7 +109,7 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
     parts, biases, nb_table = [], [], None
     if "nb" in models:
         train_pairs = train_lists.select("topic", "label", F.explode("indices").alias("idx"))
-        nb_table = fit_text_naive_bayes(examples, vocab, train_pairs).checkpoint(eager=True)
+        nb_table = materialize(fit_text_naive_bayes(examples, vocab, train_pairs))
         nb_w, nb_b = naive_bayes_linear(nb_table, class_priors(examples))
         parts.append(nb_w.select("topic", F.lit("nb").alias("model"), "term", "weight"))
         biases.append(nb_b.select("topic", F.lit("nb").alias("model"), "bias"))
@@ -122,7 +123,7 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
     weights = parts[0]
     for p in parts[1:]:
         weights = weights.unionByName(p)
-    weights = weights.checkpoint(eager=True)
+    weights = materialize(weights)
     lists.unpersist()
 
     stat_df = spark.createDataFrame(
@@ -135,6 +136,6 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
         meta = meta.join(bias_df, ["topic", "model"], "left")
     else:
         meta = meta.withColumn("bias", F.lit(None).cast("double"))
-    meta = meta.select("topic", "model", F.coalesce("bias", F.lit(0.0)).alias("bias"),
-                       "vocab_size", "train_rows", "test_rows", "malformed").checkpoint(eager=True)
+    meta = materialize(meta.select("topic", "model", F.coalesce("bias", F.lit(0.0)).alias("bias"),
+                                   "vocab_size", "train_rows", "test_rows", "malformed"))
     return TextModels(vocab, weights, meta, nb_table, total * len(models)), examples

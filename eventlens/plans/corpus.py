@@ -10,6 +10,7 @@ from eventlens.functions.text import word_runs
 from eventlens.operators.presets import load_presets
 from eventlens.sources.corpus import RECORD_END, corpus_records
 from eventlens.sources.tables import read_table
+from eventlens.operators.materialize import materialize
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def raw_corpus_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None
     that the written corpus parses into the same records (number, topic and text)."""
     out_dir = out_dir or fresh_dir(spark, "corpus-roundtrip")
     files = read_table(spark, base_dir, "corpus_files")
-    recs = corpus_records(files).checkpoint(eager=True)
+    recs = materialize(corpus_records(files))
     write_records(recs, out_dir)
     back = corpus_records(read_written(spark, out_dir).join(files.select("file_id", "topic"), "file_id"))
     key = ["file_id", "record_no", "topic", "text"]

@@ -21,6 +21,7 @@ from eventlens.operators.linear import dense_margin, fit_dense_gd, fit_dense_gd_
 from eventlens.operators.metrics import accuracy, confusion, ranking_areas, ratio
 from eventlens.sources.pages import FEATURES, N_FEATURES, feature_array, rejected_pages, typed_pages, with_fields
 from eventlens.sources.tables import read_table
+from eventlens.operators.materialize import materialize
 
 
 def _site(spark, base_dir):
@@ -241,10 +242,9 @@ def feature_set_comparison(spark: SparkSession, base_dir: str, out_dir: str | No
     """Training-set metrics of every (feature variant, model); also written as a table."""
     out_dir = out_dir or fresh_dir(spark, "feature-sets")
     preds = _predictions(spark, base_dir)
-    rows = (confusion(preds, ["variant", "model"], F.col("label"), F.col("prediction"))
-            .select("variant", "model", "tp", "fp", "fn", "tn", accuracy().alias("accuracy"),
-                    _roc_hard().alias("roc_area"))
-            .checkpoint(eager=True))
+    rows = materialize(confusion(preds, ["variant", "model"], F.col("label"), F.col("prediction"))
+                       .select("variant", "model", "tp", "fp", "fn", "tn", accuracy().alias("accuracy"),
+                               _roc_hard().alias("roc_area")))
     rows.write.mode("overwrite").parquet(out_dir)
     return rows
 

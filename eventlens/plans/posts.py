@@ -13,6 +13,7 @@ from eventlens.operators.presets import explode_passing, load_presets, with_word
 from eventlens.sources.corpus import read_corpus, write_corpus
 from eventlens.sources.posts import distinct_deliveries, distinct_posts, scan_posts
 from eventlens.sources.tables import read_table
+from eventlens.operators.materialize import materialize
 
 DEFAULT_LANGUAGES = ("en",)
 DEFAULT_SINCE = datetime(2026, 3, 15, tzinfo=timezone.utc)
@@ -212,7 +213,7 @@ def collect_topic_corpora(spark: SparkSession, base_dir: str, out_dir: str | Non
     replaced on every run and read back to confirm it holds the same texts.
     """
     out_dir = out_dir or fresh_dir(spark, "corpora")
-    rows = collect_candidates(spark, base_dir).checkpoint(eager=True)
+    rows = materialize(collect_candidates(spark, base_dir))
     write_corpus(rows.select("topic", "text"), out_dir)
     back = read_corpus(spark, out_dir)
     missing = rows.select("topic", "text").exceptAll(back.select("topic", "text")).limit(1).count()

@@ -16,6 +16,7 @@ from eventlens.plans.registry import examples, text_models, train_and_save
 from eventlens.sources.labeled import parse_lines, scan_labeled
 from eventlens.sources.posts import distinct_posts, scan_posts
 from eventlens.sources.tables import read_table
+from eventlens.operators.materialize import materialize
 
 # Decision thresholds of the comparison report: probability for lr, raw margin for svm.
 REPORT_THRESHOLDS = {"lr": (0.5, 0.8), "svm": (0.0, 0.8)}
@@ -73,7 +74,7 @@ def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _lists(spark, base_dir):
     ex = examples(spark, base_dir)
-    vocab = build_vocabulary(ex).checkpoint(eager=True)
+    vocab = materialize(build_vocabulary(ex))
     return presence_lists(ex, vocab, vocab.count())
 
 
@@ -254,14 +255,14 @@ def write_report(rows: DataFrame, out_dir: str) -> None:
 def compare_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare topics, models and thresholds on held-out rows and write the report."""
     out_dir = out_dir or fresh_dir(spark, "report")
-    rows = compare_rows(spark, base_dir).checkpoint(eager=True)
+    rows = materialize(compare_rows(spark, base_dir))
     write_report(rows, out_dir)
     return rows
 
 
 def metrics_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "report")
-    rows = compare_rows(spark, base_dir).checkpoint(eager=True)
+    rows = materialize(compare_rows(spark, base_dir))
     write_report(rows, out_dir)
     return report_lines(rows).select("topic", "model", "threshold", "accuracy", "precision", "recall", "line")
 
