@@ -12,7 +12,8 @@
   NumPy, and the partial gradients are summed per feature. Only the model-sized gradient
   reaches the driver, which holds the weights anyway, so the broadcast is model-sized too.
 * ``fit_dense_gd_many``: the same fixed-step scheme for a handful of dense numeric columns,
-  several models fused into one pass per step.
+  several models fused into one pass per step; each task returns one small gradient vector
+  per model, so the driver receives (tasks x models x features) numbers per step.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,9 +142,33 @@ def dense_margin(cols: list[str], w: np.ndarray):
     return out
 
 
-def _times(coef):
-    """One-argument lambda for ``transform`` (a two-argument one would receive the index)."""
-    return lambda v: v * coef
+def _dense_partial_gradients(layout, w_bc):
+    """Per-partition gradient sums of several dense models over the same rows.
+
+    ``layout``: (name, columns, loss) per model. Each task multiplies its Arrow batches as
+    NumPy matrices and emits one row: its row count and one gradient sum per model.
+    """
+    def run(batches):
+        ws = w_bc.value
+        sums = {name: np.zeros(len(cols)) for name, cols, _ in layout}
+        n = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            y = pdf["_y"].to_numpy(dtype=float)
+            n += len(y)
+            for name, cols, loss in layout:
+                x = pdf[cols].to_numpy(dtype=float)
+                margin = x @ ws[name]
+                if loss == "logistic":
+                    with np.errstate(over="ignore"):
+                        coef = 1.0 / (1.0 + np.exp(-margin)) - y
+                else:
+                    sign = 2.0 * y - 1.0
+                    coef = np.where(sign * margin < 1.0, -sign, 0.0)
+                sums[name] += coef @ x
+        yield pd.DataFrame({"n": [n], **{f"g{k}": [sums[name].tolist()] for k, (name, _, _) in enumerate(layout)}})
+    return run
 
 
 def fit_dense_gd_many(df: DataFrame, label_col: str, specs: dict, steps: int) -> dict:
@@ -154,41 +177,38 @@ def fit_dense_gd_many(df: DataFrame, label_col: str, specs: dict, steps: int) ->
     ``specs`` maps a name to ``(columns, loss, reg)`` with ``loss`` either ``"logistic"``
     (gradient (sigmoid(w.x) - y) x) or ``"hinge"`` (gradient -(2y - 1) x where
     (2y - 1) w.x < 1). Every model starts at zero and takes ``w <- w (1 - s reg) - s g`` with
-    ``s = 1/sqrt(t)``. Each step is one pass over the rows: per row, the margin is a
-    ``zip_with``/``aggregate`` of the feature array with the current weights, and
-    ``Summarizer.mean`` averages ``coef * x`` into every model's gradient vector (map-side
-    partial aggregation, one vector per model reaches the driver). The weights enter as a
-    constant array, which the optimizer folds into one literal, so the generated code is the
-    same at every step.
+    ``s = 1/sqrt(t)``, ``g`` the mean gradient over all rows. Each step is one pass over the
+    persisted rows: the current weights are broadcast, every task returns one gradient sum
+    per model (a few dozen numbers), and the driver adds them up. Nothing in the plan changes
+    between steps, so no code is generated or compiled again.
     """
     names = list(specs)
     for name in names:
         if specs[name][1] not in ("logistic", "hinge"):
             raise ValueError(f"unknown loss {specs[name][1]!r}")
+    needed = list(dict.fromkeys(c for name in names for c in specs[name][0]))
     base = df.select(F.col(label_col).cast("double").alias("_y"),
-                     *[F.array(*[F.col(c).cast("double") for c in specs[name][0]]).alias(f"_x{k}")
-                       for k, name in enumerate(names)]).persist()
-    y = F.col("_y")
+                     *[F.col(c).cast("double").alias(c) for c in needed]).persist()
+    layout = [(name, list(specs[name][0]), specs[name][1]) for name in names]
+    schema = T.StructType([T.StructField("n", T.LongType())] +
+                          [T.StructField(f"g{k}", T.ArrayType(T.DoubleType())) for k in range(len(names))])
+    sc = df.sparkSession.sparkContext
     weights = {name: np.zeros(len(specs[name][0])) for name in names}
     try:
         for t in range(1, steps + 1):
             s = 1.0 / math.sqrt(t)
-            grads = []
-            for k, name in enumerate(names):
-                loss = specs[name][1]
-                w_lit = F.array(*[F.lit(float(x)) for x in weights[name]])
-                margin = F.aggregate(F.zip_with(f"_x{k}", w_lit, lambda a, b: a * b), F.lit(0.0),
-                                     lambda acc, v: acc + v)
-                if loss == "logistic":
-                    coef = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - y
-                else:
-                    sign = 2 * y - 1
-                    coef = F.when(sign * margin < 1.0, -sign).otherwise(F.lit(0.0))
-                grads.append(array_to_vector(F.transform(f"_x{k}", _times(coef))).alias(f"_g{k}"))
-            row = base.select(*grads).agg(
-                *[Summarizer.mean(F.col(f"_g{k}")).alias(f"_g{k}") for k in range(len(names))]).first()
+            w_bc = sc.broadcast(weights)
+            try:
+                parts = base.mapInPandas(_dense_partial_gradients(layout, w_bc), schema).collect()
+            finally:
+                w_bc.unpersist()
+            n = sum(r["n"] for r in parts)
             for k, name in enumerate(names):
-                g = row[f"_g{k}"].toArray()
+                total = np.zeros(len(specs[name][0]))
+                for r in parts:
+                    if r["n"]:
+                        total += np.asarray(r[f"g{k}"])
+                g = total / n if n else total
                 weights[name] = weights[name] * (1.0 - s * specs[name][2]) - s * g
     finally:
         base.unpersist()

@@ -134,19 +134,25 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
                      F.array(*[F.col(n) for n in names + FEATURES]).alias("features"))
 
 
-def standardized(df: DataFrame, cols: list[str], prefix: str = "z_") -> tuple[DataFrame, list[str]]:
-    """Adds (x - mean) / sample sd for every column (0 where the sd is 0)."""
+def _scaling(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
+    """Mean and sample standard deviation of every column, from one aggregation."""
     row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
                  *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
-    out = []
-    for i, c in enumerate(cols):
-        m, s = row[f"m{i}"], row[f"s{i}"]
-        if s is None or s == 0 or (isinstance(s, float) and math.isnan(s)):
-            expr = F.lit(0.0)
-        else:
-            expr = (F.col(c) - F.lit(float(m))) / F.lit(float(s))
-        out.append(expr.alias(prefix + c))
-    return df.select("*", *out), [prefix + c for c in cols]
+    return {c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(cols)}
+
+
+def _z(c: str, stats: dict[str, tuple[float, float]]) -> Column:
+    """(x - mean) / sd as a column, 0.0 where the sd is 0 or undefined."""
+    m, s = stats[c]
+    if s is None or s == 0 or (isinstance(s, float) and math.isnan(s)):
+        return F.lit(0.0)
+    return (F.col(c) - F.lit(float(m))) / F.lit(float(s))
+
+
+def standardized(df: DataFrame, cols: list[str], prefix: str = "z_") -> tuple[DataFrame, list[str]]:
+    """Adds (x - mean) / sample sd for every column (0 where the sd is 0)."""
+    stats = _scaling(df, cols)
+    return df.select("*", *[_z(c, stats).alias(prefix + c) for c in cols]), [prefix + c for c in cols]
 
 
 def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,10 +166,12 @@ def experiment_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dic
     names of each set: raw f0-f21, standardised f0-f21, and standardised category slots
     followed by f0-f21."""
     p = pages(spark, base_dir).persist()
-    scaled, zcols = standardized(p, FEATURES, prefix="z_")
-    cat_df, names = with_slots(scaled, categories(p))
-    full, zccols = standardized(cat_df, names + FEATURES, prefix="zc_")
-    return full, {"raw": list(FEATURES), "scaled": zcols, "scaled_cat": zccols}
+    cat_df, names = with_slots(p, categories(p))
+    stats = _scaling(cat_df, FEATURES + names)
+    zcols = [f"z_{c}" for c in FEATURES]
+    zslots = [f"z_{c}" for c in names]
+    full = cat_df.select("*", *[_z(c, stats).alias(f"z_{c}") for c in FEATURES + names])
+    return full, {"raw": list(FEATURES), "scaled": zcols, "scaled_cat": zslots + zcols}
 
 
 def fit_experiment(df: DataFrame, sets: dict[str, list[str]]) -> dict[tuple[str, str], np.ndarray]:
