@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.config import BROADCAST_ROW_LIMIT
+from eventlens.functions.sqlexpr import ident, sql_double
 
 
 def global_features(lists: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -135,11 +136,8 @@ def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, ste
 
 
 def dense_margin(cols: list[str], w: np.ndarray):
-    terms = [F.lit(float(wj)) * F.col(c) for c, wj in zip(cols, w)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+    """w . x over plain columns, as one SQL expression."""
+    return F.expr(" + ".join(f"{ident(c)} * {sql_double(wj)}" for c, wj in zip(cols, w)) or "0.0D")
 
 
 def _dense_partial_gradients(layout, w_bc):

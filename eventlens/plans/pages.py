@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from eventlens.config import CONFIG_ROW_LIMIT, TABULAR_STEPS, TABULAR_SVM_REG, fresh_dir
 from eventlens.operators.indexing import dense_index
-from eventlens.operators.linear import dense_margin, fit_dense_gd, fit_dense_gd_many
+from eventlens.operators.linear import fit_dense_gd, fit_dense_gd_many
 from eventlens.operators.metrics import accuracy, confusion, ranking_areas, ratio
 from eventlens.sources.pages import FEATURES, N_FEATURES, feature_array, rejected_pages, typed_pages, with_fields
 from eventlens.sources.tables import read_table
 from eventlens.operators.materialize import materialize
+from eventlens.functions.sqlexpr import ident, sql_double, sql_string
 
 
 def _site(spark, base_dir):
@@ -115,50 +116,52 @@ def categories(p: DataFrame) -> list[str]:
 
 
 def with_slots(p: DataFrame, cats: list[str]) -> tuple[DataFrame, list[str]]:
+    """Adds one 0/1 column ``c<i>`` per category, in the given order."""
     names = [f"c{i}" for i in range(len(cats))]
-    cols = [(F.col("category") == F.lit(c)).cast("double").alias(n) if c is not None
-            else F.col("category").isNull().cast("double").alias(n) for c, n in zip(cats, names)]
-    return p.select("*", *cols), names
+    cols = [f"CAST(category = {sql_string(c)} AS DOUBLE) AS {n}" if c is not None
+            else f"CAST(category IS NULL AS DOUBLE) AS {n}" for c, n in zip(cats, names)]
+    return p.selectExpr("*", *cols), names
 
 
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     p = pages(spark, base_dir)
     df, names = with_slots(p, categories(p))
-    return df.select("line_no", F.array(*[F.col(n) for n in names]).alias("slots"))
+    return df.selectExpr("line_no", f"array({', '.join(names)}) AS slots")
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     p = pages(spark, base_dir)
     df, names = with_slots(p, categories(p))
-    return df.select("line_no", F.col("label").cast("double").alias("label"),
-                     F.array(*[F.col(n) for n in names + FEATURES]).alias("features"))
+    return df.selectExpr("line_no", "CAST(label AS DOUBLE) AS label",
+                         f"array({', '.join(names + FEATURES)}) AS features")
 
 
 def _scaling(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
     """Mean and sample standard deviation of every column, from one aggregation."""
-    row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-                 *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    row = df.selectExpr(*[f"avg({ident(c)}) AS m{i}" for i, c in enumerate(cols)],
+                        *[f"stddev_samp({ident(c)}) AS s{i}" for i, c in enumerate(cols)]).first()
     return {c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(cols)}
 
 
-def _z(c: str, stats: dict[str, tuple[float, float]]) -> Column:
-    """(x - mean) / sd as a column, 0.0 where the sd is 0 or undefined."""
+def _z(c: str, stats: dict[str, tuple[float, float]]) -> str:
+    """(x - mean) / sd as a SQL expression, 0.0 where the sd is 0 or undefined."""
     m, s = stats[c]
     if s is None or s == 0 or (isinstance(s, float) and math.isnan(s)):
-        return F.lit(0.0)
-    return (F.col(c) - F.lit(float(m))) / F.lit(float(s))
+        return "0.0D"
+    return f"({ident(c)} - {sql_double(m)}) / {sql_double(s)}"
 
 
 def standardized(df: DataFrame, cols: list[str], prefix: str = "z_") -> tuple[DataFrame, list[str]]:
     """Adds (x - mean) / sample sd for every column (0 where the sd is 0)."""
     stats = _scaling(df, cols)
-    return df.select("*", *[_z(c, stats).alias(prefix + c) for c in cols]), [prefix + c for c in cols]
+    return (df.selectExpr("*", *[f"{_z(c, stats)} AS {ident(prefix + c)}" for c in cols]),
+            [prefix + c for c in cols])
 
 
 def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     p = pages(spark, base_dir)
     df, zcols = standardized(p, FEATURES)
-    return df.select("line_no", F.array(*[F.col(c) for c in zcols]).alias("features"))
+    return df.selectExpr("line_no", f"array({', '.join(ident(c) for c in zcols)}) AS features")
 
 
 def experiment_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, list[str]]]:
@@ -170,7 +173,7 @@ def experiment_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dic
     stats = _scaling(cat_df, FEATURES + names)
     zcols = [f"z_{c}" for c in FEATURES]
     zslots = [f"z_{c}" for c in names]
-    full = cat_df.select("*", *[_z(c, stats).alias(f"z_{c}") for c in FEATURES + names])
+    full = cat_df.selectExpr("*", *[f"{_z(c, stats)} AS z_{c}" for c in FEATURES + names])
     return full, {"raw": list(FEATURES), "scaled": zcols, "scaled_cat": zslots + zcols}
 
 
@@ -198,12 +201,11 @@ def train_svm_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_naive_bayes_pages(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Priors (2,) and feature probabilities (2, 22) of multinomial NB with smoothing 1 on
     the raw features raised to zero, from one conditional-sum aggregation."""
-    y = F.col("label")
-    aggs = [F.count_if(y == 0).alias("n0"), F.count_if(y == 1).alias("n1")]
+    aggs = ["count_if(label = 0) AS n0", "count_if(label = 1) AS n1"]
     for c in (0, 1):
-        aggs += [F.sum(F.when(y == c, F.greatest(F.col(f), F.lit(0.0))).otherwise(F.lit(0.0))).alias(f"s{c}_{j}")
+        aggs += [f"sum(CASE WHEN label = {c} THEN greatest({f}, 0.0D) ELSE 0.0D END) AS s{c}_{j}"
                  for j, f in enumerate(FEATURES)]
-    row = df.agg(*aggs).first()
+    row = df.selectExpr(*aggs).first()
     n = [row["n0"], row["n1"]]
     prior = np.array([(n[c] + 1) / (n[0] + n[1] + 2) for c in (0, 1)])
     sums = np.array([[row[f"s{c}_{j}"] or 0.0 for j in range(N_FEATURES)] for c in (0, 1)])
@@ -218,27 +220,20 @@ def train_naive_bayes_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _predictions(spark, base_dir) -> DataFrame:
-    """line_no, label, variant, model, prediction for every model of the experiment."""
+    """line_no, label, variant, model, prediction for every model of the experiment, from
+    one pass over the rows (each row emits one prediction per model)."""
     df, sets = experiment_frame(spark, base_dir)
     fitted = fit_experiment(df, sets)
-    parts = []
-    for (variant, model), w in fitted.items():
-        cols = sets[variant]
-        parts.append(df.select("line_no", "label", F.lit(variant).alias("variant"), F.lit(model).alias("model"),
-                               (dense_margin(cols, w) > 0).cast("double").alias("prediction")))
-    raw = df
-    prior, prob = fit_naive_bayes_pages(raw)
-    clipped = [F.greatest(F.col(f), F.lit(0.0)) for f in FEATURES]
+    prior, prob = fit_naive_bayes_pages(df)
     diff = np.log(prob[1]) - np.log(prob[0])
-    nb_margin = F.lit(float(np.log(prior[1]) - np.log(prior[0])))
-    for x, d in zip(clipped, diff):
-        nb_margin = nb_margin + x * F.lit(float(d))
-    parts.append(raw.select("line_no", "label", F.lit("raw").alias("variant"), F.lit("nb").alias("model"),
-                            (nb_margin > 0).cast("double").alias("prediction")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    nb_margin = " + ".join([sql_double(np.log(prior[1]) - np.log(prior[0]))] +
+                           [f"greatest({f}, 0.0D) * {sql_double(d)}" for f, d in zip(FEATURES, diff)])
+    margins = {key: " + ".join(f"{ident(c)} * {sql_double(wj)}" for c, wj in zip(sets[key[0]], w)) or "0.0D"
+               for key, w in fitted.items()}
+    margins[("raw", "nb")] = nb_margin
+    cells = ", ".join(f"named_struct('variant', {sql_string(v)}, 'model', {sql_string(m)}, "
+                      f"'prediction', CAST(({expr}) > 0 AS DOUBLE))" for (v, m), expr in margins.items())
+    return df.selectExpr("line_no", "label", f"inline(array({cells}))")
 
 
 def _roc_hard(tp="tp", fp="fp", fn="fn", tn="tn") -> Column:

@@ -38,15 +38,11 @@ def with_fields(site_lines: DataFrame) -> DataFrame:
 def typed_pages(site_lines: DataFrame) -> DataFrame:
     """Typed columns of the 27-field lines: url, page_id, category, f0-f21 and label."""
     fl = with_fields(site_lines).where(F.col("n_fields") == N_FIELDS)
-    f = F.col("fields")
-    return fl.select(
-        "line_no",
-        F.get(f, 0).alias("url"),
-        F.get(f, 1).try_cast("bigint").alias("page_id"),
-        F.get(f, 3).alias("category"),
-        *[numeric(F.get(f, 4 + i)).alias(name) for i, name in enumerate(FEATURES)],
-        F.get(f, N_FIELDS - 1).try_cast("int").alias("label"),
-    )
+    numbers = [f"CASE WHEN get(fields, {4 + i}) = '{MISSING}' THEN 0.0D ELSE try_cast(get(fields, {4 + i}) AS DOUBLE) END AS {name}"
+               for i, name in enumerate(FEATURES)]
+    return fl.selectExpr(
+        "line_no", "get(fields, 0) AS url", "try_cast(get(fields, 1) AS BIGINT) AS page_id", "get(fields, 3) AS category",
+        *numbers, f"try_cast(get(fields, {N_FIELDS - 1}) AS INT) AS label")
 
 
 def rejected_pages(site_lines: DataFrame) -> DataFrame:
