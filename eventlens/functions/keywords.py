@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlens.functions.sqlexpr import ident, sql_string
+
 _WORD = re.compile(r"[^\W]+", re.UNICODE)
 
 
@@ -22,25 +24,21 @@ def entry_words(entry: str) -> list[str]:
     return _WORD.findall(entry.lower())
 
 
-def matches_any(words: Column, keywords: Sequence[str]) -> Column:
-    """True when every word of at least one keyword entry is among ``words``.
+def matches_any_sql(words: str, keywords: Sequence[str]) -> str:
+    """SQL condition: every word of at least one keyword entry is in array column ``words``.
 
-    Entries without any word never match. Built as a plain boolean expression, so it stays
-    inside whole-stage code generation.
+    Entries without any word never match. A plain boolean expression of ``array_contains``
+    calls, so it stays inside whole-stage code generation.
     """
     conds = []
     for entry in keywords:
         ws = entry_words(entry)
-        if not ws:
-            continue
-        cond = None
-        for w in dict.fromkeys(ws):
-            part = F.array_contains(words, F.lit(w))
-            cond = part if cond is None else cond & part
-        conds.append(cond)
-    if not conds:
-        return F.lit(False)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+        if ws:
+            conds.append("(" + " AND ".join(f"array_contains({ident(words)}, {sql_string(w)})"
+                                            for w in dict.fromkeys(ws)) + ")")
+    return " OR ".join(conds) if conds else "false"
+
+
+def matches_any(words: str, keywords: Sequence[str]) -> Column:
+    """``matches_any_sql`` as a Column."""
+    return F.expr(matches_any_sql(words, keywords))

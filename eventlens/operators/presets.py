@@ -50,7 +50,7 @@ class Preset:
         return ~F.coalesce(F.col("is_retweet"), F.lit(False)) if self.exclude_retweets else F.lit(True)
 
     def keyword_ok(self, words: str = "words") -> Column:
-        return matches_any(F.col(words), self.keywords)
+        return matches_any(words, self.keywords)
 
     def miles(self) -> Column:
         return great_circle_miles("lat", "lon", F.lit(self.center_lat), F.lit(self.center_lon))

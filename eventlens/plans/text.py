@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.config import fresh_dir
 from eventlens.functions import text as tx
+from eventlens.functions.sqlexpr import sql_double, sql_string
 from eventlens.functions.split import is_train
 from eventlens.operators.metrics import accuracy, confusion, precision, ranking_areas, recall
 from eventlens.operators.scoring import default_prediction, linear_raw, model_score
@@ -194,21 +195,20 @@ def preview_predictions(spark: SparkSession, base_dir: str, n: int = PREVIEW_ROW
 
 
 def _threshold_counts(scores: DataFrame, grids: dict[str, list[float]]) -> DataFrame:
-    """tp/fp/fn/tn per topic, model and threshold, from one aggregation over the scores."""
-    aggs = []
+    """tp/fp/fn/tn per topic, model and threshold, from one aggregation over the scores
+    (a conditional count per cell, so no score row is copied per threshold)."""
+    aggs, cells = [], []
     for m, ts in grids.items():
         for i, t in enumerate(ts):
-            hit = (F.col("model") == m) & (F.col("score") > F.lit(float(t)))
-            miss = (F.col("model") == m) & ~(F.col("score") > F.lit(float(t)))
-            pos = F.col("label") == 1.0
-            aggs += [F.count_if(hit & pos).alias(f"{m}_{i}_tp"), F.count_if(hit & ~pos).alias(f"{m}_{i}_fp"),
-                     F.count_if(miss & pos).alias(f"{m}_{i}_fn"), F.count_if(miss & ~pos).alias(f"{m}_{i}_tn")]
-    wide = scores.groupBy("topic").agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(float(t)).alias("threshold"),
-                               F.col(f"{m}_{i}_tp").alias("tp"), F.col(f"{m}_{i}_fp").alias("fp"),
-                               F.col(f"{m}_{i}_fn").alias("fn"), F.col(f"{m}_{i}_tn").alias("tn"))
-                      for m, ts in grids.items() for i, t in enumerate(ts)])
-    return wide.select("topic", F.explode(cells).alias("c")).select("topic", "c.*")
+            hit = f"model = {sql_string(m)} AND score > {sql_double(t)}"
+            miss = f"model = {sql_string(m)} AND NOT (score > {sql_double(t)})"
+            name = f"{m}_{i}"
+            aggs += [f"count_if({hit} AND label = 1.0) AS {name}_tp", f"count_if({hit} AND label <> 1.0) AS {name}_fp",
+                     f"count_if({miss} AND label = 1.0) AS {name}_fn", f"count_if({miss} AND label <> 1.0) AS {name}_tn"]
+            cells.append(f"named_struct('model', {sql_string(m)}, 'threshold', {sql_double(t)}, 'tp', {name}_tp, "
+                         f"'fp', {name}_fp, 'fn', {name}_fn, 'tn', {name}_tn)")
+    wide = scores.groupBy("topic").agg(*[F.expr(a) for a in aggs])
+    return wide.selectExpr("topic", f"inline(array({', '.join(cells)}))")
 
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ def monitor_scores(posts: DataFrame, monitors: list[Preset], models: TextModels)
     """Every (input row, monitor) passing the monitor's gates, with score and prediction.
 
     ``posts``: flat posts. Output: preset, post_id, received_at, text, miles, score,
-    prediction (INT). Each input row is scored on its own, so repeated deliveries are scored
-    again.
+    prediction (INT). One output row per input row and passing monitor: redeliveries are
+    scored again, and exact copies of a row get one output row each.
     """
     if not monitors:
         raise ValueError("no monitor presets")
@@ -62,20 +62,27 @@ def monitor_scores(posts: DataFrame, monitors: list[Preset], models: TextModels)
     for p in monitors:
         if p.has_circle:
             miles = F.when(F.col("preset") == p.preset, p.miles()).otherwise(miles)
-    keyed = gated.select(
-        F.monotonically_increasing_id().alias("_row"), "preset", "post_id", "received_at", "text",
-        miles.alias("miles"),
+    # Rows equal in (post_id, received_at) are copies of one delivery: score each delivery
+    # once per monitor, keyed deterministically, and emit it once per copy.
+    deliveries = (gated.groupBy("preset", "post_id", "received_at")
+                  .agg(F.any_value("text").alias("text"), F.any_value(miles).alias("miles"),
+                       F.count(F.lit(1)).alias("copies")))
+    keyed = deliveries.select(
+        "preset", "post_id", "received_at", "text", "miles", "copies",
         _lookup(monitors, lambda p: p.topic).alias("topic"),
         _lookup(monitors, lambda p: p.model).alias("model"),
         tx.terms("text").alias("terms"))
-    info = keyed.select("_row", "preset", "post_id", "received_at", "text", "miles")
-    raw = linear_raw(keyed, ["_row"], ["topic", "model"], models.weights, models.meta, models.weight_rows)
+    key = ["preset", "post_id", "received_at"]
+    info = keyed.select(*key, "text", "miles", "copies")
+    raw = linear_raw(keyed, key, ["topic", "model"], models.weights, models.meta, models.weight_rows)
     thr = _lookup(monitors, lambda p: p.threshold)
     score = model_score(F.col("model"), F.col("raw"))
     decided = F.when(thr.isNull(), F.col("raw") > 0).otherwise(score > thr)
-    scored = raw.join(info, "_row").select(
-        "preset", "post_id", "received_at", "text", "miles", score.alias("score"),
-        decided.cast("int").alias("prediction"))
+    scored = (raw.join(info, key)
+              .select("preset", "post_id", "received_at", "text", "miles", score.alias("score"),
+                      decided.cast("int").alias("prediction"),
+                      F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+              .drop("_copy"))
     return scored
 
 
