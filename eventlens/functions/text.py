@@ -87,6 +87,15 @@ def trimmed_space_tokens(text) -> Column:
     return F.filter(trimmed, lambda t: (F.length(t) >= 2) & t.rlike(HAS_ASCII_LETTER))
 
 
+def explode_terms(df, keep: list[str], terms, alias: str = "term"):
+    """One row per kept column set and term of ``terms`` (rows with no term vanish).
+
+    Written as ``explode_outer`` plus a null test: with ``explode`` the optimizer infers a
+    non-empty filter and pushes it below the projection, running the tokenizer twice.
+    """
+    return df.select(*keep, F.explode_outer(_col(terms)).alias(alias)).where(F.col(alias).isNotNull())
+
+
 def format_post(screen_name, text) -> Column:
     """``@name:text``; NULL when either part is NULL."""
     return F.concat(F.lit("@"), _col(screen_name), F.lit(":"), _col(text))

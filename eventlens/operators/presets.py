@@ -91,9 +91,15 @@ def with_words(posts: DataFrame) -> DataFrame:
 
 
 def explode_passing(df: DataFrame, conds: dict[str, Column], out_col: str = "preset") -> DataFrame:
-    """One row per input row and name whose condition holds (a single pass, no join)."""
+    """One row per input row and name whose condition holds (a single pass, no join).
+
+    ``explode_outer`` followed by a null test, rather than ``explode``: for ``explode`` the
+    optimizer infers a non-empty-array filter and pushes it below the projection that computes
+    the words, which would evaluate the tokenizer once per keyword instead of once per row.
+    """
     if not conds:
         return df.withColumn(out_col, F.lit(None).cast("string")).where(F.lit(False))
     names = F.array(*[F.when(c, F.lit(n)) for n, c in conds.items()])
     return (df.withColumn("_passing", F.filter(names, lambda x: x.isNotNull()))
-            .select("*", F.explode("_passing").alias(out_col)).drop("_passing"))
+            .select("*", F.explode_outer("_passing").alias(out_col)).drop("_passing")
+            .where(F.col(out_col).isNotNull()))

@@ -29,7 +29,7 @@ def labeled_examples(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
 def term_counts(examples: DataFrame) -> DataFrame:
     """Occurrences of each term per topic over training rows: topic, term, n."""
     return (examples.where("is_train")
-            .select("topic", F.explode("terms").alias("term"))
+            .transform(lambda d: tx.explode_terms(d, ["topic"], "terms"))
             .groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -52,7 +52,7 @@ def vocabulary_sizes(vocab: DataFrame, topics: DataFrame | None = None) -> DataF
 def presence_pairs(examples: DataFrame, vocab: DataFrame, vocab_rows: int | None,
                    keep=("line_id", "topic", "label", "is_train")) -> DataFrame:
     """One row per example and vocabulary term present in it (each term once)."""
-    pairs = examples.select(*keep, F.explode(F.array_distinct("terms")).alias("term"))
+    pairs = tx.explode_terms(examples, list(keep), F.array_distinct("terms"))
     return join_lookup(pairs, vocab.select("topic", "term", "idx"), ["topic", "term"],
                        small_rows=vocab_rows)
 

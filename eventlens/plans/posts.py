@@ -140,7 +140,7 @@ def word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     one row per map task.
     """
     p = distinct_posts(scan_posts(spark, base_dir).select("post_id", "received_at", "text"))
-    return (p.select(F.explode(tx.terms("text")).alias("term"))
+    return (tx.explode_terms(p, [], tx.terms("text"))
             .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -90,7 +90,7 @@ def labeled_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_top_words(spark: SparkSession, base_dir: str, k: int = TOP_TERMS) -> DataFrame:
     """Per topic and label, the ``k`` most frequent training terms (partial top-k per task)."""
     ex = examples(spark, base_dir).where("is_train")
-    counts = (ex.select("topic", "label", F.explode("terms").alias("term"))
+    counts = (tx.explode_terms(ex, ["topic", "label"], "terms")
               .groupBy("topic", "label", "term").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("topic", "label").orderBy(F.desc("n"), F.asc("term"))
     return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
