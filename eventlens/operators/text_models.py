@@ -14,6 +14,7 @@ retrains at start.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
@@ -106,19 +107,35 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
     n_active = sum(1 for r in offsets_rows if r[3] > 0)
     active_offsets = offsets.where(F.col("n") > 0)
 
-    parts, biases, nb_table = [], [], None
-    if "nb" in models:
+    # The three fits read the same persisted rows and are independent, so they run as
+    # concurrent Spark jobs from driver threads: the many small jobs of the iterative solvers
+    # overlap instead of queueing one after another.
+    def fit_nb():
         train_pairs = train_lists.select("topic", "label", F.explode("indices").alias("idx"))
-        nb_table = materialize(fit_text_naive_bayes(examples, vocab, train_pairs))
-        nb_w, nb_b = naive_bayes_linear(nb_table, class_priors(examples))
-        parts.append(nb_w.select("topic", F.lit("nb").alias("model"), "term", "weight"))
-        biases.append(nb_b.select("topic", F.lit("nb").alias("model"), "bias"))
-    if "lr" in models:
-        w = fit_text_logistic(train_lists, active_offsets, total, n_active, reg, lr_max_iter, lr_tol)
-        parts.append(_weights_from_vector(spark, vocab_g, w, "lr"))
-    if "svm" in models:
-        w = fit_text_hinge_gd(train_lists, active_offsets, total, svm_steps, reg)
-        parts.append(_weights_from_vector(spark, vocab_g, w, "svm"))
+        table = materialize(fit_text_naive_bayes(examples, vocab, train_pairs))
+        nb_w, nb_b = naive_bayes_linear(table, class_priors(examples))
+        return (table, nb_w.select("topic", F.lit("nb").alias("model"), "term", "weight"),
+                nb_b.select("topic", F.lit("nb").alias("model"), "bias"))
+
+    def fit_lr():
+        return fit_text_logistic(train_lists, active_offsets, total, n_active, reg, lr_max_iter, lr_tol)
+
+    def fit_svm():
+        return fit_text_hinge_gd(train_lists, active_offsets, total, svm_steps, reg)
+
+    jobs = {"nb": fit_nb, "lr": fit_lr, "svm": fit_svm}
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        futures = {m: pool.submit(jobs[m]) for m in models}
+        results = {m: f.result() for m, f in futures.items()}
+
+    parts, biases, nb_table = [], [], None
+    if "nb" in results:
+        nb_table, nb_weights, nb_bias = results["nb"]
+        parts.append(nb_weights)
+        biases.append(nb_bias)
+    for m in ("lr", "svm"):
+        if m in results:
+            parts.append(_weights_from_vector(spark, vocab_g, results[m], m))
 
     weights = parts[0]
     for p in parts[1:]:

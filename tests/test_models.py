@@ -111,3 +111,24 @@ def test_saved_bundle_scores_like_the_trained_one(spark, tmp_path):
     for k in before:
         assert after[k] == pytest.approx(before[k], abs=1e-12)
     examples.unpersist()
+
+
+def test_logistic_weights_minimise_the_stated_objective(spark, small_dir):
+    """The gradient of (1/n) sum log(1 + exp(-(2y-1) w.x)) + 0.005 |w|^2 vanishes at the
+    fitted weights, so each weight is within |gradient| / 0.01 of the unique minimum."""
+    import numpy as np
+
+    from eventlens.plans import text
+
+    weights = text.train_logistic(spark, small_dir).toPandas()
+    vocab = text.vocabulary(spark, small_dir).toPandas()
+    points = text.labeled_points(spark, small_dir).toPandas()
+    for topic, rows in points[points["is_train"]].groupby("topic"):
+        terms = vocab[vocab["topic"] == topic].sort_values("idx")["term"]
+        w = weights[weights["topic"] == topic].set_index("term").loc[terms, "weight"].to_numpy()
+        x = np.zeros((len(rows), len(terms)))
+        for r, idx in enumerate(rows["indices"]):
+            x[r, list(idx)] = 1.0
+        y = rows["label"].to_numpy()
+        grad = x.T @ (1.0 / (1.0 + np.exp(-(x @ w))) - y) / len(y) + 0.01 * w
+        assert np.abs(grad).max() / 0.01 < 1e-6
