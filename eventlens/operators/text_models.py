@@ -78,7 +78,9 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
     """Fit the requested models on the training split of every topic.
 
     Returns ``(models, examples)``: the bundle and the persisted labelled examples (line_id,
-    topic, label, text, is_train, terms) for scoring held-out rows. The caller may
+    topic, label, text, is_train, terms) for scoring held-out rows. The vocabulary and the
+    naive Bayes table are checkpointed; the weight and meta tables are small and derived
+    from them and from driver-side vectors, and ``save`` writes them out. The caller may
     ``unpersist`` the examples when done.
     """
     spark = lines.sparkSession
@@ -140,7 +142,6 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
     weights = parts[0]
     for p in parts[1:]:
         weights = weights.unionByName(p)
-    weights = materialize(weights)
     lists.unpersist()
 
     stat_df = spark.createDataFrame(
@@ -153,6 +154,6 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
         meta = meta.join(bias_df, ["topic", "model"], "left")
     else:
         meta = meta.withColumn("bias", F.lit(None).cast("double"))
-    meta = materialize(meta.select("topic", "model", F.coalesce("bias", F.lit(0.0)).alias("bias"),
-                                   "vocab_size", "train_rows", "test_rows", "malformed"))
+    meta = meta.select("topic", "model", F.coalesce("bias", F.lit(0.0)).alias("bias"),
+                       "vocab_size", "train_rows", "test_rows", "malformed")
     return TextModels(vocab, weights, meta, nb_table, total * len(models)), examples
