@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Words removed before counting and before building the vocabulary, as the original
-# application lists them (one repeat included; it has no effect).
+# Stop words removed before counting and before building the vocabulary (one repeat in
+# the list has no effect).
 STOP_WORDS = [
     "all", "are", "can", "and", "the", "https", "http", "co", "in", "this", "what", "so",
     "we", "me", "just", "was", "you", "that", "an", "of", "it", "to", "is", "my", "all",
