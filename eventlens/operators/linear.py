@@ -39,7 +39,7 @@ def global_features(lists: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def fit_text_logistic(lists: DataFrame, offsets: DataFrame, total_size: int, n_topics: int,
-                      reg: float, max_iter: int = 1000, tol: float = 1e-12) -> np.ndarray:
+                      reg: float, max_iter: int = 1000, tol: float = 1e-10) -> np.ndarray:
     """Joint L-BFGS fit over all topics; returns the coefficient vector over global indices.
 
     ``lists``: training rows with topic, label, indices; ``offsets``: topic, offset, n (rows).

@@ -74,7 +74,7 @@ def _weights_from_vector(spark: SparkSession, vocab_g: DataFrame, w, model: str)
 
 def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
                       svm_steps: int = SVM_TEXT_STEPS, min_count: int = MIN_TERM_COUNT,
-                      lr_max_iter: int = 1000, lr_tol: float = 1e-12):
+                      lr_max_iter: int = 1000, lr_tol: float = 1e-10):
     """Fit the requested models on the training split of every topic.
 
     Returns ``(models, examples)``: the bundle and the persisted labelled examples (line_id,
