@@ -140,14 +140,13 @@ def dense_margin(cols: list[str], w: np.ndarray):
     return F.expr(" + ".join(f"{ident(c)} * {sql_double(wj)}" for c, wj in zip(cols, w)) or "0.0D")
 
 
-def _dense_partial_gradients(layout, w_bc):
+def _dense_partial_gradients(layout, ws):
     """Per-partition gradient sums of several dense models over the same rows.
 
     ``layout``: (name, columns, loss) per model. Each task multiplies its Arrow batches as
     NumPy matrices and emits one row: its row count and one gradient sum per model.
     """
     def run(batches):
-        ws = w_bc.value
         sums = {name: np.zeros(len(cols)) for name, cols, _ in layout}
         n = 0
         for pdf in batches:
@@ -176,7 +175,7 @@ def fit_dense_gd_many(df: DataFrame, label_col: str, specs: dict, steps: int) ->
     (gradient (sigmoid(w.x) - y) x) or ``"hinge"`` (gradient -(2y - 1) x where
     (2y - 1) w.x < 1). Every model starts at zero and takes ``w <- w (1 - s reg) - s g`` with
     ``s = 1/sqrt(t)``, ``g`` the mean gradient over all rows. Each step is one pass over the
-    persisted rows: the current weights are broadcast, every task returns one gradient sum
+    persisted rows: the current weights ship with the task, every task returns one gradient sum
     per model (a few dozen numbers), and the driver adds them up. Nothing in the plan changes
     between steps, so no code is generated or compiled again.
     """
@@ -190,16 +189,12 @@ def fit_dense_gd_many(df: DataFrame, label_col: str, specs: dict, steps: int) ->
     layout = [(name, list(specs[name][0]), specs[name][1]) for name in names]
     schema = T.StructType([T.StructField("n", T.LongType())] +
                           [T.StructField(f"g{k}", T.ArrayType(T.DoubleType())) for k in range(len(names))])
-    sc = df.sparkSession.sparkContext
     weights = {name: np.zeros(len(specs[name][0])) for name in names}
     try:
         for t in range(1, steps + 1):
             s = 1.0 / math.sqrt(t)
-            w_bc = sc.broadcast(weights)
-            try:
-                parts = base.mapInPandas(_dense_partial_gradients(layout, w_bc), schema).collect()
-            finally:
-                w_bc.unpersist()
+            # A few dozen weights per model travel inside the task closure.
+            parts = base.mapInPandas(_dense_partial_gradients(layout, dict(weights)), schema).collect()
             n = sum(r["n"] for r in parts)
             for k, name in enumerate(names):
                 total = np.zeros(len(specs[name][0]))

@@ -219,8 +219,16 @@ def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per topic, model and threshold: confusion cells and accuracy, precision, recall."""
+    """Per topic, model and threshold: confusion cells and accuracy, precision, recall,
+    checkpointed (the held-out scores are cached only while the report is computed)."""
     s = _test_scores(spark, base_dir).persist()
+    try:
+        return materialize(_compare_from_scores(s))
+    finally:
+        s.unpersist()
+
+
+def _compare_from_scores(s: DataFrame) -> DataFrame:
     thresholded = _threshold_counts(s.where(F.col("model") != "nb"),
                                     {m: list(ts) for m, ts in REPORT_THRESHOLDS.items()})
     nb = (confusion(s.where(F.col("model") == "nb"), ["topic"], F.col("label"), F.col("prediction"))
@@ -255,14 +263,14 @@ def write_report(rows: DataFrame, out_dir: str) -> None:
 def compare_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare topics, models and thresholds on held-out rows and write the report."""
     out_dir = out_dir or fresh_dir(spark, "report")
-    rows = materialize(compare_rows(spark, base_dir))
+    rows = compare_rows(spark, base_dir)
     write_report(rows, out_dir)
     return rows
 
 
 def metrics_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "report")
-    rows = materialize(compare_rows(spark, base_dir))
+    rows = compare_rows(spark, base_dir)
     write_report(rows, out_dir)
     return report_lines(rows).select("topic", "model", "threshold", "accuracy", "precision", "recall", "line")
 
