@@ -109,7 +109,7 @@ def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, ste
         return w
     if total_size > BROADCAST_ROW_LIMIT:
         raise ValueError(f"{total_size} features exceed the broadcast bound {BROADCAST_ROW_LIMIT}; "
-                         "cap the vocabulary (max_terms) before training")
+                         "the weights live on the driver, so raise the bound only for a driver that holds them")
     rows = (global_features(lists, offsets)
             .select("g", (2 * F.col("label") - 1).alias("sign"),
                     (F.lit(1.0) / F.col("n")).alias("inv_n"))
