@@ -42,12 +42,18 @@ class TextModels:
     weight_rows: int
 
     def save(self, path: str) -> None:
-        """Write every table under ``path``, replacing an earlier bundle there."""
-        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
-        self.weights.write.mode("overwrite").partitionBy("model").parquet(f"{path}/weights")
-        self.meta.write.mode("overwrite").parquet(f"{path}/meta")
+        """Write every table under ``path``, replacing an earlier bundle there.
+
+        The tables are independent, so they are written by concurrent jobs.
+        """
+        writes = [lambda: self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary"),
+                  lambda: self.weights.write.mode("overwrite").partitionBy("model").parquet(f"{path}/weights"),
+                  lambda: self.meta.write.mode("overwrite").parquet(f"{path}/meta")]
         if self.naive_bayes is not None:
-            self.naive_bayes.write.mode("overwrite").parquet(f"{path}/naive_bayes")
+            writes.append(lambda: self.naive_bayes.write.mode("overwrite").parquet(f"{path}/naive_bayes"))
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for f in [pool.submit(w) for w in writes]:
+                f.result()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextModels":
