@@ -23,3 +23,20 @@ def test_scoring_runs_without_python_workers(spark, small_dir):
 def test_word_counts_aggregate_before_the_shuffle(spark, small_dir):
     plan = _plan(posts.word_counts(spark, small_dir))
     assert "partial_count" in plan
+
+
+def test_keyword_filter_tokenizes_each_row_once(spark, small_dir):
+    plan = _plan(posts.filter_keywords(spark, small_dir))
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_word_counts_tokenize_each_post_once(spark, small_dir):
+    plan = _plan(posts.word_counts(spark, small_dir))
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_single_split_scan_is_spread_over_all_slots(spark, small_dir):
+    from eventlens.sources.tables import read_table
+
+    df = read_table(spark, small_dir, "posts")
+    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
