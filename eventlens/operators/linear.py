@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.config import BROADCAST_ROW_LIMIT
-from eventlens.functions.sqlexpr import ident, sql_double
 
 
 def global_features(lists: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -135,11 +134,6 @@ def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, ste
     return w
 
 
-def dense_margin(cols: list[str], w: np.ndarray):
-    """w . x over plain columns, as one SQL expression."""
-    return F.expr(" + ".join(f"{ident(c)} * {sql_double(wj)}" for c, wj in zip(cols, w)) or "0.0D")
-
-
 def _dense_partial_gradients(layout, ws):
     """Per-partition gradient sums of several dense models over the same rows.
 
