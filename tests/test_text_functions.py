@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import text as tx
 
+# Made-up post texts covering hashtags, mentions, links, accents, emoji, digits and CR.
 TOKEN_CASES = [
     ("Big SALE!! 50% off #Deal @shop_nyc https://t.co/Ab12Cd----",
      ["big", "sale", "off", "deal", "shop_nyc", "https", "ab12cd"]),
