@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,7 +44,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, sinks and saved models: the session's checkpoint dir.
 
     On a cluster this must name storage every executor can reach. It is read from
-    ``spark.checkpoint.dir`` (or the context's checkpoint dir); nothing machine-local is invented.
+    ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only a local-mode session
+    without either gets a fresh temporary folder; a cluster session without one is an error.
     """
     sc = spark.sparkContext
     root = None
@@ -52,6 +54,11 @@ def work_root(spark: SparkSession) -> str:
         root = getter()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session without a setting gets a fresh folder of its own; a
+        # cluster session must name shared storage, so it is never given a local default.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "Set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder; "
