@@ -8,9 +8,9 @@
   once per topic.
 * ``fit_text_hinge_gd``: a linear SVM by a fixed number of full-batch (sub)gradient steps
   ``w <- w (1 - s reg) - s g`` with ``s = 1/sqrt(t)``. Each step is one distributed job: the
-  current weights are broadcast, every task turns its rows into a partial gradient with
+  current weights ship with the task, every task turns its rows into a partial gradient with
   NumPy, and the partial gradients are summed per feature. Only the model-sized gradient
-  reaches the driver, which holds the weights anyway, so the broadcast is model-sized too.
+  reaches the driver, which holds the weights anyway, so what ships with a task is model-sized.
 * ``fit_dense_gd_many``: the same fixed-step scheme for a handful of dense numeric columns,
   several models fused into one pass per step; each task returns one small gradient vector
   per model, so the driver receives (tasks x models x features) numbers per step.
@@ -60,7 +60,7 @@ def fit_text_logistic(lists: DataFrame, offsets: DataFrame, total_size: int, n_t
     return model.coefficients.toArray()
 
 
-def _hinge_partial_gradient(w_bc, size: int):
+def _hinge_partial_gradient(w: np.ndarray, size: int):
     """Per-partition hinge (sub)gradient of sparse 0/1 rows, as (g, v) pairs.
 
     Each task sums its rows' contributions into one model-sized array (rows are Arrow
@@ -68,7 +68,6 @@ def _hinge_partial_gradient(w_bc, size: int):
     entries, so what crosses the shuffle is bounded by the vocabulary, not the rows.
     """
     def run(batches):
-        w = w_bc.value
         grad = np.zeros(size)
         for pdf in batches:
             if pdf.empty:
@@ -98,11 +97,10 @@ def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, ste
 
     ``lists``: training rows (line_id, topic, label, indices); every topic's gradient is
     averaged over that topic's training rows. Each step is one pass over the persisted rows
-    (a ``mapInPandas`` partial gradient per task with the current weights broadcast) and one
+    (a ``mapInPandas`` partial gradient per task with the current weights) and one
     small aggregation by feature; only the model-sized gradient reaches the driver.
     """
     spark = lists.sparkSession
-    sc = spark.sparkContext
     w = np.zeros(total_size)
     if total_size == 0:
         return w
@@ -119,14 +117,12 @@ def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, ste
     try:
         for t in range(1, steps + 1):
             s = 1.0 / math.sqrt(t)
-            w_bc = sc.broadcast(w)
-            try:
-                partial = rows.mapInPandas(_hinge_partial_gradient(w_bc, total_size), _GRAD)
-                if not direct:
-                    partial = partial.groupBy("g").agg(F.sum("v").alias("v"))
-                grad = partial.toPandas()
-            finally:
-                w_bc.unpersist()
+            # The weights travel with the task function; PySpark ships a function larger than
+            # its broadcast threshold as a broadcast variable by itself.
+            partial = rows.mapInPandas(_hinge_partial_gradient(w.copy(), total_size), _GRAD)
+            if not direct:
+                partial = partial.groupBy("g").agg(F.sum("v").alias("v"))
+            grad = partial.toPandas()
             g = np.bincount(grad["g"].to_numpy(), weights=grad["v"].to_numpy(), minlength=total_size)
             w = w * (1.0 - s * reg) - s * g
     finally:
