@@ -37,6 +37,19 @@ def global_features(lists: DataFrame, offsets: DataFrame) -> DataFrame:
             .withColumn("g", F.transform("indices", lambda i: i + F.col("offset"))))
 
 
+def sized_for_steps(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """``rows`` in tasks sized by training rows, for solvers that pass over them many times.
+
+    Each iteration is a job over the same rows, so the task count should follow the data,
+    not the shuffle that produced it: narrow coalescing to about ``ROWS_PER_STEP_TASK`` rows
+    per task, never more tasks than the input already has. ``offsets`` carries the
+    per-topic training row counts ``n``.
+    """
+    train_rows = sum(r["n"] for r in offsets.select("n").collect())
+    wanted = max(1, math.ceil(train_rows / ROWS_PER_STEP_TASK))
+    return rows.coalesce(wanted) if wanted < rows.rdd.getNumPartitions() else rows
+
+
 def fit_text_logistic(lists: DataFrame, offsets: DataFrame, total_size: int, n_topics: int,
                       reg: float, max_iter: int = 1000, tol: float = 1e-10) -> np.ndarray:
     """Joint L-BFGS fit over all topics; returns the coefficient vector over global indices.
@@ -45,7 +58,7 @@ def fit_text_logistic(lists: DataFrame, offsets: DataFrame, total_size: int, n_t
     """
     if total_size == 0:
         return np.zeros(0)
-    rows = global_features(lists, offsets)
+    rows = sized_for_steps(global_features(lists, offsets), offsets)
     tokens = rows.select(
         "label", (F.lit(1.0) / F.col("n")).alias("weight"),
         F.transform("g", lambda i: i.cast("string")).alias("tokens"))
@@ -85,6 +98,9 @@ def _hinge_partial_gradient(w: np.ndarray, size: int):
     return run
 
 
+# Training rows per task of an iterative step (sparse rows of a few dozen indices).
+ROWS_PER_STEP_TASK = 250_000
+
 # Most partial-gradient entries (tasks x features) collected without a shuffle.
 DIRECT_GRADIENT_ENTRIES = 4_000_000
 
@@ -107,10 +123,8 @@ def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, ste
     if total_size > BROADCAST_ROW_LIMIT:
         raise ValueError(f"{total_size} features exceed the broadcast bound {BROADCAST_ROW_LIMIT}; "
                          "the weights live on the driver, so raise the bound only for a driver that holds them")
-    rows = (global_features(lists, offsets)
-            .select("g", (2 * F.col("label") - 1).alias("sign"),
-                    (F.lit(1.0) / F.col("n")).alias("inv_n"))
-            .persist())
+    rows = sized_for_steps(global_features(lists, offsets), offsets).select(
+        "g", (2 * F.col("label") - 1).alias("sign"), (F.lit(1.0) / F.col("n")).alias("inv_n")).persist()
     # With few tasks the partial gradients go straight to the driver (at most one entry per
     # task and feature); beyond the bound they are summed per feature on the executors first.
     direct = rows.rdd.getNumPartitions() * total_size <= DIRECT_GRADIENT_ENTRIES
