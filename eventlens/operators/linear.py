@@ -190,6 +190,9 @@ def fit_dense_gd_many(df: DataFrame, label_col: str, specs: dict, steps: int) ->
     needed = list(dict.fromkeys(c for name in names for c in specs[name][0]))
     base = df.select(F.col(label_col).cast("double").alias("_y"),
                      *[F.col(c).cast("double").alias(c) for c in needed]).persist()
+    # Tasks sized by rows for the repeated passes (narrow coalescing over the cached rows).
+    wanted = max(1, math.ceil(base.count() / ROWS_PER_STEP_TASK))
+    passes = base.coalesce(wanted) if wanted < base.rdd.getNumPartitions() else base
     layout = [(name, list(specs[name][0]), specs[name][1]) for name in names]
     schema = T.StructType([T.StructField("n", T.LongType())] +
                           [T.StructField(f"g{k}", T.ArrayType(T.DoubleType())) for k in range(len(names))])
@@ -198,7 +201,7 @@ def fit_dense_gd_many(df: DataFrame, label_col: str, specs: dict, steps: int) ->
         for t in range(1, steps + 1):
             s = 1.0 / math.sqrt(t)
             # A few dozen weights per model travel inside the task closure.
-            parts = base.mapInPandas(_dense_partial_gradients(layout, dict(weights)), schema).collect()
+            parts = passes.mapInPandas(_dense_partial_gradients(layout, dict(weights)), schema).collect()
             n = sum(r["n"] for r in parts)
             for k, name in enumerate(names):
                 total = np.zeros(len(specs[name][0]))
