@@ -22,8 +22,10 @@ BASE = 1.001
 LIMIT = 65_534
 # Log-likelihood by which a candidate may fall short of the threshold before it is left out.
 SLACK = 12.0
-# Turns in which the members of a bucket meet only one leader, before open pairs are listed.
+# Turns in which the members of a bucket meet only one leader, before what is left is compared in blocks.
 LEADER_TURNS = 2
+# Members of a block in a large bucket.
+BLOCK_MEMBERS = 2000
 # Node tables up to this many rows travel to the documents; larger ones are shuffled.
 FEW_NODES = 200_000
 
@@ -52,23 +54,30 @@ def registers(keys: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(np.maximum(x, 1e-300)) / np.log(BASE)), 0, LIMIT).astype(np.uint16)
 
 
-def may_be_similar(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, percent: int) -> bool:
-    """Joint likelihood of the register pairs: could ``percent`` of the union be shared?
+def may_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Joint likelihood of register pairs: which sets could share ``percent`` of their union?
 
-    Given the set sizes, a register of a is above, equal to or below b's with probabilities that
-    the Jaccard similarity fixes. The pair stays unless the best similarity explains the counts
-    far better than any one from the threshold up.
+    ``a`` and ``b`` hold one sketch per row. Given the set sizes, a register of a is above,
+    equal to or below b's with probabilities that the Jaccard similarity fixes. A pair stays
+    unless some similarity explains the counts far better than any from the threshold up.
     """
-    above, below = np.count_nonzero(a > b), np.count_nonzero(a < b)
-    equal = len(a) - above - below
-    highest, similarity = min(size_a, size_b) / max(size_a, size_b), percent / 100
-    if highest < similarity:
-        return False
-    grid = np.append(np.linspace(0.001, highest, 60), similarity)
-    union = (size_a + size_b) / (1 + grid)
-    more_a, more_b = np.maximum(1 - size_b / union, 1e-6), np.maximum(1 - size_a / union, 1e-6)
+    above, below = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
+    equal = a.shape[1] - above - below
+    size_a, size_b = np.asarray(size_a, float)[:, None], np.asarray(size_b, float)[:, None]
+    highest = np.minimum(size_a, size_b) / np.maximum(size_a, size_b)
+    shared = np.append(np.linspace(0.02, 1, 50), percent / 100)[None, :]
+    more_a = np.maximum(1 - size_b * (1 + shared) / (size_a + size_b), 1e-6)
+    more_b = np.maximum(1 - size_a * (1 + shared) / (size_a + size_b), 1e-6)
     logs = above * np.log(more_a) + below * np.log(more_b) + equal * np.log(np.maximum(1 - more_a - more_b, 1e-6))
-    return bool(logs.max() - logs[grid >= similarity].max() <= SLACK)
+    enough = shared[0] >= percent / 100
+    close = logs.max(axis=1) - logs[:, enough].max(axis=1) <= SLACK
+    return close & (highest[:, 0] >= percent / 100 - 1e-9)
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two full shingle sets share at least ``percent`` of their union."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
 
 def sketch(docs: DataFrame, words: int) -> DataFrame:
@@ -123,9 +132,10 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose registers allow the similarity."""
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = [may_be_similar(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16), m, n, percent)
-                    for x, y, m, n in zip(batch["registers_a"], batch["registers_b"], batch["size_a"], batch["size_b"])]
-            yield batch.loc[np.array(keep, bool), ["a", "b"]]
+            one, other = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(len(batch), -1)
+                          for c in ("registers_a", "registers_b"))
+            keep = may_be_similar(one, other, batch["size_a"], batch["size_b"], percent)
+            yield batch.loc[keep, ["a", "b"]]
 
     ends = [nodes.select(F.col("id").alias(c), F.col("registers").alias(f"registers_{c}"), F.col("size").alias(f"size_{c}"))
             for c in "ab"]
@@ -136,11 +146,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose full shingle sets are similar enough."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for one, other in zip(batch["keys_a"], batch["keys_b"]):
-                x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                union = len(np.union1d(x, y))
-                keep.append(100 * (len(x) + len(y) - union) >= percent * union)
+            keep = [similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
+                    for x, y in zip(batch["keys_a"], batch["keys_b"])]
             yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
     ends = [sets.select(F.col("id").alias(c), F.col("keys").alias(f"keys_{c}")) for c in "ab"]
@@ -161,23 +168,53 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return chosen.mapInPandas(collect, "id long, keys binary")
 
 
-def _open_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) to compare next, in the buckets that hold more than one component.
+def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each member and its bucket's leader, where they are still apart.
 
-    In the first turns each member meets the bucket's leader, drawn anew in each turn, so that
-    a large group of copies becomes one component without listing its pairs. What is still
-    apart then is compared pair by pair, but only between different components.
+    Leaders are drawn anew in each turn and agree between buckets, so a large group of copies
+    becomes one component after about one comparison per document.
     """
     spread = members.groupBy("band").agg(
         F.min("root").alias("_least"), F.max("root").alias("_most"),
         F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn))).alias("_leader")).where("_least < _most")
-    if turn < LEADER_TURNS:
-        return (members.join(spread, "band").where("root != _leader.root")
-                .select(F.least("id", "_leader.id").alias("a"), F.greatest("id", "_leader.id").alias("b")).distinct())
-    mixed = members.join(spread.select("band"), "band")
-    other = mixed.select("band", F.col("id").alias("_id"), F.col("root").alias("_root"))
-    return (mixed.join(other, "band").where("id < _id and root != _root")
-            .select(F.col("id").alias("a"), F.col("_id").alias("b")).distinct())
+    return (members.join(spread, "band").where("root != _leader.root")
+            .selectExpr("least(id, _leader.id) as a", "greatest(id, _leader.id) as b").distinct())
+
+
+def _remaining_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the components that the leaders left apart in a bucket.
+
+    Buckets are cut into blocks, and every two blocks meet in a task of bounded size. Only links
+    that join components leave it; a pair is looked at in the first band that it shares.
+    """
+    def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id", ignore_index=True)
+        sketches = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(len(rows), -1)
+        lanes = sketches.reshape(len(rows), BANDS, ROWS)
+        keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+        ids, root, size, block = (rows[c].to_numpy().copy() for c in ("id", "root", "size", "block"))
+        links = []
+        for i in range(len(rows)):
+            others = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
+            if key[1] != key[2]:
+                others = others[block[others] != block[i]]
+            others = others[may_be_similar(sketches[i][None], sketches[others], size[i:i + 1], size[others], percent)]
+            others = others[(lanes[others] == lanes[i]).all(axis=2).argmax(axis=1) == rows["lane"][i]]
+            for j in others:
+                if root[j] != root[i] and similar(keys[i], keys[j], percent):
+                    links.append((ids[i], ids[j]))
+                    root[root == root[j]] = root[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    mixed = (members.groupBy("band").agg(F.min("root").alias("_least"), F.max("root").alias("_most"),
+                                         F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("_blocks"))
+             .where("_least < _most").select("band", "_blocks"))
+    blocks = members.join(mixed, "band").selectExpr(
+        "*", "cast(pmod(xxhash64(id), _blocks) as int) as block").selectExpr(
+        "band", "lane", "id", "root", "block", "explode(sequence(0, _blocks - 1)) as _other").selectExpr(
+        "band", "lane", "id", "root", "block", "least(block, _other) as low", "greatest(block, _other) as high")
+    return (blocks.join(nodes.select("id", "size", "registers"), "id").join(sets, "id")
+            .groupBy("band", "low", "high").applyInPandas(settle, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -193,30 +230,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = stored(linked.groupBy("class").agg(F.min("doc_id").alias("id")), "classes")
     nodes = stored(linked.join(classes, "class").where("doc_id = id")
                    .select("id", "size", "registers", "bands").dropDuplicates(["id"]), "nodes")
-    banded = nodes.select("id", F.explode("bands").alias("band"))
+    banded = nodes.select("id", F.posexplode("bands").alias("lane", "band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    members = stored(banded.join(shared, "band").select("band", "id"), "members")
+    members = stored(banded.join(shared, "band").select("band", "lane", "id"), "members")
     sets = stored(_shingle_sets(docs.select("doc_id", "text"), members.select("id").distinct(), words)
                   .dropDuplicates(["id"]), "sets")
 
     # Classes that share a repeated doc_id are one component from the start.
     links = linked.join(classes, "class").where("doc_id != id").groupBy("doc_id").agg(
         F.min("id").alias("b"), F.max("id").alias("a")).where("a != b").select("a", "b")
-    links, tried = stored(links, "links"), None
+    links = stored(links, "links")
     roots = components(links)
     for turn in range(LEADER_TURNS + 1):
         placed = (members.join(roots, F.col("id") == F.col("node"), "left")
-                  .select("band", "id", F.coalesce("root", "id").alias("root")))
-        pairs = _open_pairs(placed, turn)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            continue
-        found = stored(_confirmed(_likely(pairs, nodes, percent), sets, percent), "links")
-        links = links.unionByName(found)
-        roots = components(links)
-        tried = pairs if tried is None else tried.unionByName(pairs)
+                  .select("band", "lane", "id", F.coalesce("root", "id").alias("root")))
+        if turn < LEADER_TURNS:
+            found = _confirmed(_likely(_leader_pairs(placed, turn), nodes, percent), sets, percent)
+        else:
+            found = _remaining_links(placed, nodes, sets, percent)
+        found = stored(found, "links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = components(links)
     placed = classes.join(roots, F.col("id") == F.col("node"), "left").select(
         F.col("class").alias("_class"), F.coalesce("root", "id").alias("component_id"))
     return (rows.join(placed, F.col("class") == F.col("_class"), "left")

@@ -23,8 +23,8 @@ LENGTH = 50
 # Bytes of an anchor. Each LENGTH bytes choose one of the anchors within.
 ANCHOR = 24
 # Text in a shard, and in a block with a suffix array of its own.
-SHARD_BYTES = 4 << 20
-BLOCK_BYTES = 2 << 20
+SHARD_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # Between texts; no UTF-8 byte has this value.
 END = 0xFF
 # Low bits of an anchor's key that hold its place.
@@ -251,9 +251,8 @@ def _pieces(shards: DataFrame, masks: DataFrame, buckets: int) -> DataFrame:
                 rows = []
                 for part in np.split(chosen, starts[1:]) if len(chosen) else []:
                     sizes = last[part] + LENGTH - first[part]
-                    places = np.arange(sizes.sum()) + np.repeat(first[part] - np.cumsum(sizes) + sizes, sizes)
                     rows.append((into[which[part[0]]], row.shard, ids[np.searchsorted(ends, first[part])].tobytes(),
-                                 first[part].tobytes(), sizes.tobytes(), text[places].tobytes()))
+                                 first[part].tobytes(), sizes.tobytes(), text[_runs(sizes, first[part])].tobytes()))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
 
     listed = masks.groupBy(F.col("shard").alias("_shard")).agg(F.collect_list(F.struct("bucket", "mask")).alias("masks"))
@@ -262,42 +261,53 @@ def _pieces(shards: DataFrame, masks: DataFrame, buckets: int) -> DataFrame:
     return joined.select("shard", "ids", "ends", "text", "masks").mapInPandas(cut, PIECES)
 
 
+def _runs(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Indexes of runs of the given sizes, each counted up from its start, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
     """(shard, starts, ends) of the bytes in a bucket's pieces that a smaller owner has, too."""
-    shard, owner, start, size, texts = [], [], [], [], []
-    for row in bucket.itertuples():
-        owners, starts, sizes, text = _arrays(row, "owners", "starts", "sizes", "text")
-        shard.append(np.full(len(owners), row.shard))
-        owner.append(owners), start.append(starts), size.append(sizes)
-        texts += [bytes(part) for part in np.split(text, np.cumsum(sizes)[:-1])]
-    shard, owner, start, size = map(np.concatenate, (shard, owner, start, size))
-    # Equal pieces are looked up once, for their smallest owner; the others repeat it whole.
-    known: dict[bytes, int] = {}
-    order = np.argsort(owner, kind="stable")
-    original = np.empty(len(owner), np.int64)
-    for i in order:
-        original[i] = known.setdefault(texts[i], i)
-    later = owner > owner[original]
+    rows = [_arrays(row, "owners", "starts", "sizes", "text") for row in bucket.itertuples()]
+    shard = np.repeat(bucket["shard"].to_numpy(), [len(r[0]) for r in rows])
+    owner, start, size, text = (np.concatenate(parts) for parts in zip(*rows))
+    at = np.cumsum(size) - size
+
+    # Equal pieces are looked up once, for their smallest owner; later owners repeat them whole.
+    within = _runs(size, np.zeros(len(size), np.int64))
+    digest = mix(np.add.reduceat((text + np.uint64(1)) * powers(int(size.max()))[within], at) + size.astype(np.uint64))
+    order = np.lexsort((owner, digest))
+    new = np.append(True, digest[order][1:] != digest[order][:-1])
+    unique, which = order[new], np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    later = owner > owner[unique][which]
     found = [(shard[later], start[later], start[later] + size[later])]
-    unique = np.fromiter(known.values(), np.int64, len(known))
-    blocks = np.split(unique, np.flatnonzero(np.diff(np.cumsum(size[unique]) // BLOCK_BYTES)) + 1)
-    prepared = [(np.frombuffer(b"\xff".join([texts[i] for i in block]) + b"\xff", np.uint8) , np.repeat(owner[block], size[block] + 1))
-                for block in blocks]
-    hits = repeated([(np.where(text == 0, 0xFE, text).astype(np.uint8), owners) for text, owners in prepared])
-    repeated_in: dict[int, np.ndarray] = {}
-    for block, hit in zip(blocks, hits):
-        for i, part in zip(block, np.split(hit, np.cumsum(size[block] + 1)[:-1])):
-            repeated_in[i] = np.flatnonzero(part)
-    for i in np.flatnonzero(~later):
-        places = repeated_in[original[i]]
-        if len(places):
-            cuts = np.flatnonzero(np.diff(places) > 1) + 1
-            firsts, lasts = places[np.append(0, cuts)], places[np.append(cuts, len(places)) - 1]
-            found.append((np.full(len(firsts), shard[i]), start[i] + firsts, start[i] + lasts + LENGTH))
-    shard, first, last = (np.concatenate(parts).astype(np.int64) for parts in zip(*found))
+
+    blocks = np.split(np.arange(len(unique)), np.flatnonzero(np.diff(np.cumsum(size[unique]) // BLOCK_BYTES)) + 1)
+    prepared = []
+    for block in blocks:
+        pieces = unique[block]
+        joined = np.full(int(size[pieces].sum()) + len(pieces), END, np.uint8)
+        joined[_runs(size[pieces], np.cumsum(size[pieces] + 1) - size[pieces] - 1)] = text[_runs(size[pieces], at[pieces])]
+        joined[joined == 0] = END - 1  # suffix arrays keep zero for themselves
+        prepared.append((joined, np.repeat(owner[pieces], size[pieces] + 1)))
+    of, first, last = [], [], []
+    for block, hit in zip(blocks, repeated(prepared)):
+        ends = np.cumsum(size[unique[block]] + 1)
+        edges = np.flatnonzero(np.diff(hit.astype(np.int8), prepend=0, append=0))
+        piece = np.searchsorted(ends, edges[::2], side="right")
+        begins = ends[piece] - size[unique[block]][piece] - 1
+        of.append(block[piece]), first.append(edges[::2] - begins), last.append(edges[1::2] - 1 + LENGTH - begins)
+    of, first, last = map(np.concatenate, (of, first, last))
+    hits = np.bincount(of, minlength=len(unique))
+    kept = np.flatnonzero(~later)
+    taken = _runs(hits[which[kept]], (np.cumsum(hits) - hits)[which[kept]])
+    kept = np.repeat(kept, hits[which[kept]])
+    found.append((shard[kept], start[kept] + first[taken], start[kept] + last[taken]))
+
+    shard, first, last = (np.concatenate(parts) for parts in zip(*found))
     order = np.argsort(shard, kind="stable")
-    cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-    parts = np.split(order, cuts[1:]) if len(order) else []
+    parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []
     return pd.DataFrame({"shard": [shard[p[0]] for p in parts], "starts": [first[p].tobytes() for p in parts],
                          "ends": [last[p].tobytes() for p in parts]})
 
@@ -310,7 +320,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     empty, a null doc_id counts as the largest, and rows with equal ids spare each other.
     """
     shards = stored(pack(docs), "shards")
-    buckets = max(8, 2 * shards.count())
+    buckets = max(8, shards.count())
     masks = stored(_shared_anchors(shards, buckets), "masks")
     spans = stored(_pieces(shards, masks, buckets).groupBy("bucket")
                    .applyInPandas(_repeats, "shard long, starts binary, ends binary"), "repeats")
