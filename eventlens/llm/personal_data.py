@@ -121,13 +121,13 @@ def confident_values(spans: DataFrame) -> DataFrame:
     return scores.join(seeds.select("value"), "value", "left_anti").select("value", F.col("rank").alias("_rank"))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """(row, spans): the rows of ``docs`` as structs, each with all its personal data.
+def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """(row, spans): the ``keep`` columns of every row as a struct, and all its personal data.
 
     ``docs`` needs a text column; a null text is empty. Spans are (rank, start, end, base) in
     order of kind and start, in code points; ``base`` marks the fixed formats.
     """
-    table = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+    table = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
                                F.monotonically_increasing_id().alias("_at"), F.pandas_udf(_spans, SPAN)("text").alias("_spans")), "spans")
     spans = stored(table.select("_at", F.inline("_spans")), "occurrences")
     reached = (spans.where("rank < 0").join(confident_values(spans), "value")
@@ -157,7 +157,7 @@ def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data replaced by its kind, as in ``<EMAIL>``."""
-    found = find_personal_data(docs)
+    found = find_personal_data(docs, docs.columns)
     text = F.when(F.size("spans") > 0, F.pandas_udf(_masked, "string")("row.text", "spans")).otherwise(F.col("row.text"))
     return found.select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
@@ -170,7 +170,7 @@ def _listed(spans: Column) -> Column:
 
 def personal_data_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of the fixed formats and all spans of personal data, for every document."""
-    found = find_personal_data(read_corpus(spark, base_dir, "documents").select("doc_id", "text"))
+    found = find_personal_data(read_corpus(spark, base_dir, "documents"), ["doc_id"])
     base = F.filter("spans", lambda s: s["base"])
 
     def count(rank: int) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from eventlens.llm.common import read_corpus
 
 MARK = "▁"
 # Words whose pieces a task remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -32,6 +33,10 @@ class Vocabulary:
                  merges: bool = True):
         self.pieces, self.byte_ids, self.unknown, self.merges = pieces, byte_ids, unknown, merges
         self.longest = max(map(len, pieces), default=1)
+        # Length of the longest piece with the given last two characters.
+        self.reach: dict[str, int] = {}
+        for piece in pieces:
+            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.floor = min((s for _, s in pieces.values()), default=0.0) - 10.0
         if any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in pieces):
@@ -64,51 +69,54 @@ class Vocabulary:
             parts[where:where + 2] = [parts[where] + parts[where + 1]]
 
     def stay_apart(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
-        return known
+        """Whether merging leaves the two pieces as they are; ``left`` is empty at the start."""
+        apart = self.pairs[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+        return apart
 
     def split(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
-        """Pieces of each word. Sorted words walk their trie depth-first: ``states`` holds the
-        forward state of every prefix of the current word, and the part that the next word
-        shares is kept."""
-        states: list[tuple[float, str]] = [(0.0, "")]
-        before = ""
+        """Pieces of each word. Sorted words walk their trie depth-first: ``last`` and ``score``
+        hold the forward state of every prefix of the current word, the last piece of its split
+        and the split's score, and the part that the next word shares is kept."""
+        last, score, before = [""], [0.0], ""
+        advance = self._merge_state if self.merges else self._best_state
         for word in words:
             shared = len(os.path.commonprefix((before, word)))
-            del states[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                states.append(self._state(word, end, states))
+            del last[shared + 1:], score[shared + 1:]
+            advance(word, shared + 1, last, score)
             before, end, found = word, len(word), []
             while end:
-                found.append(states[end][1])
+                found.append(last[end])
                 end -= len(found[-1])
             yield word, found[::-1]
 
-    def _state(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
-        """Score and last piece of the best split of ``word[:end]``."""
-        best: tuple[float, str] | None = None
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            found = self.pieces.get(piece)
-            if found is None and end - start > 1:
-                continue
-            score = states[start][0] + (found[1] if found else self.floor)
-            if self.merges:
-                left = states[start][1]
-                if (self.stay_apart(left, piece) if left else self.merged_alone(piece)):
-                    return score, piece
-            elif best is None or score > best[0]:
-                best = score, piece
-        return best or (self.floor, word[end - 1])
-
-    def merged_alone(self, piece: str) -> bool:
-        """Whether merging reaches the piece at all."""
-        known = self.pairs.get(("", piece))
-        if known is None:
-            known = self.pairs["", piece] = self.merged(piece) == [piece]
-        return known
+    def _merge_state(self, word: str, first: int, last: list[str], score: list[float]) -> None:
+        """Extend the states of a BPE model: the one piece that stays apart from the one before."""
+        pieces, pairs, reach = self.pieces, self.pairs, self.reach
+        for end in range(first, len(word) + 1):
+            longest = reach.get(word[end - 2:end], 1) if end > 1 else 1
+            for start in range(end - longest if end > longest else 0, end):
+                piece = word[start:end]
+                if piece in pieces:
+                    apart = pairs.get((last[start], piece))
+                    if apart is None:
+                        apart = self.stay_apart(last[start], piece)
+                    if apart:
+                        break
+            else:
+                piece = word[end - 1]
+            last.append(piece)
+            score.append(0.0)
+
+    def _best_state(self, word: str, first: int, last: list[str], score: list[float]) -> None:
+        """Extend the states of a unigram model: the piece that gives the best sum of scores."""
+        for end in range(first, len(word) + 1):
+            options = [(score[end - 1] + self.floor, word[end - 1])]
+            for start in range(max(0, end - self.longest), end):
+                if found := self.pieces.get(word[start:end]):
+                    options.append((score[start] + found[1], word[start:end]))
+            best = max(options)
+            last.append(best[1])
+            score.append(best[0])
 
     def ids(self, pieces: list[str]) -> list[int]:
         out = []
@@ -132,7 +140,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         group, held = [], 0
@@ -149,9 +157,9 @@ class Encoder:
             self.known = {}
         fresh = {word for words in group for word in words} - self.known.keys()
         for word, pieces in self.vocabulary.split(sorted(fresh)):
-            self.known[word] = np.array(self.vocabulary.ids(pieces), np.int32)
+            self.known[word] = array("i", self.vocabulary.ids(pieces)).tobytes()
         for words in group:
-            yield np.concatenate([self.known[w] for w in words]) if words else np.zeros(0, np.int32)
+            yield np.frombuffer(b"".join([self.known[w] for w in words]), np.int32)
 
 
 class Decoder:

@@ -211,6 +211,8 @@ def _shared_anchors(shards: DataFrame, buckets: int) -> DataFrame:
                 into = _buckets(keys, buckets)
                 order = np.argsort(into, kind="stable")
                 cuts = np.flatnonzero(np.diff(into[order], prepend=-1))
+                if not len(cuts):
+                    continue
                 yield pd.DataFrame({
                     "bucket": into[order][cuts], "shard": row.shard,
                     "keys": [keys[part].astype(np.uint32).tobytes() for part in np.split(order, cuts[1:])],
