@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.config import STOP_WORDS
 
 WORD_RUN = r"[\p{L}\p{N}_]+"
-WORD_OR_PUNCT_RUN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
+WORD_OR_PUNCT_RUN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s\p{Z}\x1C-\x1F\x85]+"
 HAS_ASCII_LETTER = "[a-z]"
 
 
@@ -21,9 +21,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _lower(text: Column) -> Column:
+    """Lower-case each character by itself: a capital sigma never becomes a final one."""
+    return F.lower(F.translate(text, "Σ", "σ"))
+
+
 def normalize(text) -> Column:
     """Carriage returns become spaces, then the text is lower-cased; NULL stays NULL."""
-    return F.lower(F.translate(_col(text), "\r", " "))
+    return _lower(F.translate(_col(text), "\r", " "))
 
 
 def wordpunct_tokens(text) -> Column:
@@ -40,7 +45,7 @@ def wordpunct_tokens(text) -> Column:
 def word_runs(text) -> Column:
     """Maximal runs of word characters of lower-cased text; NULL gives an empty array."""
     return F.coalesce(
-        F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_RUN), 0),
+        F.regexp_extract_all(_lower(_col(text)), F.lit(WORD_RUN), 0),
         F.array().cast("array<string>"),
     )
 

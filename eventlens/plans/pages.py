@@ -19,6 +19,7 @@ from eventlens.config import CONFIG_ROW_LIMIT, TABULAR_STEPS, TABULAR_SVM_REG, f
 from eventlens.operators.indexing import dense_index
 from eventlens.operators.linear import fit_dense_gd, fit_dense_gd_many
 from eventlens.operators.metrics import accuracy, confusion, ranking_areas, ratio
+from eventlens.sources.labeled import plain_number
 from eventlens.sources.pages import FEATURES, N_FEATURES, feature_array, rejected_pages, typed_pages, with_fields
 from eventlens.sources.tables import read_table
 from eventlens.operators.materialize import materialize
@@ -42,7 +43,7 @@ def project_label_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Any-width records: fields 4..second-last as doubles and the last field as the label."""
     fl = with_fields(_site(spark, base_dir))
     feats = F.slice(F.col("fields"), 5, F.greatest(F.col("n_fields") - 5, F.lit(0)))
-    values = F.transform(feats, lambda v: F.when(v == "?", F.lit(0.0)).otherwise(v.try_cast("double")))
+    values = F.transform(feats, lambda v: F.when(v == "?", F.lit(0.0)).otherwise(plain_number(v)))
     return fl.select("line_no", F.size(feats).cast("int").alias("n_features"), values.alias("features"),
                      F.get(F.col("fields"), F.col("n_fields") - 1).try_cast("int").alias("label"))
 
@@ -60,7 +61,7 @@ def impute_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = F.slice(F.col("fields"), 5, N_FEATURES)
     return fl.select("line_no",
                      F.size(F.filter(raw, lambda v: v == "?")).cast("int").alias("missing"),
-                     F.transform(raw, lambda v: F.when(v == "?", F.lit(0.0)).otherwise(v.try_cast("double"))).alias("features"))
+                     F.transform(raw, lambda v: F.when(v == "?", F.lit(0.0)).otherwise(plain_number(v))).alias("features"))
 
 
 def clip_negative(spark: SparkSession, base_dir: str) -> DataFrame:

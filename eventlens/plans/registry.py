@@ -1,7 +1,8 @@
 """Saved text-model bundles, keyed by the input they were trained on.
 
-Training writes the bundle under ``<work root>/eventlens/models/<fingerprint>``; reporting,
-scoring and monitoring jobs load the bundle for the same input instead of refitting. The
+Each training writes a folder of its own under ``<shared folder>/eventlens/models/<fingerprint>``
+and marks it when it is complete. Reporting, scoring and monitoring jobs of any session load the
+newest complete one instead of refitting, so an interrupted training leaves the last bundle usable. The
 fingerprint covers the input files (path, size, modification time) and the training
 parameters, so a changed table or parameter trains a new bundle.
 """
@@ -9,6 +10,7 @@ parameters, so a changed table or parameter trains a new bundle.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +31,6 @@ def _fingerprint(spark: SparkSession, path: str, params: tuple) -> str:
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def _mark(spark: SparkSession, path: str) -> None:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -44,12 +41,22 @@ def bundle_path(spark: SparkSession, base_dir: str, reg=TEXT_REG, svm_steps=SVM_
                 min_count=MIN_TERM_COUNT) -> str:
     params = (tuple(MODELS), reg, svm_steps, min_count)
     fp = _fingerprint(spark, table_path(base_dir, "labeled_lines"), params)
-    return f"{work_root(spark)}/eventlens/models/{fp}"
+    # The setting outlives the session; the context's own checkpoint folder is new each time.
+    root = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
+    return f"{root.rstrip('/')}/eventlens/models/{fp}"
+
+
+def _newest(spark: SparkSession, folder: str) -> str | None:
+    """The complete bundle in ``folder`` that was marked last."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/{_DONE}")
+    marks = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(jvm_path) or []
+    found = max(((m.getModificationTime(), m.getPath().getParent().toString()) for m in marks), default=None)
+    return found and found[1]
 
 
 def train_and_save(spark: SparkSession, base_dir: str, path: str | None = None) -> tuple[TextModels, str]:
     """Train every text model on ``labeled_lines`` and save the bundle; returns it and its path."""
-    path = path or bundle_path(spark, base_dir)
+    path = path or f"{bundle_path(spark, base_dir)}/{uuid.uuid4().hex[:12]}"
     lines = read_table(spark, base_dir, "labeled_lines")
     models, examples = train_text_models(lines)
     models.save(path)
@@ -58,12 +65,17 @@ def train_and_save(spark: SparkSession, base_dir: str, path: str | None = None)
     return TextModels.load(spark, path), path
 
 
+def saved_models(spark: SparkSession, base_dir: str) -> str:
+    """Path of the saved bundle for this input, trained and saved first when there is none."""
+    folder = bundle_path(spark, base_dir)
+    if _newest(spark, folder) is None:
+        train_and_save(spark, base_dir)
+    return _newest(spark, folder)
+
+
 def text_models(spark: SparkSession, base_dir: str) -> TextModels:
-    """The saved bundle for this input, trained and saved first when there is none."""
-    path = bundle_path(spark, base_dir)
-    if _exists(spark, f"{path}/{_DONE}"):
-        return TextModels.load(spark, path)
-    return train_and_save(spark, base_dir, path)[0]
+    """The saved bundle for this input."""
+    return TextModels.load(spark, saved_models(spark, base_dir))
 
 
 def examples(spark: SparkSession, base_dir: str) -> DataFrame:

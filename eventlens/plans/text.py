@@ -153,13 +153,19 @@ def apply_threshold(spark: SparkSession, base_dir: str, thresholds=REPORT_THRESH
             .select("line_id", "model", "threshold", (F.col("score") > F.col("threshold")).cast("double").alias("prediction")))
 
 
+def _every_topic(models: TextModels, counts: DataFrame) -> DataFrame:
+    """``counts`` with a row for every trained topic; one without test rows counts nothing."""
+    return models.meta.select("topic").distinct().join(counts, "topic", "left").fillna(0)
+
+
 def _nb_test(spark, base_dir) -> DataFrame:
     return _test_scores(spark, base_dir, ("nb",))
 
 
 def confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _nb_test(spark, base_dir)
-    return confusion(s, ["topic"], F.col("label"), F.col("prediction")).select("topic", "n", "tp", "fp", "fn", "tn")
+    counts = confusion(s, ["topic"], F.col("label"), F.col("prediction"))
+    return _every_topic(text_models(spark, base_dir), counts).select("topic", "n", "tp", "fp", "fn", "tn")
 
 
 def accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,7 +182,8 @@ def recall_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _nb_areas(spark, base_dir):
     s = _nb_test(spark, base_dir)
-    return ranking_areas(s, ["topic"], F.round("score", AREA_DECIMALS), F.col("label"))
+    areas = ranking_areas(s, ["topic"], F.round("score", AREA_DECIMALS), F.col("label"))
+    return text_models(spark, base_dir).meta.select("topic").distinct().join(areas, "topic", "left")
 
 
 def area_under_roc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,7 +201,7 @@ def preview_predictions(spark: SparkSession, base_dir: str, n: int = PREVIEW_ROW
             .select("topic", "line_id", "label", "prediction"))
 
 
-def _threshold_counts(scores: DataFrame, grids: dict[str, list[float]]) -> DataFrame:
+def _threshold_counts(models: TextModels, scores: DataFrame, grids: dict[str, list[float]]) -> DataFrame:
     """tp/fp/fn/tn per topic, model and threshold, from one aggregation over the scores
     (a conditional count per cell, so no score row is copied per threshold)."""
     aggs, cells = [], []
@@ -207,13 +214,13 @@ def _threshold_counts(scores: DataFrame, grids: dict[str, list[float]]) -> DataF
                      f"count_if({miss} AND label = 1.0) AS {name}_fn", f"count_if({miss} AND label <> 1.0) AS {name}_tn"]
             cells.append(f"named_struct('model', {sql_string(m)}, 'threshold', {sql_double(t)}, 'tp', {name}_tp, "
                          f"'fp', {name}_fp, 'fn', {name}_fn, 'tn', {name}_tn)")
-    wide = scores.groupBy("topic").agg(*[F.expr(a) for a in aggs])
+    wide = _every_topic(models, scores.groupBy("topic").agg(*[F.expr(a) for a in aggs]))
     return wide.selectExpr("topic", f"inline(array({', '.join(cells)}))")
 
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _test_scores(spark, base_dir, ("lr", "svm"))
-    counts = _threshold_counts(s, {"lr": LR_GRID, "svm": SVM_GRID})
+    counts = _threshold_counts(text_models(spark, base_dir), s, {"lr": LR_GRID, "svm": SVM_GRID})
     return counts.select("topic", "model", "threshold", "tp", "fp", "fn", "tn",
                          precision().alias("precision"), recall().alias("recall"))
 
@@ -223,15 +230,15 @@ def compare_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpointed (the held-out scores are cached only while the report is computed)."""
     s = _test_scores(spark, base_dir).persist()
     try:
-        return materialize(_compare_from_scores(s))
+        return materialize(_compare_from_scores(text_models(spark, base_dir), s))
     finally:
         s.unpersist()
 
 
-def _compare_from_scores(s: DataFrame) -> DataFrame:
-    thresholded = _threshold_counts(s.where(F.col("model") != "nb"),
+def _compare_from_scores(models: TextModels, s: DataFrame) -> DataFrame:
+    thresholded = _threshold_counts(models, s.where(F.col("model") != "nb"),
                                     {m: list(ts) for m, ts in REPORT_THRESHOLDS.items()})
-    nb = (confusion(s.where(F.col("model") == "nb"), ["topic"], F.col("label"), F.col("prediction"))
+    nb = (_every_topic(models, confusion(s.where(F.col("model") == "nb"), ["topic"], F.col("label"), F.col("prediction")))
           .select("topic", F.lit("nb").alias("model"), F.lit(None).cast("double").alias("threshold"),
                   "tp", "fp", "fn", "tn"))
     rows = thresholded.unionByName(nb)

@@ -8,19 +8,26 @@ reason instead of being silently dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = "|||"
 TERMINATOR = "----"
+BLANKS_AROUND = r"^[\s\p{Z}\x1C-\x1F\x85]+|[\s\p{Z}\x1C-\x1F\x85]+$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def plain_number(text: Column) -> Column:
+    """The number that a text reads as; NULL for anything else, such as ``1d``."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """All lines with parse results: label, text, reason (NULL when valid) and shape flags."""
     line = F.col("line")
     fields = F.split(line, r"\|\|\|", -1)
-    field0 = F.regexp_replace(F.get(fields, 0), r"^\s+|\s+$", "")
-    number = F.expr("try_cast(_f0 AS DOUBLE)")
+    field0 = F.regexp_replace(F.get(fields, 0), BLANKS_AROUND, "")
+    number = plain_number(F.col("_f0"))
     has_sep = F.instr(line, SEPARATOR) > 0
     parsed = (lines
               .withColumn("_fields", fields)

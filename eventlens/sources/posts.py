@@ -44,25 +44,23 @@ def scan_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_posts(read_table(spark, base_dir, "posts"))
 
 
-def read_post_stream(spark: SparkSession, source_dir: str, file_glob: str = "posts*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+def read_post_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as an unbounded stream of nested posts with the declared schema.
 
-    Files under ``source_dir`` matching ``file_glob`` are picked up oldest first, i.e. in
-    delivery order.
+    ``source`` is a Parquet file or a folder of part files, whatever their names; they are
+    picked up oldest first, i.e. in delivery order.
     """
-    reader = (spark.readStream.schema(POSTS)
-              .option("pathGlobFilter", file_glob)
-              .option("latestFirst", "false"))
+    reader = spark.readStream.schema(POSTS).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    # A plain path must be a folder for a stream; a pattern may match a single file as well.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
-def stream_posts(spark: SparkSession, source_dir: str, file_glob: str = "posts*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_posts(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a flat streaming DataFrame."""
-    return flatten_posts(read_post_stream(spark, source_dir, file_glob, max_files_per_trigger))
+    return flatten_posts(read_post_stream(spark, source, max_files_per_trigger))
 
 
 def distinct_posts(flat: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Continuous ingestion of the delivered feed into a flat post table keyed by ``post_id``.
 
 The feed redelivers posts (same id, later ``received_at``) and repeats rows. Each micro-batch
-keeps the earliest delivery per post, drops posts already stored by earlier micro-batches
-(an anti-join restricted, by partition pruning, to the creation days present in the batch),
-and writes the rest into ``created_day=<d>/batch_id=<n>`` folders with dynamic partition
+keeps the earliest delivery per post, drops those that earlier micro-batches stored with the
+same or an earlier delivery (an anti-join that reads only the creation days present in the
+batch), and writes the rest into ``created_day=<d>/batch_id=<n>`` folders with dynamic partition
 overwrite. A replayed micro-batch rewrites only its own folders and compares against the
 same earlier batches, so a restart neither repeats nor loses posts.
 """
@@ -28,14 +28,15 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     spark = batch.sparkSession
     first = distinct_posts(flatten_posts(batch)).withColumn("created_day", _day()).persist()
     days = [r["created_day"] for r in first.select("created_day").distinct().collect()]
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(table_dir).getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = [f for f in (f"{table_dir}/created_day={day}" for day in days) if fs.exists(hadoop(f))]
     new = first
-    if days and fs.exists(jvm_path):
-        stored = (spark.read.parquet(table_dir)
-                  .where(F.col("created_day").isin(days) & (F.col("batch_id") < batch_id))
-                  .select("post_id"))
-        new = first.join(stored, "post_id", "left_anti")
+    if folders:
+        stored = (spark.read.option("basePath", table_dir).parquet(*folders).where(F.col("batch_id") < batch_id)
+                  .select(F.col("post_id").alias("_post"), F.col("received_at").alias("_received")))
+        new = first.join(stored, (F.col("post_id") == F.col("_post")) & (F.col("_received") <= F.col("received_at")),
+                         "left_anti")
     (new.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("created_day", "batch_id").parquet(table_dir))
@@ -43,15 +44,18 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
 
 
 def ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-           file_glob: str = "posts*.parquet", max_files_per_trigger: int | None = None) -> None:
+           max_files_per_trigger: int | None = None) -> None:
     """Ingest everything the feed holds now; resumable from ``checkpoint_dir``."""
-    stream = read_post_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = read_post_stream(spark, source_dir, max_files_per_trigger)
     run_available(stream.writeStream
                   .foreachBatch(lambda df, bid: merge_batch(df, bid, table_dir))
                   .option("checkpointLocation", checkpoint_dir))
 
 
 def read_post_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored posts with the ``late`` flag (delivered over 10 minutes after creation)."""
-    t = spark.read.parquet(table_dir).select(*FLAT_POSTS.fieldNames())
+    """The stored posts with the ``late`` flag (delivered over 10 minutes after creation).
+
+    A post whose earlier delivery came in a later micro-batch is stored twice; the earliest counts.
+    """
+    t = distinct_posts(spark.read.parquet(table_dir).select(*FLAT_POSTS.fieldNames()))
     return t.withColumn("late", F.col("received_at") > F.col("created_at") + F.expr(LATE_AFTER))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.config import fresh_dir
 from eventlens.operators.presets import Preset, load_presets
-from eventlens.plans.registry import bundle_path, text_models
+from eventlens.plans.registry import saved_models, text_models
 from eventlens.schemas import FLAT_POSTS
 from eventlens.sources.posts import distinct_posts, scan_posts, stream_posts
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, table_path
 from eventlens.streaming.ingest import ingest, read_post_table
 from eventlens.streaming.monitor import monitor_scores, run_monitor
 from eventlens.streaming.sinks import run_available
@@ -20,9 +20,9 @@ TRAFFIC_KEYWORDS = ("traffic incident", "jam", "collision", "interstate", "detou
 
 
 def stream_posts_to_table(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                          file_glob: str = "posts*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Flatten the feed into a Parquet file sink (exactly-once through its commit log)."""
-    stream = stream_posts(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = stream_posts(spark, source_dir, max_files_per_trigger)
     run_available(stream.writeStream.format("parquet").option("path", out_dir)
                   .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     return spark.read.schema(FLAT_POSTS).parquet(out_dir)
@@ -30,12 +30,12 @@ def stream_posts_to_table(spark: SparkSession, source_dir: str, out_dir: str, ch
 
 def stream_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     work = fresh_dir(spark, "stream-posts")
-    return stream_posts_to_table(spark, base_dir, f"{work}/table", f"{work}/checkpoint")
+    return stream_posts_to_table(spark, table_path(base_dir, "posts"), f"{work}/table", f"{work}/checkpoint")
 
 
 def ingest_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     work = fresh_dir(spark, "ingest")
-    ingest(spark, base_dir, f"{work}/table", f"{work}/checkpoint")
+    ingest(spark, table_path(base_dir, "posts"), f"{work}/table", f"{work}/checkpoint")
     return read_post_table(spark, f"{work}/table")
 
 
@@ -45,15 +45,14 @@ def _monitors(spark, base_dir, local: bool) -> list[Preset]:
 
 
 def _ensure_models(spark, base_dir) -> str:
-    text_models(spark, base_dir)
-    return bundle_path(spark, base_dir)
+    return saved_models(spark, base_dir)
 
 
 def stream_event_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitors without a place filter, over the whole feed read as a stream."""
     path = _ensure_models(spark, base_dir)
     work = fresh_dir(spark, "monitor")
-    alerts = run_monitor(spark, base_dir, path, _monitors(spark, base_dir, local=False),
+    alerts = run_monitor(spark, table_path(base_dir, "posts"), path, _monitors(spark, base_dir, local=False),
                          f"{work}/alerts", f"{work}/checkpoint")
     return alerts.select("preset", "post_id", "received_at", "text")
 
@@ -62,7 +61,7 @@ def stream_geo_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitors restricted to a circle or a box, over the whole feed read as a stream."""
     path = _ensure_models(spark, base_dir)
     work = fresh_dir(spark, "geo-monitor")
-    return run_monitor(spark, base_dir, path, _monitors(spark, base_dir, local=True),
+    return run_monitor(spark, table_path(base_dir, "posts"), path, _monitors(spark, base_dir, local=True),
                        f"{work}/alerts", f"{work}/checkpoint")
 
 
@@ -72,7 +71,7 @@ def stream_alert_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     preset = Preset("traffic_nb_alerts", "traffic", "monitor", TRAFFIC_KEYWORDS, ("en",), False,
                     None, None, None, None, None, "nb", None)
     work = fresh_dir(spark, "alert-sink")
-    alerts = run_monitor(spark, base_dir, path, [preset], f"{work}/alerts", f"{work}/checkpoint")
+    alerts = run_monitor(spark, table_path(base_dir, "posts"), path, [preset], f"{work}/alerts", f"{work}/checkpoint")
     return alerts.select("post_id", "received_at", "text")
 
 

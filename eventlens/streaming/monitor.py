@@ -93,8 +93,7 @@ def monitor_alerts(posts: DataFrame, monitors: list[Preset], models: TextModels)
 
 
 def run_monitor(spark: SparkSession, source_dir: str, model_path: str, monitors: list[Preset],
-                sink_dir: str, checkpoint_dir: str, file_glob: str = "posts*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score everything the feed holds now with the saved bundle and append alerts.
 
     The bundle is loaded once at start (never retrained). Progress is checkpointed; running
@@ -102,7 +101,7 @@ def run_monitor(spark: SparkSession, source_dir: str, model_path: str, monitors:
     """
     models = TextModels.load(spark, model_path)
     models.weights.persist()
-    stream = stream_posts(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = stream_posts(spark, source_dir, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(monitor_alerts(batch, monitors, models), batch_id, sink_dir)

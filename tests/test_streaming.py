@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.presets import load_presets
-from eventlens.plans.registry import bundle_path, text_models
+from eventlens.plans.registry import saved_models, text_models
 from eventlens.sources.posts import scan_posts
 from eventlens.sources.tables import read_table, table_path
 from eventlens.streaming.ingest import ingest, read_post_table
@@ -35,8 +35,7 @@ def _add(folder, parts, upto):
 
 def test_monitor_restart_equals_batch(spark, small_dir, feed_parts, tmp_path):
     folder, parts = feed_parts
-    text_models(spark, small_dir)
-    model_path = bundle_path(spark, small_dir)
+    model_path = saved_models(spark, small_dir)
     monitors = [p for p in load_presets(read_table(spark, small_dir, "topic_presets")) if p.mode == "monitor"]
     sink, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
     _add(folder, parts, 2)
