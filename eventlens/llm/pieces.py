@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import os
 import re
 from array import array
@@ -17,6 +19,8 @@ from eventlens.llm.common import read_corpus
 MARK = "▁"
 # Words whose pieces a task remembers before it starts afresh.
 CACHED_WORDS = 700_000
+# Neighbouring pieces whose verdict a task remembers before it starts afresh.
+CACHED_PAIRS = 1_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -38,6 +42,8 @@ class Vocabulary:
         for piece in pieces:
             self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.parts: dict[str, list[str]] = {}
+        self.codes = {piece: array("i", [i]).tobytes() for piece, (i, _) in pieces.items()}
         self.floor = min((s for _, s in pieces.values()), default=0.0) - 10.0
         if any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in pieces):
             raise ValueError("pieces reach across words; this encoder splits texts at words")
@@ -55,23 +61,44 @@ class Vocabulary:
                 usual[source.id_to_piece(i)] = (i, source.get_score(i))
         return cls(usual, [by_byte[b] for b in range(256)] if by_byte else [], source.unk_id(), merges)
 
-    def merged(self, text: str) -> list[str]:
-        """Merge the best-scored neighbours, the leftmost first, until none can merge."""
-        parts = list(text)
-        while True:
-            best, where = None, -1
-            for i in range(len(parts) - 1):
-                found = self.pieces.get(parts[i] + parts[i + 1])
-                if found and (best is None or found[1] > best):
-                    best, where = found[1], i
-            if best is None:
-                return parts
-            parts[where:where + 2] = [parts[where] + parts[where + 1]]
+    def halves(self, piece: str) -> list[str]:
+        """The two parts that merge last into a piece; more if merging does not lead to it.
+
+        The best-scored neighbours merge first, the leftmost of equals.
+        """
+        if piece not in self.parts:
+            parts = list(piece)
+            while len(parts) > 2:
+                found = [self.pieces.get(a + b, (0, -math.inf))[1] for a, b in zip(parts, parts[1:])]
+                best = max(found)
+                if best == -math.inf:
+                    break
+                where = found.index(best)
+                parts[where:where + 2] = [parts[where] + parts[where + 1]]
+            self.parts[piece] = parts
+        return self.parts[piece]
 
     def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging leaves the two pieces as they are; ``left`` is empty at the start."""
-        apart = self.pairs[left, right] = self.merged(left + right) == ([left, right] if left else [right])
-        return apart
+        """Whether merging leaves the two pieces as they are; ``left`` is empty at the start.
+
+        Their merges are undone, the latest first. The pieces stay apart if the parts that touch
+        would at no point have merged before the merge that was undone.
+        """
+        if len(self.halves(right)) > 2:
+            return False
+        latest, first_of_equals = -math.inf, True
+        while left:
+            across = self.pieces.get(left + right, (0, -math.inf))[1]
+            if across > latest or (across == latest > -math.inf and first_of_equals):
+                return False
+            if len(left) == len(right) == 1:
+                break
+            of_left, of_right = (self.pieces[p][1] if len(p) > 1 else math.inf for p in (left, right))
+            if of_right <= of_left:
+                latest, first_of_equals, right = of_right, True, self.halves(right)[0]
+            else:
+                latest, first_of_equals, left = of_left, False, self.halves(left)[1]
+        return True
 
     def split(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Pieces of each word. Sorted words walk their trie depth-first: ``last`` and ``score``
@@ -80,7 +107,9 @@ class Vocabulary:
         last, score, before = [""], [0.0], ""
         advance = self._merge_state if self.merges else self._best_state
         for word in words:
-            shared = len(os.path.commonprefix((before, word)))
+            while not word.startswith(before):
+                before = before[:-1]
+            shared = len(before)
             del last[shared + 1:], score[shared + 1:]
             advance(word, shared + 1, last, score)
             before, end, found = word, len(word), []
@@ -99,7 +128,7 @@ class Vocabulary:
                 if piece in pieces:
                     apart = pairs.get((last[start], piece))
                     if apart is None:
-                        apart = self.stay_apart(last[start], piece)
+                        apart = pairs[last[start], piece] = self.stay_apart(last[start], piece)
                     if apart:
                         break
             else:
@@ -118,16 +147,11 @@ class Vocabulary:
             last.append(best[1])
             score.append(best[0])
 
-    def ids(self, pieces: list[str]) -> list[int]:
-        out = []
-        for piece in pieces:
-            if piece in self.pieces:
-                out.append(self.pieces[piece][0])
-            elif self.byte_ids:
-                out += [self.byte_ids[b] for b in piece.encode()]
-            else:
-                out.append(self.unknown)
-        return out
+    def code(self, piece: str) -> bytes:
+        """The ids of a piece or of an unknown character, as 32-bit numbers."""
+        if piece not in self.codes:
+            return array("i", [self.byte_ids[b] for b in piece.encode()] if self.byte_ids else [self.unknown]).tobytes()
+        return self.codes[piece]
 
 
 def marked_words(text: str) -> list[str]:
@@ -155,9 +179,11 @@ class Encoder:
     def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        fresh = {word for words in group for word in words} - self.known.keys()
-        for word, pieces in self.vocabulary.split(sorted(fresh)):
-            self.known[word] = array("i", self.vocabulary.ids(pieces)).tobytes()
+        if len(self.vocabulary.pairs) > CACHED_PAIRS:
+            self.vocabulary.pairs.clear()
+        code = self.vocabulary.code
+        for word, pieces in self.vocabulary.split(sorted(set().union(*group).difference(self.known))):
+            self.known[word] = b"".join(map(code, pieces))
         for words in group:
             yield np.frombuffer(b"".join([self.known[w] for w in words]), np.int32)
 
@@ -174,6 +200,14 @@ class Decoder:
         return text.removeprefix(" ")
 
 
+@functools.lru_cache(maxsize=1)
+def coders(model: bytes) -> tuple[Encoder, Decoder]:
+    """Encoder and decoder of a model. Python workers outlive their tasks, so the next task of a
+    worker finds the words that the one before has split."""
+    vocabulary = Vocabulary.load(model)
+    return Encoder(vocabulary), Decoder(vocabulary)
+
+
 def model_bytes(path: str | None = None) -> bytes:
     """The model file; by default the BPE model in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
@@ -190,8 +224,7 @@ def encode_texts(docs: DataFrame, model: bytes, column: str = "text") -> DataFra
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary.load(shipped.value)
-        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        encoder, decoder = coders(shipped.value)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start:start + 1000]
