@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.config import BROADCAST_ROW_LIMIT
 
 
 def global_features(lists: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -120,9 +119,6 @@ def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, ste
     w = np.zeros(total_size)
     if total_size == 0:
         return w
-    if total_size > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{total_size} features exceed the broadcast bound {BROADCAST_ROW_LIMIT}; "
-                         "the weights live on the driver, so raise the bound only for a driver that holds them")
     rows = sized_for_steps(global_features(lists, offsets), offsets).select(
         "g", (2 * F.col("label") - 1).alias("sign"), (F.lit(1.0) / F.col("n")).alias("inv_n")).persist()
     # With few tasks the partial gradients go straight to the driver (at most one entry per

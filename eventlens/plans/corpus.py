@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.config import fresh_dir
@@ -20,29 +20,31 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_records(recs: DataFrame, out_dir: str) -> None:
     """Write every record as its text followed by ``----\\n``, one folder per input file,
     records in file order, replacing earlier output. A cut-off record gets its terminator
-    on the way out, as the collector writes every record."""
-    (recs.select("file_id", "record_no", "text")
+    on the way out, as the collector writes every record; the folder's ``cut_off`` says so."""
+    (recs.select("file_id", "record_no", "text", "complete")
      .repartition("file_id")
+     .withColumn("cut_off", ~F.every("complete").over(Window.partitionBy("file_id")))
      .sortWithinPartitions("file_id", "record_no")
-     .select("file_id", "text")
-     .write.mode("overwrite").option("lineSep", RECORD_END).partitionBy("file_id").text(out_dir))
+     .select("file_id", "cut_off", "text")
+     .write.mode("overwrite").option("lineSep", RECORD_END).partitionBy("file_id", "cut_off").text(out_dir))
 
 
 def read_written(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Whole written files back as (file_id, content)."""
+    """Whole written files back as (file_id, content), cut-off ones without the last terminator."""
+    kept = F.when(F.col("cut_off").cast("boolean"), F.length("value") - len(RECORD_END)).otherwise(F.length("value"))
     return (spark.read.text(out_dir, wholetext=True)
-            .select(F.col("file_id").cast("long"), F.col("value").alias("content")))
+            .select(F.col("file_id").cast("long"), F.substring("value", F.lit(1), kept).alias("content")))
 
 
 def raw_corpus_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split corpus files into records, write them back in the record format, and check
-    that the written corpus parses into the same records (number, topic and text)."""
+    that the written corpus parses into the same records."""
     out_dir = out_dir or fresh_dir(spark, "corpus-roundtrip")
     files = read_table(spark, base_dir, "corpus_files")
     recs = materialize(corpus_records(files))
     write_records(recs, out_dir)
     back = corpus_records(read_written(spark, out_dir).join(files.select("file_id", "topic"), "file_id"))
-    key = ["file_id", "record_no", "topic", "text"]
+    key = ["file_id", "record_no", "topic", "text", "complete"]
     diff = (recs.select(*key).exceptAll(back.select(*key)).limit(1).count()
             + back.select(*key).exceptAll(recs.select(*key)).limit(1).count())
     if diff:
@@ -64,13 +66,20 @@ def dedupe_corpus_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corpus_keyword_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per file: records, records matching the topic's collection keywords, and their share."""
+    """Per file: records, records matching the topic's collection keywords, and their share.
+
+    A file without records has no share.
+    """
     collect = [p for p in load_presets(read_table(spark, base_dir, "topic_presets")) if p.mode == "collect"]
-    r = records(spark, base_dir).withColumn("words", word_runs(F.col("text")))
+    files = read_table(spark, base_dir, "corpus_files")
+    r = corpus_records(files).withColumn("words", word_runs(F.col("text")))
     match = F.lit(False)
     for p in collect:
         match = F.when(F.col("topic") == p.topic, p.keyword_ok()).otherwise(match)
-    return (r.groupBy("file_id", "topic")
-            .agg(F.count(F.lit(1)).alias("records"), F.count_if(match).alias("matching"))
+    # Every file adds a row that counts for nothing, so that one without records is listed, too.
+    counted = r.select("file_id", "topic", F.lit(1).alias("record"), match.alias("match")).unionByName(
+        files.select("file_id", "topic", F.lit(0).alias("record"), F.lit(False).alias("match")))
+    return (counted.groupBy("file_id", "topic")
+            .agg(F.sum("record").alias("records"), F.count_if("match").alias("matching"))
             .select("file_id", "topic", "records", "matching",
-                    (F.col("matching") / F.col("records")).alias("share")))
+                    F.try_divide("matching", "records").alias("share")))

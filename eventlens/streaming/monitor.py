@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions import text as tx
 from eventlens.operators.presets import Preset, explode_passing, with_words
 from eventlens.operators.scoring import linear_raw, model_score
 from eventlens.operators.text_models import TextModels
 from eventlens.sources.posts import stream_posts
-from eventlens.streaming.sinks import read_sink, run_available, write_batch
+from eventlens.streaming.sinks import read_sink, write_batch
 
 ALERTS = T.StructType([
     T.StructField("preset", T.StringType()),
@@ -92,6 +93,20 @@ def monitor_alerts(posts: DataFrame, monitors: list[Preset], models: TextModels)
             .select("preset", "post_id", "received_at", "text", "miles"))
 
 
+def start_monitor(posts: DataFrame, models: TextModels, monitors: list[Preset], sink_dir: str,
+                  checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Score a stream of flat posts and append alerts, until the query is stopped.
+
+    ``trigger`` is what ``DataStreamWriter.trigger`` takes, e.g. ``processingTime="10 seconds"``;
+    without it a micro-batch starts as soon as the one before has ended.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(monitor_alerts(batch, monitors, models), batch_id, sink_dir)
+
+    writer = posts.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def run_monitor(spark: SparkSession, source_dir: str, model_path: str, monitors: list[Preset],
                 sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score everything the feed holds now with the saved bundle and append alerts.
@@ -102,10 +117,8 @@ def run_monitor(spark: SparkSession, source_dir: str, model_path: str, monitors:
     models = TextModels.load(spark, model_path)
     models.weights.persist()
     stream = stream_posts(spark, source_dir, max_files_per_trigger)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(monitor_alerts(batch, monitors, models), batch_id, sink_dir)
-
-    run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir))
-    models.weights.unpersist()
+    try:
+        start_monitor(stream, models, monitors, sink_dir, checkpoint_dir, availableNow=True).awaitTermination()
+    finally:
+        models.weights.unpersist()
     return read_sink(spark, sink_dir, ALERTS)

@@ -1,4 +1,6 @@
-from eventlens.plans.corpus import read_written, write_records
+from pyspark.sql import functions as F
+
+from eventlens.plans.corpus import corpus_keyword_coverage, read_written, write_records
 from eventlens.sources.corpus import corpus_records, read_corpus, write_corpus
 
 # Made-up collector files: multi-line records with blank lines, a record ending in a dash,
@@ -35,7 +37,7 @@ def test_written_records_read_back(spark, tmp_path):
     out = str(tmp_path / "out")
     write_records(recs, out)
     back = corpus_records(read_written(spark, out).join(_files(spark).select("file_id", "topic"), "file_id"))
-    key = ["file_id", "record_no", "text"]
+    key = ["file_id", "record_no", "text", "complete"]
     assert sorted(back.select(*key).collect()) == sorted(recs.select(*key).collect())
 
 
@@ -45,3 +47,15 @@ def test_topic_corpus_round_trip(spark, tmp_path):
     write_corpus(recs.select("topic", "text"), out)
     back = read_corpus(spark, out)
     assert sorted(back.select("topic", "text").collect()) == sorted(recs.select("topic", "text").collect())
+
+
+def test_coverage_lists_files_without_records(spark, small_dir, tmp_path):
+    for table in ("corpus_files", "topic_presets"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    files = spark.read.parquet(f"{small_dir}/corpus_files.parquet")
+    empty = files.limit(1).withColumn("file_id", F.lit(-1).cast("long")).withColumn("content", F.lit(""))
+    empty.write.mode("append").parquet(f"{tmp_path}/corpus_files.parquet")
+    found = corpus_keyword_coverage(spark, str(tmp_path))
+    assert found.count() == files.count() + 1
+    row = found.where("file_id = -1").first()
+    assert (row.records, row.matching, row.share) == (0, 0, None)

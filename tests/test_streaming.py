@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.presets import load_presets
 from eventlens.plans.registry import saved_models, text_models
-from eventlens.sources.posts import scan_posts
+from eventlens.schemas import POSTS
+from eventlens.sources.posts import flatten_posts, scan_posts, stream_posts
 from eventlens.sources.tables import read_table, table_path
 from eventlens.streaming.ingest import ingest, read_post_table
 from eventlens.streaming.jobs import stream_posts_to_table
-from eventlens.streaming.monitor import monitor_alerts, run_monitor
+from eventlens.streaming.monitor import monitor_alerts, run_monitor, start_monitor
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,27 @@ def test_monitor_restart_equals_batch(spark, small_dir, feed_parts, tmp_path):
     assert got == expected and sum(got.values()) >= first
 
 
+def test_monitor_keeps_running_until_stopped(spark, small_dir, feed_parts, tmp_path):
+    folder, (part, *_) = tmp_path / "feed", feed_parts[1]
+    folder.mkdir()
+    pq.write_table(part.slice(0, 100), folder / "first.parquet")
+    monitors = [p for p in load_presets(read_table(spark, small_dir, "topic_presets")) if p.mode == "monitor"]
+    models = text_models(spark, small_dir)
+    query = start_monitor(stream_posts(spark, str(folder)), models, monitors, str(tmp_path / "alerts"),
+                          str(tmp_path / "ckpt"), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        pq.write_table(part.slice(100), folder / "second.parquet")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    found = spark.read.parquet(str(tmp_path / "alerts")).select("preset", "post_id", "received_at")
+    posts = flatten_posts(spark.read.schema(POSTS).parquet(str(folder)))
+    expected = monitor_alerts(posts, monitors, models).select("preset", "post_id", "received_at")
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 def test_flat_stream_and_ingest_restart(spark, small_dir, feed_parts, tmp_path):
     folder, parts = feed_parts
     _add(folder, parts, 3)
