@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,26 +186,28 @@ def _remaining_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, perc
     """Links (a, b) between the components that the leaders left apart in a bucket.
 
     Buckets are cut into blocks, and every two blocks meet in a task of bounded size. Only links
-    that join components leave it; a pair is looked at in the first band that it shares.
+    that join components leave it; a pair is looked at in the first band that it shares. Most
+    buckets hold a few documents, so groups travel as Arrow tables, which cost less to set up.
     """
-    def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id", ignore_index=True)
-        sketches = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(len(rows), -1)
+    def settle(key: tuple, rows: pa.Table) -> pa.Table:
+        rows, one_block = rows.sort_by("id"), key[1] == key[2]
+        sketches = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(len(rows), -1)
         lanes = sketches.reshape(len(rows), BANDS, ROWS)
-        keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-        ids, root, size, block = (rows[c].to_numpy().copy() for c in ("id", "root", "size", "block"))
+        keys = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
+        ids, root, size, block, lane = (rows[c].to_numpy().copy() for c in ("id", "root", "size", "block", "lane"))
         links = []
         for i in range(len(rows)):
             others = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
-            if key[1] != key[2]:
+            if not one_block:
                 others = others[block[others] != block[i]]
             others = others[may_be_similar(sketches[i][None], sketches[others], size[i:i + 1], size[others], percent)]
-            others = others[(lanes[others] == lanes[i]).all(axis=2).argmax(axis=1) == rows["lane"][i]]
+            others = others[(lanes[others] == lanes[i]).all(axis=2).argmax(axis=1) == lane[i]]
             for j in others:
                 if root[j] != root[i] and similar(keys[i], keys[j], percent):
                     links.append((ids[i], ids[j]))
                     root[root == root[j]] = root[i]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     mixed = (members.groupBy("band").agg(F.min("root").alias("_least"), F.max("root").alias("_most"),
                                          F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("_blocks"))
@@ -214,7 +217,7 @@ def _remaining_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, perc
         "band", "lane", "id", "root", "block", "explode(sequence(0, _blocks - 1)) as _other").selectExpr(
         "band", "lane", "id", "root", "block", "least(block, _other) as low", "greatest(block, _other) as high")
     return (blocks.join(nodes.select("id", "size", "registers"), "id").join(sets, "id")
-            .groupBy("band", "low", "high").applyInPandas(settle, "a long, b long"))
+            .groupBy("band", "low", "high").applyInArrow(settle, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
