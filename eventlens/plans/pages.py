@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.config import CONFIG_ROW_LIMIT, TABULAR_STEPS, TABULAR_SVM_REG, fresh_dir
+from eventlens.config import BROADCAST_ROW_LIMIT, CONFIG_ROW_LIMIT, TABULAR_STEPS, TABULAR_SVM_REG, fresh_dir
 from eventlens.operators.indexing import dense_index
 from eventlens.operators.linear import fit_dense_gd, fit_dense_gd_many
 from eventlens.operators.metrics import accuracy, confusion, ranking_areas, ratio
@@ -124,17 +124,24 @@ def with_slots(p: DataFrame, cats: list[str]) -> tuple[DataFrame, list[str]]:
     return p.selectExpr("*", *cols), names
 
 
+def with_slot_array(p: DataFrame) -> DataFrame:
+    """Adds ``slots``: one 0/1 value per category, in code-point order, for any number of them."""
+    index = category_index_table(p).select(F.col("category").alias("_category"), "idx")
+    n = index.count()
+    slots = F.transform(F.sequence(F.lit(0), F.lit(max(n - 1, 0))), lambda i: (i == F.col("idx")).cast("double"))
+    joined = p.join(F.broadcast(index) if n <= BROADCAST_ROW_LIMIT else index,
+                    F.col("category").eqNullSafe(F.col("_category")))
+    return joined.withColumn("slots", slots).drop("_category", "idx")
+
+
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = pages(spark, base_dir)
-    df, names = with_slots(p, categories(p))
-    return df.selectExpr("line_no", f"array({', '.join(names)}) AS slots")
+    return with_slot_array(pages(spark, base_dir)).select("line_no", "slots")
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = pages(spark, base_dir)
-    df, names = with_slots(p, categories(p))
-    return df.selectExpr("line_no", "CAST(label AS DOUBLE) AS label",
-                         f"array({', '.join(names + FEATURES)}) AS features")
+    p = with_slot_array(pages(spark, base_dir))
+    return p.select("line_no", F.col("label").cast("double").alias("label"),
+                    F.concat("slots", feature_array()).alias("features"))
 
 
 def _scaling(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
@@ -169,7 +176,7 @@ def experiment_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dic
     """Page records with every feature set of the experiment as columns, and the column
     names of each set: raw f0-f21, standardised f0-f21, and standardised category slots
     followed by f0-f21."""
-    p = pages(spark, base_dir).persist()
+    p = materialize(pages(spark, base_dir))
     cat_df, names = with_slots(p, categories(p))
     stats = _scaling(cat_df, FEATURES + names)
     zcols = [f"z_{c}" for c in FEATURES]

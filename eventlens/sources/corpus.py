@@ -33,15 +33,24 @@ def write_corpus(records: DataFrame, path: str, partition_by: str | None = "topi
     """Write ``text`` values as records ended by ``----\\n``, replacing earlier output.
 
     With ``partition_by`` each value of that column gets its own folder, so a reader can
-    prune to one topic.
+    prune to one topic. A text that holds the terminator itself turns into several records;
+    ``pieces``, the innermost folder, says how many records each of its texts has.
     """
-    cols = ["text"] + ([partition_by] if partition_by else [])
-    writer = records.select(*cols).write.mode("overwrite").option("lineSep", RECORD_END)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.text(path)
+    folders = [partition_by] if partition_by else []
+    pieces = F.when(F.contains("text", F.lit(RECORD_END)), F.size(F.split("text", RECORD_END, -1))).otherwise(1)
+    (records.select("text", *folders, pieces.alias("pieces"))
+     .write.mode("overwrite").option("lineSep", RECORD_END).partitionBy(*folders, "pieces").text(path))
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Records of a written corpus folder (partition columns, if any, come back as columns)."""
-    return spark.read.option("lineSep", RECORD_END).text(path).withColumnRenamed("value", "text")
+    """Texts of a written corpus folder (partition columns, if any, come back as columns).
+
+    The few texts of several records are put together from whole files, where order is kept.
+    """
+    single = spark.read.option("lineSep", RECORD_END).text(path).where("pieces = 1")
+    several = spark.read.text(path, wholetext=True).where("pieces > 1")
+    records = F.split("value", RECORD_END, -1)
+    starts = F.sequence(F.lit(1), F.size(records) - F.col("pieces"), F.col("pieces"))
+    texts = F.transform(starts, lambda at: F.array_join(F.slice(records, at, F.col("pieces")), RECORD_END))
+    joined = several.withColumn("value", F.explode(texts))
+    return single.unionByName(joined).withColumnRenamed("value", "text").drop("pieces")

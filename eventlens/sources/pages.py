@@ -47,8 +47,8 @@ def typed_pages(site_lines: DataFrame) -> DataFrame:
 
 def rejected_pages(site_lines: DataFrame) -> DataFrame:
     """Lines set aside because their field count is not 27, with the count found."""
-    return (with_fields(site_lines).where(F.col("n_fields") != N_FIELDS)
-            .join(site_lines, "line_no").select("line_no", "n_fields", "line"))
+    counted = site_lines.select("line_no", F.size(fields("line")).alias("n_fields"), "line")
+    return counted.where(F.col("n_fields") != N_FIELDS)
 
 
 def feature_array(cols=FEATURES) -> Column:

@@ -49,6 +49,16 @@ def test_topic_corpus_round_trip(spark, tmp_path):
     assert sorted(back.select("topic", "text").collect()) == sorted(recs.select("topic", "text").collect())
 
 
+def test_texts_with_terminators_read_back(spark, tmp_path):
+    # Made-up texts that hold the record terminator.
+    texts = [("sale", t) for t in ("a----\nb", "c----\n", "----\n----\nd", "e----\nf", "plain", "")]
+    written = spark.createDataFrame(texts, "topic string, text string").coalesce(1)
+    for _ in range(2):  # a second run replaces the first
+        write_corpus(written, str(tmp_path / "corpus"))
+    back = read_corpus(spark, str(tmp_path / "corpus"))
+    assert sorted((r.topic, r.text) for r in back.collect()) == sorted(texts)
+
+
 def test_coverage_lists_files_without_records(spark, small_dir, tmp_path):
     for table in ("corpus_files", "topic_presets"):
         spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.linear import fit_dense_gd, fit_dense_gd_many
-from eventlens.plans.pages import categories, feature_stats, fit_naive_bayes_pages, standardized, with_slots
-from eventlens.sources.pages import FEATURES, typed_pages, with_fields
+from eventlens.plans.pages import categories, feature_stats, fit_naive_bayes_pages, standardized, with_slot_array, with_slots
+from eventlens.sources.pages import FEATURES, rejected_pages, typed_pages, with_fields
 
 
 def _line(fields):
@@ -95,3 +95,17 @@ def test_fixture_step_weights(spark):
     svm = fit_dense_gd(df, ["a", "b", "c"], "label", "hinge", 10, 0.01)
     assert np.allclose(lr, [0.2467, -0.8431, 1.0591], atol=1e-4)
     assert np.allclose(svm, [0.0309, -1.1659, 1.0570], atol=1e-4)
+
+
+def test_slots_for_more_categories_than_columns_allow(spark):
+    n = 12_000
+    rows = spark.range(n).selectExpr("id as line_no", "format_string('c%05d', id) as category")
+    found = with_slot_array(rows).where("line_no in (0, 7, 11999)").selectExpr(
+        "line_no", "size(slots) as n", "array_position(slots, 1.0D) - 1 as at", "aggregate(slots, 0.0D, (a, b) -> a + b) as total")
+    assert sorted(map(tuple, found.collect())) == [(i, n, i, 1.0) for i in (0, 7, 11999)]
+
+
+def test_rejected_lines_keep_their_text(spark):
+    # Made-up lines of two fields.
+    lines = spark.createDataFrame([(1, '"a"\t"b"'), (1, '"a"\t"b"')], "line_no long, line string")
+    assert [tuple(r) for r in rejected_pages(lines).collect()] == [(1, 2, '"a"\t"b"')] * 2
