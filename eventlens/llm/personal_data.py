@@ -98,7 +98,7 @@ def _spans(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def confident_values(spans: DataFrame) -> DataFrame:
-    """Score the graph of patterns and values; (value, rank) of open values that are trusted.
+    """Score the graph of patterns and values; (value, rank) of all confirmed and trusted values.
 
     A pattern is the cue before a value or the form of the value. Its score for a kind is the
     confirmed share of its distinct values, and an open value takes its best pattern's score,
@@ -118,7 +118,7 @@ def confident_values(spans: DataFrame) -> DataFrame:
                    .agg(F.max_by("rank", F.struct("score", "rank")).alias("rank"), F.max("score").alias("score"))
                    .join(seeds.select("value"), "value", "left_anti"))
         scores = stored(seeds.withColumn("score", F.lit(1.0)).unionByName(reached), "scores")
-    return scores.join(seeds.select("value"), "value", "left_anti").select("value", F.col("rank").alias("_rank"))
+    return scores.select("value", F.col("rank").alias("_rank"))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:

@@ -181,6 +181,14 @@ def test_personal_data_and_masks(table):
     assert masked[13] is None and masked[14] == "" and masked[15] == "version 2.0"
 
 
+def test_confirmed_credentials_are_found_without_their_cue(table):
+    # An invented credential.
+    key = hashlib.sha1(b"again").hexdigest()
+    frame = table([(0, f'token = "{key}"'), (1, f"found {key} here"), (2, f"{key} and {key}")], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(frame).collect()}
+    assert masked == {0: 'token = "<SECRET>"', 1: "found <SECRET> here", 2: "<SECRET> and <SECRET>"}
+
+
 def test_fingerprints_of_neighbours(table, rows):
     found = syncmers.compare_neighbours(table(rows, DOCS).select("doc_id", "text")).collect()
     order = sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or ""))
