@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import read_corpus, with_position
@@ -11,6 +11,16 @@ SHARDS = 24
 SEED = 17
 
 
+def cuts(total: int, shards: int) -> tuple[Column, Column]:
+    """Shard of the row at ``_place`` among ``total``, and the first place of shard ``_shard``.
+
+    Only whole numbers are divided: a rounded quotient would move rows next to a cut.
+    """
+    shard = F.expr(f"cast(_place as decimal(20,0)) * {shards} div {max(total, 1)}")
+    start = F.expr(f"(cast(_shard as decimal(20,0)) * {total} + {shards - 1}) div {shards}")
+    return shard, start
+
+
 def interleave(rows: DataFrame, shards: int = SHARDS, stratum: str = "source",
                key: str = "doc_id", seed: int = SEED) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard).
@@ -35,13 +45,11 @@ def interleave(rows: DataFrame, shards: int = SHARDS, stratum: str = "source",
                       ((F.col("_at") - F.col("_first") + 0.5) / F.col("_size")).alias("_fraction")))
     order = [F.col("_fraction"), F.xxhash64(F.lit(seed), "_stratum"), F.col("_hash")]
     placed = with_position(ranked, order, "_place")
-    total = F.lit(placed.count())
+    total = placed.count()
     kept = [F.col(f"_row.`{c}`").alias(c) for c in rows.columns if c not in ("shard", "slot")]
-    return (placed.withColumn("_shard", F.expr(f"_place * {shards}L").cast("decimal(38,0)"))
-            .withColumn("_shard", F.floor(F.col("_shard") / total).cast("long"))
-            .withColumn("_start", F.ceil(F.col("_shard") * total / shards).cast("long"))
-            .select(*kept, F.col("_shard").cast("int").alias("shard"),
-                    (F.col("_place") - F.col("_start")).alias("slot")))
+    shard, start = cuts(total, shards)
+    return (placed.withColumn("_shard", shard)
+            .select(*kept, F.col("_shard").cast("int").alias("shard"), (F.col("_place") - start).alias("slot")))
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:

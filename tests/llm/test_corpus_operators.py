@@ -117,6 +117,16 @@ def test_shards_hold_the_mixture(table):
     assert found[found.source == "s0"].groupby("shard").size().between(61, 64).all()
 
 
+@pytest.mark.parametrize("total", [1, 23, 6_000_001, 48_000_001, 3_000_000_000_000])
+def test_rows_next_to_a_cut_stay_in_their_shard(table, total):
+    first = [-(-s * total // 24) for s in range(25)]
+    places = sorted({p for f in first for p in (f - 1, f) if 0 <= p < total})
+    shard, start = sharding.cuts(total, 24)
+    found = table([(p,) for p in places], "_place long").withColumn("_shard", shard).withColumn("_start", start).collect()
+    for row in found:
+        assert row._shard == row._place * 24 // total and row._start == first[row._shard] <= row._place
+
+
 def test_archives_round_trip_and_salvage(spark, table, tmp_path):
     pages = [(1, "http://a.example/x y", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (4, "u", ""),
              (None, "u", "WARC/1.1\r\nnot a record")]
