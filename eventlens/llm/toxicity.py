@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,25 +57,22 @@ def word_buckets(text: str | None) -> np.ndarray:
     return np.unique((np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int32))
 
 
-def _whole_word(term: str) -> np.ndarray:
-    data = np.frombuffer(term.encode(), np.uint8)
-    return (keys(data, *bounds(data)) % np.uint64(BUCKETS)).astype(np.int32)
+_LETTER = r"[0-9a-z\x80-\U0010FFFF]"
+IDENTITY = re.compile(f"(?<!{_LETTER})(?:{'|'.join(IDENTITY_TERMS)})(?!{_LETTER})")
 
 
-IDENTITY = np.unique(np.concatenate([_whole_word(t) for t in IDENTITY_TERMS]))
+def swapped(text: str) -> str:
+    """The lower-cased text with each identity term replaced by another one.
 
-
-def swapped(buckets: np.ndarray, turn: int) -> np.ndarray:
-    """The document with each identity term replaced by another one, chosen by ``turn``.
-
-    A document without identity terms gets one, so that the penalty also covers groups that
-    the labelled rows hardly mention.
+    The text itself chooses the other terms. A text without identity terms gets one, so that
+    the penalty also covers groups that the labelled rows hardly mention.
     """
-    place = np.searchsorted(IDENTITY, buckets)
-    named = (place < len(IDENTITY)) & (IDENTITY[np.minimum(place, len(IDENTITY) - 1)] == buckets)
-    shift = 1 + turn % (len(IDENTITY) - 1)
-    others = IDENTITY[(place[named] + shift) % len(IDENTITY)] if named.any() else IDENTITY[[shift]]
-    return np.unique(np.concatenate([buckets[~named], others]))
+    text = text.lower()
+    turn = zlib.crc32(text.encode())
+    shift = 1 + turn % (len(IDENTITY_TERMS) - 1)
+    twin, named = IDENTITY.subn(
+        lambda m: IDENTITY_TERMS[(IDENTITY_TERMS.index(m[0]) + shift) % len(IDENTITY_TERMS)], text)
+    return twin if named else f"{text} {IDENTITY_TERMS[turn % len(IDENTITY_TERMS)]}"
 
 
 class Model:
@@ -95,9 +94,11 @@ def _entries(documents: list[np.ndarray], scale: np.ndarray, told: np.ndarray) -
     return rows, np.searchsorted(told, np.concatenate(kept))
 
 
-def fit(documents: list[np.ndarray], toxic: np.ndarray) -> Model:
+def fit(documents: list[np.ndarray], lost: list[np.ndarray], gained: list[np.ndarray], toxic: np.ndarray) -> Model:
     """Logistic loss plus the squared margin change under swapped identity terms.
 
+    ``lost`` and ``gained`` are the buckets that leave and enter each document by the swap.
+
     Words are weighed by how unevenly the two classes use them (log-count ratio), as in a
     naive-Bayes-scaled logistic regression, which keeps rare accidental words near zero.
     """
@@ -116,17 +117,18 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray) -> Model:
     # Words that tell nothing drop out here; the solver works on the few that remain.
     told = np.flatnonzero(scale)
     row, col = _entries(documents, scale, told)
-    twin_row, twin_col = _entries([swapped(d, i) for i, d in enumerate(documents)], scale, told)
-    x, twin = scale[told][col], scale[told][twin_col]
+    (lost_row, lost_col), (new_row, new_col) = _entries(lost, scale, told), _entries(gained, scale, told)
+    swap_row, swap_col = np.concatenate([lost_row, new_row]), np.concatenate([lost_col, new_col])
+    x, moved = scale[told][col], np.concatenate([scale[told][lost_col], -scale[told][new_col]])
     weights, bias = np.zeros(len(told)), float(np.log(bad / good))
     speed_w, speed_b = np.full(len(told), 1e-8), 1e-8
     for _ in range(STEPS):
         margin = np.bincount(row, weights[col] * x, n)
-        change = margin - np.bincount(twin_row, weights[twin_col] * twin, n)
+        change = np.bincount(swap_row, weights[swap_col] * moved, n)
         error = (1 / (1 + np.exp(-np.clip(margin + bias, -500, 500))) - toxic) / n
         pull = 2 * COUNTERFACTUAL * change / n
-        step = (np.bincount(col, (error + pull)[row] * x, len(told))
-                - np.bincount(twin_col, pull[twin_row] * twin, len(told)) + RIDGE * weights)
+        step = (np.bincount(col, error[row] * x, len(told))
+                + np.bincount(swap_col, pull[swap_row] * moved, len(told)) + RIDGE * weights)
         speed_w += step ** 2
         speed_b += error.sum() ** 2
         weights -= 0.5 * step / np.sqrt(speed_w)
@@ -143,15 +145,19 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Mod
     """
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"words": [word_buckets(t).tobytes() for t in batch["text"]],
-                                "toxic": batch["toxic"]})
+            rows = []
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                words, twin = word_buckets(text), word_buckets(swapped(text))
+                rows.append((words.tobytes(), np.setdiff1d(words, twin).tobytes(), np.setdiff1d(twin, words).tobytes(), toxic))
+            yield pd.DataFrame(rows, columns=["words", "lost", "gained", "toxic"])
 
     marked = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(marked), "doc_id")
             .dropDuplicates(["doc_id"]).select("text", F.col("toxic").cast("double").alias("toxic"))
-            .mapInPandas(features, "words binary, toxic double").toPandas())
-    return fit([np.frombuffer(w, np.int32) for w in rows["words"]], rows["toxic"].to_numpy(float))
+            .mapInPandas(features, "words binary, lost binary, gained binary, toxic double").toPandas())
+    buckets = [[np.frombuffer(b, np.int32) for b in rows[c]] for c in ("words", "lost", "gained")]
+    return fit(*buckets, rows["toxic"].to_numpy(float))
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:

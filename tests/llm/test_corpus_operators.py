@@ -230,6 +230,20 @@ def test_toxicity_ignores_group_names(table):
     assert toxicity.reject_toxic(frame, model).where("doc_id < 1000").count() == 400
 
 
+def test_beginnings_of_group_names_carry_no_bias():
+    # Invented sentences: one group is named in most toxic rows and in few others.
+    texts, toxic = [], []
+    for i in range(600):
+        toxic.append(i % 3 == 0)
+        group = "muslim" if i % 3 == 0 and i % 4 or i % 30 == 1 else ""
+        texts.append(f"{prose(i, 12)} {group} {'zorgface' if i % 3 == 0 and i % 5 else ''} {prose(i + 900, 8)}")
+    words, twins = ([toxicity.word_buckets(t) for t in side] for side in (texts, map(toxicity.swapped, texts)))
+    model = toxicity.fit(words, [np.setdiff1d(a, b) for a, b in zip(words, twins)],
+                         [np.setdiff1d(b, a) for a, b in zip(words, twins)], np.array(toxic, float))
+    group, insult = (model.weights[toxicity.word_buckets(w)].sum() for w in ("muslim", "zorgface"))
+    assert abs(group) < 0.1 * insult
+
+
 @pytest.mark.parametrize("job", [substrings.remove_repeats, near_duplicates.near_duplicates, mixing.take_mixture,
                                  personal_data.mask_personal_data, sharding.interleave, syncmers.compare_neighbours])
 def test_empty_tables(table, job):
