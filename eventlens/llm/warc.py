@@ -23,6 +23,9 @@ BASE32_OF_SPARK = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWX
 RECORD = ("file string, offset long, length long, gap string, record_type string, record_id string, "
           "target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary")
 
+# Digest labels without their hyphens, as in sha1, SHA-256 or sha3-256.
+ALGORITHMS = {n.replace("_", ""): n for n in hashlib.algorithms_guaranteed if not n.startswith("shake")}
+
 VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r?\n")
 
@@ -83,6 +86,26 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def read_digest(claimed: str) -> tuple[str, bytes] | None:
+    """Algorithm and bytes of a labelled digest in hexadecimal, base32 or base64.
+
+    The length tells the encoding. A digest without a label is SHA-1. None if the algorithm is
+    unknown or has no digest of that length; ValueError if the digest has foreign letters.
+    """
+    label, _, value = claimed.rpartition(":")
+    name = ALGORITHMS.get(re.sub("[-_]", "", label.rpartition(":")[2].lower() or "sha1"))
+    if not name:
+        return None
+    value, bits = value.rstrip("="), 8 * hashlib.new(name).digest_size
+    if len(value) == bits // 4:
+        return name, bytes.fromhex(value)
+    if len(value) == -(-bits // 5):
+        return name, base64.b32decode(value + "=" * (-len(value) % 8), casefold=True)
+    if len(value) == -(-bits // 6):
+        return name, base64.b64decode(value.replace("-", "+").replace("_", "/") + "=" * (-len(value) % 4), validate=True)
+    return None
+
+
 def parse_record(data: bytes, at: int) -> tuple[int, dict]:
     """End and fields of the record at ``at``; ValueError says which check failed."""
     version = VERSION.match(data, at)
@@ -103,12 +126,14 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict]:
         http, _, payload = payload.partition(b"\r\n\r\n")
         length = re.search(rb"(?i)^content-length:\s*(\d+)", http, re.M)
         size = int(length[1]) if length else None
-    kind, claimed = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    kind, claimed = fields.get("warc-type"), fields.get("warc-payload-digest", "")
+    known = read_digest(claimed) if claimed else None
     if kind != "revisit":
-        size, found = len(payload), _digest(payload)
-        if claimed and claimed != found:
+        if known and hashlib.new(known[0], payload).digest() != known[1]:
             raise ValueError("payload digest differs")
-        claimed = found
+        size, claimed = len(payload), _digest(payload)
+    elif known and known[0] == "sha1":
+        claimed = base64.b32encode(known[1]).decode()
     return end + 4, {"record_type": kind, "record_id": fields.get("warc-record-id"),
                      "target_uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to"),
                      "payload_bytes": size, "payload_digest": claimed or None, "payload": payload}

@@ -153,6 +153,25 @@ def test_archives_round_trip_and_salvage(spark, table, tmp_path):
     assert sum(r["length"] for r in rows) == sum(map(len, members))
 
 
+def test_archive_digests_are_checked_by_their_label():
+    # Invented records, and one whose payload was changed on purpose.
+    def record(digest, payload=b"page"):
+        return (f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Payload-Digest: {digest}\r\n"
+                f"Content-Length: {len(payload)}\r\n\r\n").encode() + payload + b"\r\n\r\n"
+
+    sha1, sha256 = hashlib.sha1(b"page"), hashlib.sha256(b"page")
+    good = [f"sha1:{sha1.hexdigest()}", f"SHA-1:{base64.b32encode(sha1.digest()).decode().lower()}",
+            f"sha256:{sha256.hexdigest()}", f"sha-256:{base64.b32encode(sha256.digest()).decode()}",
+            f"sha256:{base64.b64encode(sha256.digest()).decode()}", f"md5:{hashlib.md5(b'page').hexdigest()}",
+            "xxh3:0011223344556677"]
+    for digest in good:
+        (row,) = warc.salvage(record(digest))
+        assert row.get("gap") is None and row["payload"] == b"page"
+    for digest in good[:-1]:
+        (row,) = warc.salvage(record(digest, b"pace"))
+        assert row["gap"] == "payload digest differs"
+
+
 def test_encoding_equals_the_reference_library(table, rows):
     from sentencepiece import SentencePieceProcessor
 
