@@ -22,7 +22,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SECRET = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\x20]?[=:][\x20]?[\"']?([A-Za-z0-9_/+-]{8,})"
                     r"|(?<![A-Za-z0-9])(AKIA[0-9A-Z]{16})(?![A-Za-z0-9])")
 
-DIGITS = re.compile(r"[0-9]+")
+# What no plain word has: digits, or a capital behind a small letter.
+UNUSUAL = re.compile(r"[0-9]+|[a-z](?=[A-Z])")
+# Any value given to a name; these are candidates even if they are plain words.
+GIVEN = re.compile(r"[=:][\x20]?[\"']?([A-Za-z0-9_/+-]{8,})")
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 TOKEN_BEFORE = re.compile(r"[A-Za-z0-9_/+-]*\Z")
 TOKEN_AFTER = re.compile(r"[A-Za-z0-9_/+-]*")
 CUE = re.compile(r"(\w*\W{0,4})\Z")
@@ -30,12 +34,15 @@ CUE = re.compile(r"(\w*\W{0,4})\Z")
 # Shortest value that can be an identifier, and the length at which one is cut for its form.
 LEAST_VALUE = 8
 LONGEST_VALUE = 256
-# A pattern needs this many distinct values, and this share of confirmed ones, to be trusted.
+# Words and numbers have parts of this many characters on average; random values have shorter ones.
+PLAIN_PART = 3.5
+# A pattern needs this many distinct values, and this share of confirmed ones among those that
+# are known or plain, to be trusted.
 LEAST_SUPPORT = 5
 CONFIDENT = 0.8
 ROUNDS = 3
 
-SPAN = "array<struct<rank:int,start:int,end:int,base:boolean,value:long,cue:string,form:string>>"
+SPAN = "array<struct<rank:int,start:int,end:int,base:boolean,value:long,plain:boolean,cue:string,form:string>>"
 
 
 def luhn(number: str) -> bool:
@@ -68,27 +75,39 @@ def form_of(value: str) -> str:
     return "".join(sorted(signs)) + str(min(len(value), LONGEST_VALUE))
 
 
+def is_plain(value: str) -> bool:
+    """Whether a value is spelt like words and numbers, as in garden12, and not like a random key."""
+    return value.isdigit() or len(value) >= PLAIN_PART * len(PART.findall(value[:LONGEST_VALUE]))
+
+
 def text_spans(text: str | None) -> list[dict]:
     """Base spans, credential seeds (rank 4) and open candidates (rank -1) of one whole text."""
     text = text or ""
     base = base_spans(text)
     taken = sorted((s, e) for _, s, e in base)
     seeds = [m.span(m.lastindex) for m in SECRET.finditer(text)] if "=" in text or ":" in text or "AKIA" in text else []
+    given = [m.span(1) for m in GIVEN.finditer(text)] if "=" in text or ":" in text else []
     others, done = [(4, *span) for span in seeds], 0
-    for m in DIGITS.finditer(text):
+    others += [(-1, *span) for span in given if span not in seeds]
+    ends = {end for _, end in given}
+    for m in UNUSUAL.finditer(text):
         if m.start() < done:
             continue
         start = TOKEN_BEFORE.search(text, max(done, m.start() - LONGEST_VALUE), m.start()).start()
         done = TOKEN_AFTER.match(text, m.end()).end()
-        if done - start >= LEAST_VALUE and (start, done) not in seeds:
+        if done - start >= LEAST_VALUE and (start, done) not in seeds and done not in ends:
             others.append((-1, start, done))
     free = [(k, s, e) for k, s, e in others if not any(a < e and s < b for a, b in taken)]
     rows = []
     for rank, start, end in base + free:
-        value = text[start:end]
+        value, cue = text[start:end], CUE.search(text[max(0, start - 24):start])[1].lower()
+        plain = is_plain(value)
+        # A plain word is a credential only where its cue says so, and its form says nothing.
+        word = plain and not UNUSUAL.search(value)
+        known_as = f"{cue}\0{value}" if word else value
         rows.append({"rank": rank, "start": start, "end": end, "base": 0 <= rank < 4,
-                     "value": int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "big", signed=True),
-                     "cue": CUE.search(text[max(0, start - 24):start])[1].lower(), "form": form_of(value)})
+                     "value": int.from_bytes(hashlib.blake2b(known_as.encode(), digest_size=8).digest(), "big", signed=True),
+                     "plain": plain, "cue": cue, "form": None if word else form_of(value)})
     return rows
 
 
@@ -102,17 +121,21 @@ def confident_values(spans: DataFrame) -> DataFrame:
 
     A pattern is the cue before a value or the form of the value. Its score for a kind is the
     confirmed share of its distinct values, and an open value takes its best pattern's score,
-    round after round. Only counts per pattern and per value are exchanged.
+    round after round. Open values that look random may be what is sought and don't count
+    against a pattern; plain words and numbers do. Only counts per pattern and per value are
+    exchanged.
     """
-    edges = stored(spans.select("value", F.explode(F.array(F.concat(F.lit("cue "), "cue"), F.concat(F.lit("form "), "form")))
-                                .alias("pattern")).distinct(), "patterns")
+    edges = stored(spans.select("value", "plain", F.explode(F.array(F.concat(F.lit("cue "), "cue"), F.concat(F.lit("form "), "form")))
+                                .alias("pattern")).where("pattern is not null").distinct(), "patterns")
     seeds = stored(spans.where("rank >= 0").groupBy("value").agg(F.max("rank").alias("rank")), "seeds")
     support = edges.groupBy("pattern").count().where(F.col("count") >= LEAST_SUPPORT)
     scores = seeds.withColumn("score", F.lit(1.0))
     for _ in range(ROUNDS):
-        confirmed = edges.join(scores, "value").groupBy("pattern", "rank").agg(F.sum("score").alias("score"))
-        patterns = (confirmed.join(support, "pattern")
-                    .select("pattern", "rank", (F.col("score") / F.col("count")).alias("score"))
+        known = (edges.join(scores, "value", "left").where("rank is not null or plain")
+                 .groupBy("pattern", "rank").agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("known")))
+        patterns = (known.groupBy("pattern").agg(F.max(F.struct("score", "rank")).alias("best"), F.sum("known").alias("known"))
+                    .join(support, "pattern").where(F.col("best.score") >= CONFIDENT * LEAST_SUPPORT)
+                    .select("pattern", "best.rank", (F.col("best.score") / F.col("known")).alias("score"))
                     .where(F.col("score") >= CONFIDENT))
         reached = (edges.join(patterns, "pattern").groupBy("value")
                    .agg(F.max_by("rank", F.struct("score", "rank")).alias("rank"), F.max("score").alias("score"))

@@ -218,6 +218,18 @@ def test_confirmed_credentials_are_found_without_their_cue(table):
     assert masked == {0: 'token = "<SECRET>"', 1: "found <SECRET> here", 2: "<SECRET> and <SECRET>"}
 
 
+def test_many_unseen_credentials_are_found(table):
+    # Invented credentials, more of them unseen than a fifth; one is a plain word.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(80)]
+    texts = [f'token = "{k}"' for k in keys[:40]] + [f"found {k} here" for k in keys[40:70]]
+    texts += [f'client_key = "{k}"' for k in [*keys[70:], "hunterhunter"]]
+    kept = ["category: shopping", "hunterhunter went home", "order 20240115 garden12"]
+    frame = table(list(enumerate(texts + kept)), "doc_id long, text string")
+    masked = [r.text for r in personal_data.mask_personal_data(frame).orderBy("doc_id").collect()]
+    assert all("<SECRET>" in text for text in masked[:len(texts)])
+    assert masked[len(texts):] == kept
+
+
 def test_fingerprints_of_neighbours(table, rows):
     found = syncmers.compare_neighbours(table(rows, DOCS).select("doc_id", "text")).collect()
     order = sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or ""))
