@@ -33,7 +33,7 @@ PLACE_BITS = 28
 MASK_BYTES = 32 << 20
 
 SHARD = "shard long, ids binary, ends binary, text binary"
-PIECES = "bucket int, shard long, owners binary, starts binary, sizes binary, text binary"
+PIECES = "bucket long, shard long, owners binary, starts binary, sizes binary, text binary"
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -233,7 +233,11 @@ def _shared_anchors(shards: DataFrame, buckets: int) -> DataFrame:
 
 
 def _pieces(shards: DataFrame, masks: DataFrame, buckets: int) -> DataFrame:
-    """The text around shared anchors, by bucket of the anchor."""
+    """The text around shared anchors, by bucket of the anchor.
+
+    Of equal pieces in a shard, only those of the smallest owner are exchanged. The others are
+    repeats as a whole; they come without text, in a bucket of their shard below zero.
+    """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
@@ -249,8 +253,15 @@ def _pieces(shards: DataFrame, masks: DataFrame, buckets: int) -> DataFrame:
                     shared[part] = np.unpackbits(np.frombuffer(mask["mask"], np.uint8), count=len(part)) > 0
                 chosen = np.flatnonzero(shared[which])
                 chosen = chosen[np.argsort(into[which[chosen]], kind="stable")]
-                starts = np.flatnonzero(np.diff(into[which[chosen]], prepend=-1))
                 rows = []
+                if len(chosen):
+                    sizes = last[chosen] + LENGTH - first[chosen]
+                    owners = ids[np.searchsorted(ends, first[chosen])]
+                    later = _equal_pieces(text[_runs(sizes, first[chosen])], sizes, owners)[2]
+                    if later.any():
+                        rows.append((-1 - row.shard, row.shard, b"", first[chosen[later]].tobytes(), sizes[later].tobytes(), b""))
+                    chosen = chosen[~later]
+                starts = np.flatnonzero(np.diff(into[which[chosen]], prepend=-1))
                 for part in np.split(chosen, starts[1:]) if len(chosen) else []:
                     sizes = last[part] + LENGTH - first[part]
                     rows.append((into[which[part[0]]], row.shard, ids[np.searchsorted(ends, first[part])].tobytes(),
@@ -268,21 +279,32 @@ def _runs(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def _equal_pieces(text: np.ndarray, size: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For pieces laid end to end: the smallest owner's copy of each distinct one, which of
+    those each piece equals, and whether a smaller owner has the piece, too."""
+    within = _runs(size, np.zeros(len(size), np.int64))
+    values = (text + np.uint64(1)) * powers(int(size.max()))[within]
+    digest = mix(np.add.reduceat(values, np.cumsum(size) - size) + size.astype(np.uint64))
+    order = np.lexsort((owner, digest))
+    new = np.append(True, digest[order][1:] != digest[order][:-1])
+    unique, which = order[new], np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return unique, which, owner > owner[unique][which]
+
+
 def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
     """(shard, starts, ends) of the bytes in a bucket's pieces that a smaller owner has, too."""
+    if bucket["bucket"].iloc[0] < 0:
+        spans = [_arrays(row, "starts", "sizes") for row in bucket.itertuples()]
+        return pd.DataFrame({"shard": bucket["shard"], "starts": bucket["starts"],
+                             "ends": [(start + size).tobytes() for start, size in spans]})
     rows = [_arrays(row, "owners", "starts", "sizes", "text") for row in bucket.itertuples()]
     shard = np.repeat(bucket["shard"].to_numpy(), [len(r[0]) for r in rows])
     owner, start, size, text = (np.concatenate(parts) for parts in zip(*rows))
     at = np.cumsum(size) - size
 
     # Equal pieces are looked up once, for their smallest owner; later owners repeat them whole.
-    within = _runs(size, np.zeros(len(size), np.int64))
-    digest = mix(np.add.reduceat((text + np.uint64(1)) * powers(int(size.max()))[within], at) + size.astype(np.uint64))
-    order = np.lexsort((owner, digest))
-    new = np.append(True, digest[order][1:] != digest[order][:-1])
-    unique, which = order[new], np.empty(len(order), np.int64)
-    which[order] = np.cumsum(new) - 1
-    later = owner > owner[unique][which]
+    unique, which, later = _equal_pieces(text, size, owner)
     found = [(shard[later], start[later], start[later] + size[later])]
 
     blocks = np.split(np.arange(len(unique)), np.flatnonzero(np.diff(np.cumsum(size[unique]) // BLOCK_BYTES)) + 1)

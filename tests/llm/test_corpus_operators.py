@@ -50,6 +50,16 @@ def test_repeated_bytes_match_brute_force(table, rows):
     assert Counter((r.doc_id, bytes(r.text), r.n_spans) for r in found) == expected
 
 
+def test_copies_within_a_shard_are_exchanged_once(table):
+    line = prose(7, 30)
+    docs = table([(i, line) for i in range(300)], "doc_id long, text string").coalesce(1)
+    shards = substrings.stored(substrings.pack(docs), "shards")
+    masks = substrings.stored(substrings._shared_anchors(shards, 8), "masks")
+    sent = substrings._pieces(shards, masks, 8).agg(F.sum(F.octet_length("text"))).first()[0]
+    assert shards.count() == 1 and len(line) <= sent < 10 * len(line)
+    assert substrings.remove_repeats(docs).where("octet_length(text) > 0").count() == 1
+
+
 def test_suffix_array_and_common_prefixes():
     for text in (b"banana", b"a" * 70, b"abcabcabcabcabcabcabcabcabcx", bytes([1])):
         data = np.frombuffer(text, np.uint8)
