@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import string
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -28,12 +28,24 @@ def line_hashes(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
 
     ``version`` is a hash of the whole text; it tells rows apart that repeat a doc_id.
     """
-    lines = docs.where("doc_id is not null and octet_length(text) > 0").select(
-        "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n", -1)).alias("line", "_line"))
-    trimmed = lines.withColumn("_line", F.btrim("_line", F.lit(BLANKS))).where(F.char_length("_line") >= least_length)
-    key = F.translate("_line", string.ascii_uppercase, string.ascii_lowercase)
-    return trimmed.withColumn("_key", key).select(
-        F.xxhash64("_key").alias("high"), F.xxhash64(F.lit(1), "_key").alias("low"), "doc_id", "version", "line")
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            digests, rows, places = [], [], []
+            for row, text in enumerate(batch["text"]):
+                for place, line in enumerate(text.split("\n")):
+                    key = line.strip(BLANKS)
+                    if len(key) >= least_length:
+                        digests.append(hashlib.blake2b(key.encode().lower(), digest_size=16).digest())
+                        rows.append(row)
+                        places.append(place)
+            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"high": halves[:, 0], "low": halves[:, 1], "doc_id": batch["doc_id"].to_numpy()[rows],
+                                "version": batch["version"].to_numpy()[rows], "line": places})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.where("doc_id is not null and octet_length(text) > 0")
+    return texts.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInPandas(
+        hashed, f"high long, low long, doc_id {kind}, version long, line int")
 
 
 def repeats_in_order(batches: Iterator[pa.RecordBatch], least_documents: int) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,16 +12,22 @@ from eventlens.llm import spelling
 SCHEMA = "word string, n long"
 
 
-def one_edit(a, b):
-    if len(a) < len(b):
-        a, b = b, a
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) == 1
-    return len(a) == len(b) + 1 and any(a[:i] + a[i + 1:] == b for i in range(len(a)))
-
-
 def brute_force(counts):
-    near = {w: [v for v in counts if one_edit(w, v)] for w in counts}
+    """Near words share a pattern: one letter blanked out, or one more letter than the other has."""
+    patterns = defaultdict(set)
+    for word in counts:
+        for i in range(len(word)):
+            patterns[word[:i] + "*" + word[i + 1:]].add(word)
+            patterns[word[:i] + word[i + 1:]].add(word)
+    near = {word: set() for word in counts}
+    for pattern, words in patterns.items():
+        if "*" in pattern:
+            for word in words:
+                near[word] |= words - {word}
+        elif pattern in counts:
+            near[pattern] |= words
+            for word in words:
+                near[word].add(pattern)
     form = {}
     for word, others in near.items():
         best = min(others, key=lambda v: (-counts[v], v), default=None)
