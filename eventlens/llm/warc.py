@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from eventlens.config import BROADCAST_ROW_LIMIT, fresh_dir
 from eventlens.llm.common import read_corpus, stored
 
-# Records per archive file; readers take a file at a time.
-FILE_RECORDS = 20_000
+# Readers take a file at a time, so a file holds up to 1 GB. Records go to files of the first of
+# these record counts at which even the largest of them would fit.
+FILE_BYTES = 1 << 30
+FILE_RECORDS = (20_000, 200, 1)
+# Compressed bytes that are read at once.
+SLICE = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32_OF_SPARK = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
@@ -79,7 +83,16 @@ def write_archives(pages: DataFrame, path: str) -> None:
     joined = pages.join(F.broadcast(revisits) if few else revisits,
                         F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
     record = _record(F.col("page_id"), F.col("url"), F.col("html"), F.col("digest"), F.col("_leader"))
-    (joined.select(record).write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_RECORDS).text(path))
+    size, above = F.octet_length("html"), -1
+    largest = pages.select(F.max(size)).first()[0] or 0
+    for records in FILE_RECORDS:
+        most = FILE_BYTES // records if records > 1 else largest
+        (joined.where((size > above) & (size <= most)).select(record)
+         .write.mode("error" if above < 0 else "append").option("lineSep", "\n")
+         .option("maxRecordsPerFile", records).text(path))
+        if largest <= most:
+            break
+        above = most
 
 
 def _digest(payload: bytes) -> str:
@@ -139,6 +152,17 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict]:
                      "payload_bytes": size, "payload_digest": claimed or None, "payload": payload}
 
 
+def gunzip(data: bytes, at: int) -> tuple[bytes, int]:
+    """Content and end of the gzip member at ``at``; only the member's own bytes are read."""
+    member, parts, rest = zlib.decompressobj(31), [], memoryview(data)
+    while not member.eof:
+        if at >= len(data):
+            raise ValueError("gzip member is cut off")
+        parts.append(member.decompress(rest[at:at + SLICE]))
+        at = min(at + SLICE, len(data))
+    return b"".join(parts), at - len(member.unused_data)
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """Every record of an archive, plain or gzipped by member, and every gap that was skipped.
 
@@ -150,11 +174,7 @@ def salvage(data: bytes) -> Iterator[dict]:
         found: list[dict] = []
         try:
             if data.startswith(b"\x1f\x8b", at):
-                member = zlib.decompressobj(31)
-                inner = member.decompress(data[at:])
-                if not member.eof:
-                    raise ValueError("gzip member is cut off")
-                end = len(data) - len(member.unused_data)
+                inner, end = gunzip(data, at)
                 found = [row | {"offset": at, "length": end - at} for row in salvage(inner)]
             else:
                 end, row = parse_record(data, at)
