@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from eventlens.llm.common import read_corpus
 
 MARK = "▁"
-# Words whose pieces a task remembers before it starts afresh.
-CACHED_WORDS = 700_000
+# Memory for the words whose pieces a task remembers before it starts afresh, and what each
+# word takes besides its characters.
+CACHED_BYTES = 80_000_000
+WORD_BYTES = 200
 # Neighbouring pieces whose verdict a task remembers before it starts afresh.
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 300_000
+# Characters of text whose words are split together.
+GROUPED_CHARACTERS = 4_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -107,9 +111,11 @@ class Vocabulary:
         last, score, before = [""], [0.0], ""
         advance = self._merge_state if self.merges else self._best_state
         for word in words:
-            while not word.startswith(before):
-                before = before[:-1]
-            shared = len(before)
+            shared = 0
+            for one, other in zip(before, word):
+                if one != other:
+                    break
+                shared += 1
             del last[shared + 1:], score[shared + 1:]
             advance(word, shared + 1, last, score)
             before, end, found = word, len(word), []
@@ -165,25 +171,27 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         group, held = [], 0
         for text in texts:
             group.append(marked_words(text or ""))
-            held += len(group[-1])
-            if held > CACHED_WORDS:
+            held += len(text or "")
+            if held > GROUPED_CHARACTERS:
                 yield from self._encode(group)
                 group, held = [], 0
         yield from self._encode(group)
 
     def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
+        if self.held > CACHED_BYTES:
+            self.known, self.held = {}, 0
         if len(self.vocabulary.pairs) > CACHED_PAIRS:
             self.vocabulary.pairs.clear()
         code = self.vocabulary.code
         for word, pieces in self.vocabulary.split(sorted(set().union(*group).difference(self.known))):
-            self.known[word] = b"".join(map(code, pieces))
+            self.known[word] = ids = b"".join(map(code, pieces))
+            self.held += WORD_BYTES + len(word) + len(ids)
         for words in group:
             yield np.frombuffer(b"".join([self.known[w] for w in words]), np.int32)
 
