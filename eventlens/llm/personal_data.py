@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import itertools
 import re
+import string
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,8 +17,11 @@ from eventlens.llm.common import read_corpus, stored
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# Every search reads a long run of letters or digits once, not again from each of its characters.
+ALPHANUMERIC = string.ascii_letters + string.digits
+MAILBOX = ALPHANUMERIC + "._%+-"
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Credentials that seed the search: values given to a credential word, and cloud key ids.
@@ -27,7 +33,7 @@ UNUSUAL = re.compile(r"[0-9]+|[a-z](?=[A-Z])")
 # Any value given to a name; these are candidates even if they are plain words.
 GIVEN = re.compile(r"[=:][\x20]?[\"']?([A-Za-z0-9_/+-]{8,})")
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-TOKEN_BEFORE = re.compile(r"[A-Za-z0-9_/+-]*\Z")
+TOKEN = ALPHANUMERIC + "_/+-"
 TOKEN_AFTER = re.compile(r"[A-Za-z0-9_/+-]*")
 CUE = re.compile(r"(\w*\W{0,4})\Z")
 
@@ -51,11 +57,26 @@ def luhn(number: str) -> bool:
     return (sum(digits[::-2]) + sum(doubled)) % 10 == 0
 
 
+def run_before(text: str, signs: str, first: int, end: int) -> int:
+    """Where the run of ``signs`` that ends before ``end`` starts, at ``first`` or later."""
+    return first + len(text[first:end].rstrip(signs))
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each address: a host after an @, and the mailbox in front of it."""
+    done, sign = 0, text.find("@")
+    while sign >= 0:
+        start, host = run_before(text, MAILBOX, done, sign), MAIL_HOST.match(text, sign)
+        done = sign + 1
+        if start < sign and host:
+            done = host.end()
+            yield start, done
+        sign = text.find("@", done)
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the fixed formats, in order; matches that fail a check are dropped."""
-    found = []
-    if "@" in text:
-        found += [(0, *m.span()) for m in EMAIL.finditer(text)]
+    found = [(0, *span) for span in emails(text)]
     for m in IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
             found.append((1, *m.span()))
@@ -84,20 +105,24 @@ def text_spans(text: str | None) -> list[dict]:
     """Base spans, credential seeds (rank 4) and open candidates (rank -1) of one whole text."""
     text = text or ""
     base = base_spans(text)
+    # Where the spans up to each one end at the latest.
     taken = sorted((s, e) for _, s, e in base)
+    reach = list(itertools.accumulate((e for _, e in taken), max))
     seeds = [m.span(m.lastindex) for m in SECRET.finditer(text)] if "=" in text or ":" in text or "AKIA" in text else []
     given = [m.span(1) for m in GIVEN.finditer(text)] if "=" in text or ":" in text else []
     others, done = [(4, *span) for span in seeds], 0
-    others += [(-1, *span) for span in given if span not in seeds]
+    known = set(seeds)
+    others += [(-1, *span) for span in given if span not in known]
     ends = {end for _, end in given}
     for m in UNUSUAL.finditer(text):
         if m.start() < done:
             continue
-        start = TOKEN_BEFORE.search(text, max(done, m.start() - LONGEST_VALUE), m.start()).start()
+        start = run_before(text, TOKEN, max(done, m.start() - LONGEST_VALUE), m.start())
         done = TOKEN_AFTER.match(text, m.end()).end()
-        if done - start >= LEAST_VALUE and (start, done) not in seeds and done not in ends:
+        if done - start >= LEAST_VALUE and (start, done) not in known and done not in ends:
             others.append((-1, start, done))
-    free = [(k, s, e) for k, s, e in others if not any(a < e and s < b for a, b in taken)]
+    free = [(k, s, e) for k, s, e in others
+            if (before := bisect.bisect_left(taken, (e,))) == 0 or reach[before - 1] <= s]
     rows = []
     for rank, start, end in base + free:
         value, cue = text[start:end], CUE.search(text[max(0, start - 24):start])[1].lower()
