@@ -165,10 +165,14 @@ def word_count(text: str) -> F.Column:
 
 
 def take_mixture(docs: DataFrame) -> DataFrame:
-    """The mixture itself: each document repeated as often as the sample takes it."""
+    """The mixture itself: each document repeated as often as the sample takes it.
+
+    Null texts have size 0. Documents without a source form a source of their own, and rows that
+    repeat a source and doc_id are taken together. An empty table gives an empty mixture.
+    """
     sized = docs.select("source", "doc_id", word_count("text").alias("size"))
     copies = mix_sources(sized).select(F.col("source").alias("_source"), F.col("doc_id").alias("_id"), "copies")
-    taken = docs.select(F.struct(*docs.columns).alias("_row")).join(
+    taken = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")).join(
         copies.where("copies > 0"),
         F.col("_row.source").eqNullSafe(F.col("_source")) & F.col("_row.doc_id").eqNullSafe(F.col("_id")))
     return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
