@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import read_corpus, stored
@@ -25,8 +25,9 @@ LIMIT = 65_534
 SLACK = 12.0
 # Turns in which the members of a bucket meet only one leader, before what is left is compared in blocks.
 LEADER_TURNS = 2
-# Members of a block in a large bucket.
+# Members of a block in a large bucket, and the size of their full shingle sets.
 BLOCK_MEMBERS = 2000
+BLOCK_BYTES = 32_000_000
 # Node tables up to this many rows travel to the documents; larger ones are shuffled.
 FEW_NODES = 200_000
 
@@ -210,7 +211,8 @@ def _remaining_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, perc
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     mixed = (members.groupBy("band").agg(F.min("root").alias("_least"), F.max("root").alias("_most"),
-                                         F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("_blocks"))
+                                         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS,
+                                                           F.sum("size") * 8 / BLOCK_BYTES)).cast("int").alias("_blocks"))
              .where("_least < _most").select("band", "_blocks"))
     blocks = members.join(mixed, "band").selectExpr(
         "*", "cast(pmod(xxhash64(id), _blocks) as int) as block").selectExpr(
@@ -232,12 +234,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     linked = rows.where("class is not null and doc_id is not null")
     classes = stored(linked.groupBy("class").agg(F.min("doc_id").alias("id")), "classes")
     nodes = stored(linked.join(classes, "class").where("doc_id = id")
-                   .select("id", "size", "registers", "bands").dropDuplicates(["id"]), "nodes")
-    banded = nodes.select("id", F.posexplode("bands").alias("lane", "band"))
+                   .dropDuplicates(["id", "class"]).select("id", "size", "registers", "bands"), "nodes")
+    banded = nodes.select("id", "size", F.posexplode("bands").alias("lane", "band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    members = stored(banded.join(shared, "band").select("band", "lane", "id"), "members")
+    members = stored(banded.join(shared, "band").select("band", "lane", "id", "size"), "members")
     sets = stored(_shingle_sets(docs.select("doc_id", "text"), members.select("id").distinct(), words)
-                  .dropDuplicates(["id"]), "sets")
+                  .distinct(), "sets")
 
     # Classes that share a repeated doc_id are one component from the start.
     links = linked.join(classes, "class").where("doc_id != id").groupBy("doc_id").agg(
@@ -246,9 +248,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     roots = components(links)
     for turn in range(LEADER_TURNS + 1):
         placed = (members.join(roots, F.col("id") == F.col("node"), "left")
-                  .select("band", "lane", "id", F.coalesce("root", "id").alias("root")))
+                  .select("band", "lane", "id", "size", F.coalesce("root", "id").alias("root")))
         if turn < LEADER_TURNS:
-            found = _confirmed(_likely(_leader_pairs(placed, turn), nodes, percent), sets, percent)
+            # Stored in between, so that no task needs two Python workers.
+            likely = stored(_likely(_leader_pairs(placed, turn), nodes, percent).distinct(), "likely")
+            found = _confirmed(likely, sets, percent)
         else:
             found = _remaining_links(placed, nodes, sets, percent)
         found = stored(found, "links")
@@ -258,14 +262,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = classes.join(roots, F.col("id") == F.col("node"), "left").select(
         F.col("class").alias("_class"), F.coalesce("root", "id").alias("component_id"))
     return (rows.join(placed, F.col("class") == F.col("_class"), "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("size").alias("n_shingles"), F.when(
+                F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the document of the smallest doc_id of each near-duplicate group."""
-    groups = near_duplicates(docs, words, percent)
+    """``docs`` with only the document of the smallest doc_id of each near-duplicate group.
+
+    Of rows that repeat a doc_id, the one with the first text stays. Texts without words and rows
+    without a doc_id belong to no group and stay. All columns stay.
+    """
+    groups = stored(near_duplicates(docs, words, percent), "groups")
     dropped = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    kept = docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    repeated = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    repeated, same = stored(repeated.select("_repeated"), "repeated"), F.col("doc_id") == F.col("_repeated")
+    first = Window.partitionBy("doc_id").orderBy("text")
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").withColumn("_place", F.row_number().over(first))
+        .where("_place = 1").drop("_place"))
 
 
 def near_duplicates_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -89,6 +89,18 @@ def test_near_duplicates_match_brute_force(table, rows, words):
     assert Counter(map(tuple, found)) == Counter((i, len(s), root[i]) for i, s in sets)
 
 
+def test_rows_that_repeat_a_document_id(table):
+    one, other, third = prose(1, 80), prose(2, 80), prose(3, 80)
+    docs = [(1, one), (1, other), (1, other), (2, one + " end"), (3, other + " end"), (4, third), (4, third), (None, one)]
+    frame = table([(*d, "kept") for d in docs], "doc_id long, text string, component_id string")
+    groups = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(frame).collect()}
+    assert groups == {(1, 1), (2, 1), (3, 1), (4, 4), (None, None)}
+    kept = near_duplicates.keep_one_of_each(frame)
+    assert kept.columns == frame.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(
+        [(1, min(one, other), "kept"), (4, third, "kept"), (None, one, "kept")])
+
+
 def test_quality_counts_and_votes(table, rows):
     counts = quality.text_counts(table(rows, DOCS))
     by_id = {r.doc_id: r for r in counts.collect()}
@@ -163,6 +175,16 @@ def test_archives_round_trip_and_salvage(spark, table, tmp_path):
     assert sum(r["length"] for r in rows) == sum(map(len, members))
 
 
+def test_archives_are_cut_by_size(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1000)
+    monkeypatch.setattr(warc, "FILE_RECORDS", (100, 10, 1))
+    pages = [(i, "u", str(i) * n) for i, n in enumerate([3, 3, 3, 90, 90, 5000, 6000, 7000])]
+    warc.write_archives(table(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    found = warc.read_archives(spark, str(tmp_path / "w")).collect()
+    assert sorted(r.payload.decode() for r in found) == sorted(html for *_, html in pages)
+    assert sorted(Counter(r.file for r in found).values()) == [1, 1, 1, 2, 3]
+
+
 def test_archive_digests_are_checked_by_their_label():
     # Invented records, and one whose payload was changed on purpose.
     def record(digest, payload=b"page"):
@@ -205,6 +227,18 @@ def test_unigram_split_has_the_best_score():
         assert "".join(split) == word and abs(sum(scores[p] for p in split) - best(word)) < 1e-9
 
 
+def test_fixed_formats_match_their_patterns():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng, bits = random.Random(4), ["a", "@", ".", "b.c", "1", "12.3", "256.", " ", "é", "-", "+"]
+    for _ in range(4000):
+        text = "".join(rng.choices(bits, k=rng.randrange(25)))
+        found = personal_data.base_spans(text)
+        assert [(s, e) for k, s, e in found if k == 0] == [m.span() for m in email.finditer(text)]
+        assert [(s, e) for k, s, e in found if k == 1] == [
+            m.span() for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+
+
 def test_personal_data_and_masks(table):
     # Invented contact data and credentials.
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(12)]
@@ -292,6 +326,6 @@ def test_empty_tables(table, job):
 
 
 def test_mixture_keeps_columns(table, rows):
-    taken = mixing.take_mixture(table(rows, DOCS))
-    assert taken.columns == ["doc_id", "text", "source", "shard"]
+    taken = mixing.take_mixture(table(rows, DOCS).withColumn("meta.url", F.lit("u")))
+    assert taken.columns == ["doc_id", "text", "source", "shard", "meta.url"]
     assert taken.where(F.col("doc_id") == 7).count() <= 3
