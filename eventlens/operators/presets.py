@@ -42,6 +42,11 @@ class Preset:
     def has_box(self) -> bool:
         return self.box is not None and len(self.box) == 4
 
+    @property
+    def query(self) -> str:
+        """The preset as a search string: any of the keywords, without retweets if they are excluded."""
+        return " OR ".join(self.keywords) + (" -filter:retweets" if self.exclude_retweets else "")
+
     # Column expressions over a flat post row with a ``words`` column (see ``with_words``).
     def lang_ok(self) -> Column:
         return F.coalesce(F.col("lang").isin(list(self.languages)), F.lit(False))

@@ -58,7 +58,9 @@ class TextModels:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextModels":
         meta = spark.read.parquet(f"{path}/meta")
-        weights = spark.read.parquet(f"{path}/weights").select("topic", "model", "term", "weight")
+        # The table has a folder per model and none if no term is frequent enough.
+        weights = (spark.read.schema("topic string, term string, weight double, model string")
+                   .parquet(f"{path}/weights").select("topic", "model", "term", "weight"))
         vocabulary = spark.read.parquet(f"{path}/vocabulary")
         summary = meta.agg(F.sum("vocab_size").alias("rows"),
                            F.max(F.col("model") == "nb").alias("has_nb")).first()

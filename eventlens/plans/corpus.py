@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.config import fresh_dir
 from eventlens.functions.text import word_runs
 from eventlens.operators.presets import load_presets
-from eventlens.sources.corpus import RECORD_END, corpus_records
+from eventlens.sources.corpus import RECORD_END, corpus_records, read_folders
 from eventlens.sources.tables import read_table
+from eventlens.sources.versions import output_folder, publish
 from eventlens.operators.materialize import materialize
 
 
@@ -31,18 +31,22 @@ def write_records(recs: DataFrame, out_dir: str) -> None:
 
 def read_written(spark: SparkSession, out_dir: str) -> DataFrame:
     """Whole written files back as (file_id, content), cut-off ones without the last terminator."""
-    kept = F.when(F.col("cut_off").cast("boolean"), F.length("value") - len(RECORD_END)).otherwise(F.length("value"))
-    return (spark.read.text(out_dir, wholetext=True)
-            .select(F.col("file_id").cast("long"), F.substring("value", F.lit(1), kept).alias("content")))
+    kept = F.when(F.col("cut_off"), F.length("value") - len(RECORD_END)).otherwise(F.length("value"))
+    folders = {"file_id": "long", "cut_off": "boolean"}
+    return (read_folders(spark, out_dir, folders, wholetext=True)
+            .select("file_id", F.substring("value", F.lit(1), kept).alias("content")))
 
 
 def raw_corpus_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split corpus files into records, write them back in the record format, and check
-    that the written corpus parses into the same records."""
-    out_dir = out_dir or fresh_dir(spark, "corpus-roundtrip")
+    that the written corpus parses into the same records.
+
+    The corpus is the newest version in ``out_dir``, by default a folder kept for this input.
+    """
     files = read_table(spark, base_dir, "corpus_files")
     recs = materialize(corpus_records(files))
-    write_records(recs, out_dir)
+    out_dir = publish(spark, out_dir or output_folder(spark, "written-corpus", base_dir),
+                      lambda path: write_records(recs, path))
     back = corpus_records(read_written(spark, out_dir).join(files.select("file_id", "topic"), "file_id"))
     key = ["file_id", "record_no", "topic", "text", "complete"]
     diff = (recs.select(*key).exceptAll(back.select(*key)).limit(1).count()

@@ -7,12 +7,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.config import fresh_dir
 from eventlens.functions import text as tx
 from eventlens.operators.presets import explode_passing, load_presets, with_words
 from eventlens.sources.corpus import read_corpus, write_corpus
 from eventlens.sources.posts import distinct_deliveries, distinct_posts, scan_posts
 from eventlens.sources.tables import read_table
+from eventlens.sources.versions import output_folder, publish
 from eventlens.operators.materialize import materialize
 
 DEFAULT_LANGUAGES = ("en",)
@@ -209,14 +209,31 @@ def collect_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def collect_topic_corpora(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write one raw text corpus per topic; returns the collected posts.
 
-    The corpus folder (``topic=<name>`` sub-folders of ``----\\n``-terminated records) is
-    replaced on every run and read back to confirm it holds the same texts.
+    Each run publishes a version, with a folder of terminated records per topic, in ``out_dir``, by
+    default a folder kept for this input, and reads it back to confirm that it holds the same texts.
     """
-    out_dir = out_dir or fresh_dir(spark, "corpora")
     rows = materialize(collect_candidates(spark, base_dir))
-    write_corpus(rows.select("topic", "text"), out_dir)
+    out_dir = publish(spark, out_dir or output_folder(spark, "corpora", base_dir),
+                      lambda path: write_corpus(rows.select("topic", "text"), path))
     back = read_corpus(spark, out_dir)
     missing = rows.select("topic", "text").exceptAll(back.select("topic", "text")).limit(1).count()
     if missing:
         raise RuntimeError("written corpus does not read back to the collected texts")
     return rows
+
+
+def service_query_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post that each collection preset's search query matches, with the query itself.
+
+    The gates run on each delivery; what is shuffled to find a post's earliest delivery are the
+    names of the presets that it passes, not its text.
+    """
+    collect = [p for p in presets(spark, base_dir) if p.mode == "collect"]
+    passed = F.filter(F.array(F.lit(None).cast("string"), *[F.when(p.collect_ok(), F.lit(p.preset)) for p in collect]),
+                      lambda name: name.isNotNull())
+    deliveries = with_words(scan_posts(spark, base_dir)).select("post_id", "received_at", passed.alias("passed"))
+    first = deliveries.groupBy("post_id").agg(F.min_by("passed", "received_at").alias("passed"))
+    query = F.lit(None).cast("string")
+    for p in collect:
+        query = F.when(F.col("preset") == p.preset, F.lit(p.query)).otherwise(query)
+    return first.select(F.explode("passed").alias("preset"), "post_id").select("preset", query.alias("query"), "post_id")

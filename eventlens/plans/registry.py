@@ -1,25 +1,23 @@
 """Saved text-model bundles, keyed by the input they were trained on.
 
-Each training writes a folder of its own under ``<shared folder>/eventlens/models/<fingerprint>``
-and marks it when it is complete. Reporting, scoring and monitoring jobs of any session load the
-newest complete one instead of refitting, so an interrupted training leaves the last bundle usable. The
-fingerprint covers the input files (path, size, modification time) and the training
-parameters, so a changed table or parameter trains a new bundle.
+Each training publishes a version of its own. Reporting and scoring jobs of any session load the
+newest one for their input instead of refitting, so an interrupted training leaves the last
+bundle usable. The input's fingerprint covers its files (path, size, modification time) and the
+training parameters, so a changed table or parameter trains a new bundle. Monitors take the
+newest bundle of all.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.config import MIN_TERM_COUNT, SVM_TEXT_STEPS, TEXT_REG, work_root
+from eventlens.config import MIN_TERM_COUNT, SVM_TEXT_STEPS, TEXT_REG
 from eventlens.operators.text_models import MODELS, TextModels, train_text_models
 from eventlens.operators.vocabulary import labeled_examples
 from eventlens.sources.tables import read_table, table_path
-
-_DONE = "_BUNDLE_COMPLETE"
+from eventlens.sources.versions import newest, output_folder, publish
 
 
 def _fingerprint(spark: SparkSession, path: str, params: tuple) -> str:
@@ -31,46 +29,35 @@ def _fingerprint(spark: SparkSession, path: str, params: tuple) -> str:
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.create(jvm_path, True).close()
+def _bundles(spark: SparkSession, base_dir: str) -> str:
+    return output_folder(spark, "models", table_path(base_dir, "labeled_lines"))
 
 
 def bundle_path(spark: SparkSession, base_dir: str, reg=TEXT_REG, svm_steps=SVM_TEXT_STEPS,
                 min_count=MIN_TERM_COUNT) -> str:
     params = (tuple(MODELS), reg, svm_steps, min_count)
-    fp = _fingerprint(spark, table_path(base_dir, "labeled_lines"), params)
-    # The setting outlives the session; the context's own checkpoint folder is new each time.
-    root = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
-    return f"{root.rstrip('/')}/eventlens/models/{fp}"
-
+    return f"{_bundles(spark, base_dir)}/{_fingerprint(spark, table_path(base_dir, 'labeled_lines'), params)}"
 
-def _newest(spark: SparkSession, folder: str) -> str | None:
-    """The complete bundle in ``folder`` that was marked last."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/{_DONE}")
-    marks = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(jvm_path) or []
-    found = max(((m.getModificationTime(), m.getPath().getParent().toString()) for m in marks), default=None)
-    return found and found[1]
 
-
-def train_and_save(spark: SparkSession, base_dir: str, path: str | None = None) -> tuple[TextModels, str]:
+def train_and_save(spark: SparkSession, base_dir: str) -> tuple[TextModels, str]:
     """Train every text model on ``labeled_lines`` and save the bundle; returns it and its path."""
-    path = path or f"{bundle_path(spark, base_dir)}/{uuid.uuid4().hex[:12]}"
-    lines = read_table(spark, base_dir, "labeled_lines")
-    models, examples = train_text_models(lines)
-    models.save(path)
+    models, examples = train_text_models(read_table(spark, base_dir, "labeled_lines"))
+    path = publish(spark, bundle_path(spark, base_dir), models.save)
     examples.unpersist()
-    _mark(spark, f"{path}/{_DONE}")
     return TextModels.load(spark, path), path
 
 
 def saved_models(spark: SparkSession, base_dir: str) -> str:
     """Path of the saved bundle for this input, trained and saved first when there is none."""
-    folder = bundle_path(spark, base_dir)
-    if _newest(spark, folder) is None:
-        train_and_save(spark, base_dir)
-    return _newest(spark, folder)
+    return newest(spark, bundle_path(spark, base_dir)) or train_and_save(spark, base_dir)[1]
+
+
+def latest_models(spark: SparkSession, base_dir: str) -> str:
+    """Path of the bundle saved last, whatever has been added to the labelled lines since.
+
+    Monitors start with it at once; only where nothing was ever saved are models trained.
+    """
+    return newest(spark, f"{_bundles(spark, base_dir)}/*") or train_and_save(spark, base_dir)[1]
 
 
 def text_models(spark: SparkSession, base_dir: str) -> TextModels:

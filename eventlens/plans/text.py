@@ -17,6 +17,7 @@ from eventlens.plans.registry import examples, text_models, train_and_save
 from eventlens.sources.labeled import parse_lines, scan_labeled
 from eventlens.sources.posts import distinct_posts, scan_posts
 from eventlens.sources.tables import read_table
+from eventlens.sources.versions import output_folder, publish
 from eventlens.operators.materialize import materialize
 
 # Decision thresholds of the comparison report: probability for lr, raw margin for svm.
@@ -153,6 +154,25 @@ def apply_threshold(spark: SparkSession, base_dir: str, thresholds=REPORT_THRESH
             .select("line_id", "model", "threshold", (F.col("score") > F.col("threshold")).cast("double").alias("prediction")))
 
 
+def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and pair of models: how often they agree on held-out rows, and who says yes alone."""
+    says = {m: F.max(F.when(F.col("model") == m, F.col("prediction") == 1)).alias(m) for m in ("lr", "nb", "svm")}
+    rows = _test_scores(spark, base_dir).groupBy("topic", "line_id").agg(*says.values())
+    pairs = [("lr", "nb"), ("lr", "svm"), ("nb", "svm")]
+    aggs = ["count(1) AS test_rows", "count_if(lr = nb AND nb = svm) AS all_agree"]
+    cells = []
+    for a, b in pairs:
+        cases = {"both_1": f"{a} AND {b}", "a_only": f"{a} AND NOT {b}", "b_only": f"{b} AND NOT {a}",
+                 "both_0": f"NOT {a} AND NOT {b}"}
+        aggs += [f"count_if({test}) AS {a}_{b}_{name}" for name, test in cases.items()]
+        cells.append(f"named_struct('model_a', '{a}', 'model_b', '{b}', "
+                     + ", ".join(f"'{name}', {a}_{b}_{name}" for name in cases) + ")")
+    wide = _every_topic(text_models(spark, base_dir), rows.groupBy("topic").agg(*[F.expr(a) for a in aggs]))
+    return (wide.selectExpr("topic", "test_rows", "all_agree", f"inline(array({', '.join(cells)}))")
+            .select("topic", "model_a", "model_b", "test_rows", "both_1", "a_only", "b_only", "both_0",
+                    F.try_divide(F.col("both_1") + F.col("both_0"), "test_rows").alias("agreement"), "all_agree"))
+
+
 def _every_topic(models: TextModels, counts: DataFrame) -> DataFrame:
     """``counts`` with a row for every trained topic; one without test rows counts nothing."""
     return models.meta.select("topic").distinct().join(counts, "topic", "left").fillna(0)
@@ -268,17 +288,17 @@ def write_report(rows: DataFrame, out_dir: str) -> None:
 
 
 def compare_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare topics, models and thresholds on held-out rows and write the report."""
-    out_dir = out_dir or fresh_dir(spark, "report")
+    """Compare topics, models and thresholds on held-out rows and publish the report.
+
+    The report is the newest version in ``out_dir``, by default a folder kept for this input.
+    """
     rows = compare_rows(spark, base_dir)
-    write_report(rows, out_dir)
+    publish(spark, out_dir or output_folder(spark, "report", base_dir), lambda path: write_report(rows, path))
     return rows
 
 
 def metrics_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or fresh_dir(spark, "report")
-    rows = compare_rows(spark, base_dir)
-    write_report(rows, out_dir)
+    rows = compare_models(spark, base_dir, out_dir)
     return report_lines(rows).select("topic", "model", "threshold", "accuracy", "precision", "recall", "line")
 
 

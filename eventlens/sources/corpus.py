@@ -42,13 +42,22 @@ def write_corpus(records: DataFrame, path: str, partition_by: str | None = "topi
      .write.mode("overwrite").option("lineSep", RECORD_END).partitionBy(*folders, "pieces").text(path))
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Texts of a written corpus folder (partition columns, if any, come back as columns).
+def read_folders(spark: SparkSession, path: str, folders: dict[str, str], **options) -> DataFrame:
+    """``value`` and the folder columns, by name and type, of text files; a corpus without any
+    file has no folders, and no rows."""
+    found = spark.read.text(path, **options)
+    return found.select("value", *[(F.col(c) if c in found.columns else F.lit(None)).cast(kind).alias(c)
+                                   for c, kind in folders.items()])
+
+
+def read_corpus(spark: SparkSession, path: str, partition_by: str | None = "topic") -> DataFrame:
+    """Texts of a written corpus folder, and the column that it was partitioned by.
 
     The few texts of several records are put together from whole files, where order is kept.
     """
-    single = spark.read.option("lineSep", RECORD_END).text(path).where("pieces = 1")
-    several = spark.read.text(path, wholetext=True).where("pieces > 1")
+    folders = ({partition_by: "string"} if partition_by else {}) | {"pieces": "int"}
+    single = read_folders(spark, path, folders, lineSep=RECORD_END).where("pieces = 1")
+    several = read_folders(spark, path, folders, wholetext=True).where("pieces > 1")
     records = F.split("value", RECORD_END, -1)
     starts = F.sequence(F.lit(1), F.size(records) - F.col("pieces"), F.col("pieces"))
     texts = F.transform(starts, lambda at: F.array_join(F.slice(records, at, F.col("pieces")), RECORD_END))

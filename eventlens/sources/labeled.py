@@ -8,7 +8,9 @@ reason instead of being silently dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEPARATOR = "|||"
@@ -48,6 +50,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             .drop("_fields", "_f0", "_num", "_raw_text"))
 
 
+def labeled_file_lines(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """(line_id, topic, line) of labelled text files, given as the path of each topic's file.
+
+    Only a line feed ends a line; carriage returns and other separators belong to it. ``line_id``
+    is the line's place in the files as Spark splits them. Classifiers train on the result as
+    they do on a table of labelled lines.
+    """
+    def read(topic: str, path: str) -> DataFrame:
+        return spark.read.option("lineSep", "\n").text(path).select(F.lit(topic).alias("topic"), F.col("value").alias("line"))
+
+    lines = reduce(DataFrame.unionByName, [read(*file) for file in sorted(files.items())],
+                   spark.createDataFrame([], "topic string, line string"))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "topic", "line")
+
+
+def read_labeled_files(spark: SparkSession, files: dict[str, str], quarantine_path: str | None = None) -> DataFrame:
+    """(topic, label, text) of the valid lines in labelled text files, one file for each topic.
+
+    Malformed lines go to ``quarantine_path``, if given, with their topic and the reason.
+    """
+    lines = labeled_file_lines(spark, files)
+    return scan_labeled(lines, on_malformed="drop", quarantine_path=quarantine_path).select("topic", "label", "text")
+
+
 class MalformedLinesError(ValueError):
     """Raised when malformed labelled lines are found and the caller asked to fail."""
 

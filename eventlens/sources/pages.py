@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.sqlexpr import sql_string
+from eventlens.sources.labeled import NUMBER
+
 N_FIELDS = 27
 N_FEATURES = 22
 FEATURES = [f"f{i}" for i in range(N_FEATURES)]
@@ -23,11 +26,6 @@ def fields(line="line") -> Column:
     return F.transform(F.split(line, "\t", -1), lambda f: F.replace(f, F.lit('"'), F.lit("")))
 
 
-def numeric(value: Column) -> Column:
-    """``?`` reads as 0.0, anything else as a double (NULL when not a number)."""
-    return F.when(value == MISSING, F.lit(0.0)).otherwise(value.try_cast("double"))
-
-
 def with_fields(site_lines: DataFrame) -> DataFrame:
     """``line_no, n_fields, fields`` for every line, whatever its width."""
     return (site_lines
@@ -38,7 +36,8 @@ def with_fields(site_lines: DataFrame) -> DataFrame:
 def typed_pages(site_lines: DataFrame) -> DataFrame:
     """Typed columns of the 27-field lines: url, page_id, category, f0-f21 and label."""
     fl = with_fields(site_lines).where(F.col("n_fields") == N_FIELDS)
-    numbers = [f"CASE WHEN get(fields, {4 + i}) = '{MISSING}' THEN 0.0D ELSE try_cast(get(fields, {4 + i}) AS DOUBLE) END AS {name}"
+    numbers = [f"CASE WHEN get(fields, {4 + i}) = '{MISSING}' THEN 0.0D "
+               f"WHEN get(fields, {4 + i}) RLIKE {sql_string(NUMBER)} THEN try_cast(get(fields, {4 + i}) AS DOUBLE) END AS {name}"
                for i, name in enumerate(FEATURES)]
     return fl.selectExpr(
         "line_no", "get(fields, 0) AS url", "try_cast(get(fields, 1) AS BIGINT) AS page_id", "get(fields, 3) AS category",

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.config import fresh_dir
 from eventlens.operators.presets import Preset, load_presets
-from eventlens.plans.registry import saved_models, text_models
+from eventlens.operators.text_models import TextModels
+from eventlens.plans.registry import latest_models, text_models
 from eventlens.schemas import FLAT_POSTS
 from eventlens.sources.posts import distinct_posts, scan_posts, stream_posts
 from eventlens.sources.tables import read_table, table_path
+from eventlens.streaming.alerts import (FIRST_ALERTS, follow_alerts, read_window_counts, start_live_monitor,
+                                        start_window_counts)
 from eventlens.streaming.ingest import ingest, read_post_table
 from eventlens.streaming.monitor import monitor_scores, run_monitor
-from eventlens.streaming.sinks import run_available
+from eventlens.streaming.sinks import read_sink, run_available
 
 # The traffic alert sink accepts English posts with these keywords, scored by the traffic
 # naive Bayes model.
@@ -44,13 +47,9 @@ def _monitors(spark, base_dir, local: bool) -> list[Preset]:
     return [p for p in ps if (p.has_circle or p.has_box) == local]
 
 
-def _ensure_models(spark, base_dir) -> str:
-    return saved_models(spark, base_dir)
-
-
 def stream_event_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitors without a place filter, over the whole feed read as a stream."""
-    path = _ensure_models(spark, base_dir)
+    path = latest_models(spark, base_dir)
     work = fresh_dir(spark, "monitor")
     alerts = run_monitor(spark, table_path(base_dir, "posts"), path, _monitors(spark, base_dir, local=False),
                          f"{work}/alerts", f"{work}/checkpoint")
@@ -59,15 +58,36 @@ def stream_event_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_geo_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitors restricted to a circle or a box, over the whole feed read as a stream."""
-    path = _ensure_models(spark, base_dir)
+    path = latest_models(spark, base_dir)
     work = fresh_dir(spark, "geo-monitor")
-    return run_monitor(spark, table_path(base_dir, "posts"), path, _monitors(spark, base_dir, local=True),
-                       f"{work}/alerts", f"{work}/checkpoint")
+    alerts = run_monitor(spark, table_path(base_dir, "posts"), path, _monitors(spark, base_dir, local=True),
+                         f"{work}/alerts", f"{work}/checkpoint")
+    return alerts.select("preset", "post_id", "received_at", "text", "miles")
+
+
+def live_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per monitor and post, over the whole feed read as a stream."""
+    work, stream = fresh_dir(spark, "live-monitor"), stream_posts(spark, table_path(base_dir, "posts"))
+    models = TextModels.load(spark, latest_models(spark, base_dir))
+    monitors = _monitors(spark, base_dir, local=False) + _monitors(spark, base_dir, local=True)
+    for query in start_live_monitor(stream, models, monitors, work, availableNow=True):
+        query.awaitTermination()
+    return read_sink(spark, f"{work}/alerts", FIRST_ALERTS)
+
+
+def monitor_alert_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts and posts of each monitor by ten minutes of writing time, over the whole feed."""
+    work, feed = fresh_dir(spark, "alert-windows"), table_path(base_dir, "posts")
+    monitors = _monitors(spark, base_dir, local=False) + _monitors(spark, base_dir, local=True)
+    run_monitor(spark, feed, latest_models(spark, base_dir), monitors, f"{work}/accepted", f"{work}/scoring")
+    start_window_counts(follow_alerts(spark, f"{work}/accepted"), f"{work}/counts", f"{work}/counting",
+                        availableNow=True).awaitTermination()
+    return read_window_counts(spark, f"{work}/counts")
 
 
 def stream_alert_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """English traffic posts accepted by the traffic naive Bayes model, appended exactly once."""
-    path = _ensure_models(spark, base_dir)
+    path = latest_models(spark, base_dir)
     preset = Preset("traffic_nb_alerts", "traffic", "monitor", TRAFFIC_KEYWORDS, ("en",), False,
                     None, None, None, None, None, "nb", None)
     work = fresh_dir(spark, "alert-sink")

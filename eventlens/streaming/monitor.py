@@ -28,6 +28,7 @@ ALERTS = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("text", T.StringType()),
     T.StructField("miles", T.DoubleType()),
+    T.StructField("created_at", T.TimestampType()),
 ])
 
 
@@ -51,13 +52,13 @@ def _lookup(monitors: list[Preset], value) -> Column:
 def monitor_scores(posts: DataFrame, monitors: list[Preset], models: TextModels) -> DataFrame:
     """Every (input row, monitor) passing the monitor's gates, with score and prediction.
 
-    ``posts``: flat posts. Output: preset, post_id, received_at, text, miles, score,
+    ``posts``: flat posts. Output: preset, post_id, received_at, text, miles, created_at, score,
     prediction (INT). One output row per input row and passing monitor: redeliveries are
     scored again, and exact copies of a row get one output row each.
     """
     if not monitors:
         raise ValueError("no monitor presets")
-    rows = with_words(posts.select("post_id", "received_at", "text", "lang", "lat", "lon"))
+    rows = with_words(posts.select("post_id", "created_at", "received_at", "text", "lang", "lat", "lon"))
     gated = explode_passing(rows, {p.preset: gate(p) for p in monitors})
     miles = F.lit(None).cast("double")
     for p in monitors:
@@ -67,20 +68,20 @@ def monitor_scores(posts: DataFrame, monitors: list[Preset], models: TextModels)
     # once per monitor, keyed deterministically, and emit it once per copy.
     deliveries = (gated.groupBy("preset", "post_id", "received_at")
                   .agg(F.any_value("text").alias("text"), F.any_value(miles).alias("miles"),
-                       F.count(F.lit(1)).alias("copies")))
+                       F.any_value("created_at").alias("created_at"), F.count(F.lit(1)).alias("copies")))
     keyed = deliveries.select(
-        "preset", "post_id", "received_at", "text", "miles", "copies",
+        "preset", "post_id", "received_at", "text", "miles", "created_at", "copies",
         _lookup(monitors, lambda p: p.topic).alias("topic"),
         _lookup(monitors, lambda p: p.model).alias("model"),
         tx.terms("text").alias("terms"))
     key = ["preset", "post_id", "received_at"]
-    info = keyed.select(*key, "text", "miles", "copies")
+    info = keyed.select(*key, "text", "miles", "created_at", "copies")
     raw = linear_raw(keyed, key, ["topic", "model"], models.weights, models.meta, models.weight_rows)
     thr = _lookup(monitors, lambda p: p.threshold)
     score = model_score(F.col("model"), F.col("raw"))
     decided = F.when(thr.isNull(), F.col("raw") > 0).otherwise(score > thr)
     scored = (raw.join(info, key)
-              .select("preset", "post_id", "received_at", "text", "miles", score.alias("score"),
+              .select("preset", "post_id", "received_at", "text", "miles", "created_at", score.alias("score"),
                       decided.cast("int").alias("prediction"),
                       F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
               .drop("_copy"))
@@ -88,9 +89,9 @@ def monitor_scores(posts: DataFrame, monitors: list[Preset], models: TextModels)
 
 
 def monitor_alerts(posts: DataFrame, monitors: list[Preset], models: TextModels) -> DataFrame:
-    """Rows predicted 1: preset, post_id, received_at, text, miles."""
+    """Rows predicted 1, with the columns of ``ALERTS``."""
     return (monitor_scores(posts, monitors, models).where(F.col("prediction") == 1)
-            .select("preset", "post_id", "received_at", "text", "miles"))
+            .select(*ALERTS.fieldNames()))
 
 
 def start_monitor(posts: DataFrame, models: TextModels, monitors: list[Preset], sink_dir: str,

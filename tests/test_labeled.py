@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.split import is_train
-from eventlens.sources.labeled import MalformedLinesError, parse_lines, scan_labeled
+from eventlens.operators.text_models import train_text_models
+from eventlens.sources.labeled import (MalformedLinesError, labeled_file_lines, parse_lines, read_labeled_files,
+                                       scan_labeled)
+from eventlens.sources.tables import read_table
 
 # Made-up labelled lines: a duplicate pair, emoji, single pipes without terminator, a
 # second separator, an empty text, readable labels and malformed lines.
@@ -67,3 +70,25 @@ def test_split_matches_md5_rule_and_ignores_partitioning(spark):
         assert got == expected
     share = sum(expected.values()) / len(expected)
     assert 0.45 < share < 0.75
+
+
+def test_files_end_lines_only_at_line_feeds(spark, tmp_path):
+    # Invented labelled lines; the last one of a file may lack its line feed.
+    (tmp_path / "a.txt").write_bytes("1|||one\r\u2028 two----\r\n0 |||x|||y\n\nno label\n 1|||last----".encode())
+    (tmp_path / "b.txt").write_bytes(b"")
+    files = {"party": str(tmp_path / "a.txt"), "sale": str(tmp_path / "b.txt")}
+    found = read_labeled_files(spark, files, str(tmp_path / "bad"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("party", 0.0, "x"), ("party", 1.0, "last"), ("party", 1.0, "one\r\u2028 two----\r")]
+    bad = spark.read.parquet(str(tmp_path / "bad")).select("topic", "line", "reason")
+    assert sorted(map(tuple, bad.collect())) == [("party", "", "no_separator"), ("party", "no label", "no_separator")]
+
+
+def test_classifiers_train_from_files_as_from_the_table(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, "labeled_lines").where("not contains(line, '\n')")
+    files = {r.topic: str(tmp_path / r.topic) for r in lines.select("topic").distinct().collect()}
+    for topic, path in files.items():
+        lines.where(F.col("topic") == topic).select("line").write.option("lineSep", "\n").text(path)
+    tables = [train_text_models(rows, models=("nb",))[0].weights.select("topic", "term", F.round("weight", 9))
+              for rows in (lines, labeled_file_lines(spark, files))]
+    assert tables[0].exceptAll(tables[1]).isEmpty() and tables[1].exceptAll(tables[0]).isEmpty()

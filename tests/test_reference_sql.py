@@ -32,6 +32,7 @@ JOBS = {
     "top_words": posts.top_words,
     "topic_preset_counts": posts.topic_preset_counts,
     "collect_topic_corpora": posts.collect_topic_corpora,
+    "service_query_match": posts.service_query_match,
     "scan_labeled_text": text.scan_labeled_text,
     "train_test_split": text.train_test_split,
     "trim_edges": text.trim_edges,

@@ -2,16 +2,20 @@
 restart neither repeats nor loses rows."""
 
 import collections
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.presets import load_presets
+from eventlens.operators.text_models import train_text_models
+from eventlens.plans import registry
 from eventlens.plans.registry import saved_models, text_models
 from eventlens.schemas import POSTS
 from eventlens.sources.posts import flatten_posts, scan_posts, stream_posts
 from eventlens.sources.tables import read_table, table_path
+from eventlens.streaming.alerts import follow_alerts, read_window_counts, start_live_monitor, start_window_counts
 from eventlens.streaming.ingest import ingest, read_post_table
 from eventlens.streaming.jobs import stream_posts_to_table
 from eventlens.streaming.monitor import monitor_alerts, run_monitor, start_monitor
@@ -84,3 +88,54 @@ def test_flat_stream_and_ingest_restart(spark, small_dir, feed_parts, tmp_path):
     flat = stream_posts_to_table(spark, str(folder), str(tmp_path / "flat"), str(tmp_path / "ckpt2"),
                                  max_files_per_trigger=1)
     assert flat.exceptAll(raw).count() == 0 and raw.exceptAll(flat).count() == 0
+
+
+def _all_monitors(spark, small_dir):
+    return [p for p in load_presets(read_table(spark, small_dir, "topic_presets")) if p.mode == "monitor"]
+
+
+def test_live_monitor_alerts_once_across_restarts_and_files_out_of_order(spark, small_dir, feed_parts, tmp_path):
+    folder, (early, middle, late) = tmp_path / "feed", feed_parts[1]
+    folder.mkdir()
+    monitors, models, work = _all_monitors(spark, small_dir), text_models(spark, small_dir), str(tmp_path / "work")
+    # The last run brings an old part and everything once more.
+    for i, parts in enumerate([[late], [middle], [early, late, middle]]):
+        for j, part in enumerate(parts):
+            pq.write_table(part, folder / f"{i}-{j}.parquet")
+        for query in start_live_monitor(stream_posts(spark, str(folder), 1), models, monitors, work, availableNow=True):
+            query.awaitTermination()
+    got = [tuple(r) for r in spark.read.parquet(f"{work}/alerts").select("preset", "post_id").collect()]
+    batch = monitor_alerts(scan_posts(spark, small_dir), monitors, models)
+    assert len(got) == len(set(got)) > 0
+    assert set(got) == {(r.preset, r.post_id) for r in batch.collect()}
+
+
+def test_alert_windows_equal_batch_counts_across_a_restart(spark, small_dir, feed_parts, tmp_path):
+    folder, parts = tmp_path / "feed", feed_parts[1]
+    folder.mkdir()
+    monitors, model_path = _all_monitors(spark, small_dir), saved_models(spark, small_dir)
+    sink, counts = str(tmp_path / "accepted"), str(tmp_path / "counts")
+    for i, part in enumerate(parts):
+        pq.write_table(part, folder / f"{i}.parquet")
+        run_monitor(spark, str(folder), model_path, monitors, sink, str(tmp_path / "scoring"))
+        start_window_counts(follow_alerts(spark, sink), counts, str(tmp_path / "counting"),
+                            availableNow=True).awaitTermination()
+    expected = collections.defaultdict(list)
+    for r in monitor_alerts(scan_posts(spark, small_dir), monitors, text_models(spark, small_dir)).collect():
+        if r.created_at and r.received_at - r.created_at <= timedelta(hours=36):
+            start = r.created_at - timedelta(minutes=r.created_at.minute % 10, seconds=r.created_at.second,
+                                             microseconds=r.created_at.microsecond)
+            expected[r.preset, start, start + timedelta(minutes=10)].append(r.post_id)
+    got = read_window_counts(spark, counts).collect()
+    assert {tuple(r)[:3]: (r.alerts, r.posts) for r in got} == {k: (len(v), len(set(v))) for k, v in expected.items()}
+    assert len(got) == len(expected) > 0
+
+
+def test_monitors_start_with_the_last_models_when_labels_were_added(spark, small_dir, tmp_path, monkeypatch):
+    lines = read_table(spark, small_dir, "labeled_lines")
+    lines.where("line_id % 9 = 0").write.parquet(str(tmp_path / "labeled_lines.parquet"))
+    monkeypatch.setattr(registry, "train_text_models", lambda rows: train_text_models(rows, models=("nb",)))
+    _, first = registry.train_and_save(spark, str(tmp_path))
+    lines.where("line_id % 9 = 1").write.mode("append").parquet(str(tmp_path / "labeled_lines.parquet"))
+    assert registry.latest_models(spark, str(tmp_path)).endswith(first)
+    assert not registry.saved_models(spark, str(tmp_path)).endswith(first)
