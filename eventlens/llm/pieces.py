@@ -19,7 +19,7 @@ from eventlens.llm.common import read_corpus
 MARK = "▁"
 # Memory for the words whose pieces a task remembers before it starts afresh, and what each
 # word takes besides its characters.
-CACHED_BYTES = 80_000_000
+CACHED_BYTES = 120_000_000
 WORD_BYTES = 200
 # Neighbouring pieces whose verdict a task remembers before it starts afresh.
 CACHED_PAIRS = 300_000
@@ -193,18 +193,26 @@ class Encoder:
             self.known[word] = ids = b"".join(map(code, pieces))
             self.held += WORD_BYTES + len(word) + len(ids)
         for words in group:
-            yield np.frombuffer(b"".join([self.known[w] for w in words]), np.int32)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+
+
+class PieceBytes(dict):
+    """Bytes by piece id; other ids read as the sign for an unknown piece."""
+
+    def __missing__(self, piece: int) -> bytes:
+        return b" \xe2\x81\x87 "
 
 
 class Decoder:
     """Turns ids back into text."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.bytes = {i: piece.replace(MARK, " ").encode() for piece, (i, _) in vocabulary.pieces.items()}
+        self.bytes = PieceBytes()
+        self.bytes |= {i: piece.replace(MARK, " ").encode() for piece, (i, _) in vocabulary.pieces.items()}
         self.bytes |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
 
     def decode(self, ids: Iterable[int]) -> str:
-        text = b"".join([self.bytes.get(i, b" \xe2\x81\x87 ") for i in ids]).decode("utf-8", "replace")
+        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(" ")
 
 
