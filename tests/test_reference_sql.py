@@ -5,7 +5,7 @@ Runs on the smallest scale and on the copy with nulls, repeated rows and repeate
 
 import pytest
 
-from eventlens.plans import corpus, pages, posts, text
+from eventlens.plans import corpus, labeling, pages, posts, text
 from eventlens.plans.sql import reference_sql, reference_sql_names
 from eventlens.streaming import jobs as streaming
 from reference import compare, duck
@@ -37,6 +37,7 @@ JOBS = {
     "train_test_split": text.train_test_split,
     "trim_edges": text.trim_edges,
     "vocabulary": text.vocabulary,
+    "vocabulary_drift": labeling.vocabulary_drift,
     "binary_bag_of_words": text.binary_bag_of_words,
     "labeled_points": text.labeled_points,
     "train_naive_bayes": text.train_naive_bayes,
