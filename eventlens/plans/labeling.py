@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from eventlens.config import MIN_TERM_COUNT
 from eventlens.functions import text as tx
 from eventlens.operators.materialize import materialize
+from eventlens.operators.metrics import precision, recall
+from eventlens.operators.presets import Preset, explode_passing, load_presets, with_words
+from eventlens.operators.text_models import TextModels
 from eventlens.operators.vocabulary import term_counts
 from eventlens.plans.corpus import records
 from eventlens.plans.posts import word_counts
 from eventlens.plans.registry import examples, text_models
 from eventlens.plans.text import score_rows
+from eventlens.sources.posts import distinct_posts, scan_posts
+from eventlens.sources.tables import read_table
 from eventlens.sources.versions import output_folder, publish
+from eventlens.streaming.monitor import in_place, monitor_alerts
 
 
 def one_line(text: Column) -> Column:
@@ -70,3 +76,36 @@ def vocabulary_drift(spark: SparkSession, base_dir: str, min_count: int = MIN_TE
         missing.withColumn("kind", F.lit("missing")), allowMissingColumns=True).select(
         "topic", "term", "kind", F.coalesce("train_n", F.lit(0)).cast("long").alias("train_n"),
         F.coalesce("feed_n", F.lit(0)).cast("long").alias("feed_n"))
+
+
+def judge_monitors(posts: DataFrame, answers: DataFrame, monitors: list[Preset], models: TextModels) -> DataFrame:
+    """(preset, post_id, is_event, gated, alerted) of flat ``posts`` that have an answer for the monitor's topic.
+
+    ``answers`` holds (label_id, post_id, topic, is_event); a post's last answer that says
+    something counts. A monitor with a circle or box is judged on posts in its place. ``gated``
+    says that the post passes language and keywords, ``alerted`` that the model accepts it, too.
+    """
+    last = (answers.where("is_event is not null").groupBy("post_id", "topic")
+            .agg(F.max_by("is_event", "label_id").alias("is_event")))
+    posts = materialize(distinct_posts(posts.join(last.select("post_id").distinct(), "post_id", "left_semi")))
+    passed = F.array(*[F.when(p.lang_ok() & p.keyword_ok(), F.lit(p.preset)) for p in monitors])
+    judged = explode_passing(with_words(posts).withColumn("passed", passed).join(last, "post_id"),
+                             {p.preset: (F.col("topic") == p.topic) & in_place(p) for p in monitors})
+    alerts = monitor_alerts(posts, monitors, models).select("preset", "post_id", F.lit(True).alias("alerted"))
+    return judged.join(alerts, ["preset", "post_id"], "left").select(
+        "preset", "post_id", "is_event", F.coalesce(F.array_contains("passed", F.col("preset")), F.lit(False)).alias("gated"),
+        F.coalesce("alerted", F.lit(False)).alias("alerted"))
+
+
+def monitor_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many events each monitor finds, misses or invents, by hand-made answers to posts of its feed."""
+    monitors = [p for p in load_presets(read_table(spark, base_dir, "topic_presets")) if p.mode == "monitor"]
+    judged = judge_monitors(scan_posts(spark, base_dir), read_table(spark, base_dir, "feed_labels"), monitors,
+                            text_models(spark, base_dir))
+    counts = judged.groupBy("preset").agg(
+        F.count(F.lit(1)).alias("labelled"), F.expr("count_if(is_event and alerted) as tp"),
+        F.expr("count_if(not is_event and alerted) as fp"), F.expr("count_if(is_event and not alerted) as fn"),
+        F.expr("count_if(not is_event and not alerted) as tn"), F.expr("count_if(is_event and not gated) as gate_misses"))
+    every = spark.createDataFrame([(p.preset,) for p in monitors], "preset string")
+    return every.join(counts, "preset", "left").fillna(0).select(
+        "preset", "labelled", "tp", "fp", "fn", "tn", "gate_misses", precision().alias("precision"), recall().alias("recall"))

@@ -72,10 +72,19 @@ TOPIC_PRESETS = T.StructType([
     T.StructField("threshold", T.DoubleType()),
 ])
 
+# Hand-made answers: whether a post of the feed tells of an event of the topic.
+FEED_LABELS = T.StructType([
+    T.StructField("label_id", T.LongType()),
+    T.StructField("post_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("is_event", T.BooleanType()),
+])
+
 TABLES = {
     "posts": POSTS,
     "labeled_lines": LABELED_LINES,
     "corpus_files": CORPUS_FILES,
     "site_lines": SITE_LINES,
     "topic_presets": TOPIC_PRESETS,
+    "feed_labels": FEED_LABELS,
 }

@@ -32,9 +32,9 @@ ALERTS = T.StructType([
 ])
 
 
-def gate(p: Preset) -> Column:
-    """Language, keyword and (when set) circle or box tests of a monitor preset."""
-    cond = p.lang_ok() & p.keyword_ok()
+def in_place(p: Preset) -> Column:
+    """The circle and box tests of a monitor preset, as far as it has them."""
+    cond = F.lit(True)
     if p.has_circle:
         cond = cond & F.col("lat").isNotNull() & F.col("lon").isNotNull() & p.gate_circle()
     if p.has_box:
@@ -42,6 +42,11 @@ def gate(p: Preset) -> Column:
     return cond
 
 
+def gate(p: Preset) -> Column:
+    """Language, keyword and (when set) circle or box tests of a monitor preset."""
+    return p.lang_ok() & p.keyword_ok() & in_place(p)
+
+
 def _lookup(monitors: list[Preset], value) -> Column:
     pairs = []
     for p in monitors:

@@ -1,13 +1,22 @@
-"""The next labelling sheet: what is on it, and that it reads back as labelled lines."""
+"""The next labelling sheet, and monitors judged by hand-made answers."""
 
 import collections
+import math
 import re
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import corpus, labeling, text
+from eventlens.operators.presets import load_presets
+from eventlens.plans.registry import text_models
 from eventlens.sources.labeled import scan_labeled
+from eventlens.sources.posts import distinct_posts, scan_posts
+from eventlens.sources.tables import read_table
 from eventlens.sources.versions import newest
+from eventlens.streaming.monitor import monitor_alerts
+from test_jobs import _match, _miles
 
 
 def _one_line(value):
@@ -27,3 +36,35 @@ def test_sheet_holds_every_text_without_a_label(spark, small_dir, tmp_path):
     back = scan_labeled(written.withColumn("line_id", F.monotonically_increasing_id()))
     assert collections.Counter((r.topic, r.text, int(r.label)) for r in back.collect()) == collections.Counter(
         (r.topic, r.text, r.suggested) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_monitors_are_judged_by_the_last_answer(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    monitors = [p for p in load_presets(read_table(spark, base, "topic_presets")) if p.mode == "monitor"]
+    posts = distinct_posts(scan_posts(spark, base))
+    alerted = {(r.preset, r.post_id) for r in monitor_alerts(posts, monitors, text_models(spark, base)).collect()}
+    by_id, answers = {r.post_id: r for r in posts.collect()}, {}
+    for r in sorted(pq.read_table(f"{base}/feed_labels.parquet").to_pylist(), key=lambda r: r["label_id"]):
+        if r["is_event"] is not None:
+            answers[r["post_id"], r["topic"]] = r["is_event"]
+    found = {r.preset: r for r in labeling.monitor_feed_quality(spark, base).collect()}
+    assert set(found) == {p.preset for p in monitors}
+    for p in monitors:
+        cells, misses = collections.Counter(), 0
+        for (post_id, topic), is_event in answers.items():
+            post = by_id.get(post_id)
+            if topic != p.topic or post is None:
+                continue
+            if p.has_circle or p.has_box:
+                if post.lat is None or post.lon is None:
+                    continue
+                if p.has_circle and not math.ceil(_miles(post.lat, post.lon, p.center_lat, p.center_lon)) < p.radius_miles:
+                    continue
+                if p.has_box and not (p.box[0] <= post.lon <= p.box[2] and p.box[1] <= post.lat <= p.box[3]):
+                    continue
+            cells[is_event, (p.preset, post_id) in alerted] += 1
+            misses += is_event and not (post.lang in p.languages and _match(post.text, p.keywords))
+        row = found[p.preset]
+        assert (row.labelled, row.tp, row.fp, row.fn, row.tn, row.gate_misses) == (
+            sum(cells.values()), cells[True, True], cells[False, True], cells[True, False], cells[False, False], misses)
