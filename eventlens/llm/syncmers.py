@@ -16,8 +16,10 @@ from eventlens.llm.words import mix, powers
 # Code points of an anchor and of its inner substrings.
 ANCHOR = 16
 INNER = 6
-# Anchors that a fingerprint keeps: those with the smallest hashes.
-KEPT = 48
+# A fingerprint keeps every anchor whose hash lies below this share of all hashes, so it grows
+# with its text, and at least this many of the smallest ones, so short texts are well covered.
+SHARE = 1 / 16
+AT_LEAST = 48
 # Anchors match if their places differ by at most this share of the longer text.
 DRIFT = 0.1
 
@@ -65,17 +67,28 @@ def fingerprint(text: str | None) -> np.ndarray:
     points = code_points(text)
     places, hashes = anchors(points)
     hashes, first = np.unique(hashes, return_index=True)
-    return np.concatenate([[len(points)], hashes[:KEPT], places[first[:KEPT]]]).astype(np.uint32)
+    kept = max(AT_LEAST, int(np.searchsorted(hashes, SHARE * 2 ** 32)))
+    return np.concatenate([[len(points)], hashes[:kept], places[first[:kept]]]).astype(np.uint32)
+
+
+def _known_below(hashes: np.ndarray) -> float:
+    """The largest hash up to which a fingerprint holds every anchor of its text."""
+    return np.inf if len(hashes) < AT_LEAST else max(int(hashes[-1]), SHARE * 2 ** 32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of anchors that two texts have in common, at about the same place (0 to 1)."""
+    """Share of anchors that two texts have in common, at about the same place (0 to 1).
+
+    Judged on the hashes up to which both fingerprints are complete.
+    """
     half_a, half_b = len(a) // 2, len(b) // 2
     if not half_a or not half_b:
         return float(half_a == half_b)
-    union = np.union1d(a[1:half_a + 1], b[1:half_b + 1])[:KEPT]
+    limit = min(_known_below(a[1:half_a + 1]), _known_below(b[1:half_b + 1]))
+    union = np.union1d(a[1:half_a + 1], b[1:half_b + 1])
+    union = union[union <= limit]
     _, in_a, in_b = np.intersect1d(a[1:half_a + 1], b[1:half_b + 1], assume_unique=True, return_indices=True)
-    shared = a[1 + in_a] <= union[-1]
+    shared = a[1 + in_a] <= limit
     moved = np.abs(a[half_a + 1 + in_a].astype(np.int64) - b[half_b + 1 + in_b])
     same = np.count_nonzero(shared & (moved <= DRIFT * max(int(a[0]), int(b[0]))))
     # From the share of the union to the share of an average text.

@@ -288,6 +288,19 @@ def test_fingerprints_of_neighbours(table, rows):
     assert marks[6].near_next < 0.2 < marks[7].near_edited < 0.8
 
 
+def test_short_passage_of_a_very_long_text_counts_as_likeness():
+    passage = prose(70, 400)
+    a, b = (syncmers.fingerprint(f"{prose(s, 20_000)} {passage} {prose(s + 1, 20_000)}") for s in (71, 73))
+    own, other = (syncmers.fingerprint(prose(s, 40_400)) for s in (75, 76))
+    assert syncmers.likeness(a, b) > syncmers.likeness(own, other)
+    # The share of common anchors, counted over all of them.
+    texts = [prose(80, 9000), prose(80, 6000) + prose(81, 3000)]
+    sets = [set(syncmers.anchors(syncmers.code_points(t))[1].tolist()) for t in texts]
+    true = 2 * len(sets[0] & sets[1]) / (len(sets[0]) + len(sets[1]))
+    assert abs(syncmers.likeness(*map(syncmers.fingerprint, texts)) - true) < 0.1
+    assert len(syncmers.fingerprint(texts[0])) > 10 * syncmers.AT_LEAST
+
+
 def test_toxicity_ignores_group_names(table):
     # Invented labelled sentences; the insult decides, the group name does not.
     rng, groups = random.Random(3), ["women", "muslim", "gay", "immigrant"]
