@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from eventlens.config import SPLIT_SEED, TRAIN_PERCENT
 
 
-def split_bucket(key, seed: int = SPLIT_SEED) -> Column:
-    """0-99 from the first 8 hex digits of md5('<seed>:' || key)."""
+def split_bucket(key, seed: int = SPLIT_SEED, buckets: int = 100) -> Column:
+    """0 to ``buckets`` - 1 from the first 8 hex digits of md5('<seed>:' || key)."""
     key = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % buckets
 
 
 def is_train(key, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) -> Column:

@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +72,26 @@ class TextModels:
         return TextModels(self.vocabulary, self.weights.where(F.col("model").isin(keep)),
                           self.meta.where(F.col("model").isin(keep)), self.naive_bayes, self.weight_rows)
 
+    def variant(self, name: str) -> "TextModels":
+        """The models of one variant (see ``as_variant``) under the topics' own names."""
+        def own(table: DataFrame) -> DataFrame:
+            return table.where(F.startswith("topic", F.lit(f"{name}:"))).withColumn("topic", variant_topic())
+        return TextModels(own(self.vocabulary), own(self.weights), own(self.meta),
+                          None if self.naive_bayes is None else own(self.naive_bayes), self.weight_rows)
+
+
+def as_variant(name: Column, topic: str | Column = "topic") -> Column:
+    """The name under which a variant of a topic's models is fitted; ``name`` holds no colon."""
+    return F.concat(name.cast("string"), F.lit(":"), topic)
+
+
+def variant_name() -> Column:
+    return F.substring_index("topic", ":", 1)
+
+
+def variant_topic() -> Column:
+    return F.expr("substr(topic, instr(topic, ':') + 1)")
+
 
 def _weights_from_vector(spark: SparkSession, vocab_g: DataFrame, w, model: str) -> DataFrame:
     pdf = pd.DataFrame({"g": range(len(w)), "weight": w})
@@ -91,11 +111,26 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
     from them and from driver-side vectors, and ``save`` writes them out. The caller may
     ``unpersist`` the examples when done.
     """
-    spark = lines.sparkSession
     malformed = (parse_lines(lines).groupBy("topic")
                  .agg(F.count_if(F.col("reason").isNotNull()).alias("malformed")))
     examples = labeled_examples(lines, on_malformed="drop").persist()
-    vocab = materialize(build_vocabulary(examples, min_count))
+    vocab = build_vocabulary(examples, min_count)
+    return fit_text_models(examples, vocab, models, reg, svm_steps, lr_max_iter, lr_tol, malformed), examples
+
+
+def fit_text_models(examples: DataFrame, vocab: DataFrame, models=MODELS, reg: float = TEXT_REG,
+                    svm_steps: int = SVM_TEXT_STEPS, lr_max_iter: int = 1000, lr_tol: float = 1e-10,
+                    malformed: DataFrame | None = None) -> TextModels:
+    """Fit the requested models on the training rows of persisted ``examples`` for every topic.
+
+    ``examples`` holds line_id, topic, label, is_train and terms; ``vocab`` each topic's numbered
+    terms. All topics are fitted together, so variants of one topic can be fitted side by side
+    under names of their own. ``malformed`` (topic, malformed) only goes into the summary.
+    """
+    spark = examples.sparkSession
+    vocab = materialize(vocab)
+    if malformed is None:
+        malformed = examples.select("topic", F.lit(0).alias("malformed")).distinct()
 
     stats = (examples.groupBy("topic")
              .agg(F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("test_rows"))
@@ -164,4 +199,4 @@ def train_text_models(lines: DataFrame, models=MODELS, reg: float = TEXT_REG,
         meta = meta.withColumn("bias", F.lit(None).cast("double"))
     meta = meta.select("topic", "model", F.coalesce("bias", F.lit(0.0)).alias("bias"),
                        "vocab_size", "train_rows", "test_rows", "malformed")
-    return TextModels(vocab, weights, meta, nb_table, total * len(models)), examples
+    return TextModels(vocab, weights, meta, nb_table, total * len(models))

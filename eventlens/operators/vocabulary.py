@@ -36,7 +36,12 @@ def term_counts(examples: DataFrame) -> DataFrame:
 def build_vocabulary(examples: DataFrame, min_count: int = MIN_TERM_COUNT) -> DataFrame:
     """Per topic, terms with at least ``min_count`` training occurrences, numbered from 0 in
     code-point order: topic, term, n, idx."""
-    kept = term_counts(examples).where(F.col("n") >= min_count)
+    return number_terms(term_counts(examples), min_count)
+
+
+def number_terms(counts: DataFrame, min_count: int = MIN_TERM_COUNT) -> DataFrame:
+    """The vocabulary of counted terms (topic, term, n)."""
+    kept = counts.where(F.col("n") >= min_count)
     return dense_index(kept, ["topic"], "term", "idx").select("topic", "term", "n", "idx")
 
 

@@ -78,6 +78,12 @@ def vocabulary_drift(spark: SparkSession, base_dir: str, min_count: int = MIN_TE
         F.coalesce("feed_n", F.lit(0)).cast("long").alias("feed_n"))
 
 
+def last_answers(answers: DataFrame) -> DataFrame:
+    """(post_id, topic, is_event): the last answer of each post and topic that says something."""
+    return (answers.where("is_event is not null").groupBy("post_id", "topic")
+            .agg(F.max_by("is_event", "label_id").alias("is_event")))
+
+
 def judge_monitors(posts: DataFrame, answers: DataFrame, monitors: list[Preset], models: TextModels) -> DataFrame:
     """(preset, post_id, is_event, gated, alerted) of flat ``posts`` that have an answer for the monitor's topic.
 
@@ -85,8 +91,7 @@ def judge_monitors(posts: DataFrame, answers: DataFrame, monitors: list[Preset],
     something counts. A monitor with a circle or box is judged on posts in its place. ``gated``
     says that the post passes language and keywords, ``alerted`` that the model accepts it, too.
     """
-    last = (answers.where("is_event is not null").groupBy("post_id", "topic")
-            .agg(F.max_by("is_event", "label_id").alias("is_event")))
+    last = last_answers(answers)
     posts = materialize(distinct_posts(posts.join(last.select("post_id").distinct(), "post_id", "left_semi")))
     passed = F.array(*[F.when(p.lang_ok() & p.keyword_ok(), F.lit(p.preset)) for p in monitors])
     judged = explode_passing(with_words(posts).withColumn("passed", passed).join(last, "post_id"),

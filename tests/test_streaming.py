@@ -16,7 +16,7 @@ from eventlens.schemas import POSTS
 from eventlens.sources.posts import flatten_posts, scan_posts, stream_posts
 from eventlens.sources.tables import read_table, table_path
 from eventlens.streaming.alerts import follow_alerts, read_window_counts, start_live_monitor, start_window_counts
-from eventlens.streaming.ingest import ingest, read_post_table
+from eventlens.streaming.ingest import ingest, merge_batch, read_post_table
 from eventlens.streaming.jobs import stream_posts_to_table
 from eventlens.streaming.monitor import monitor_alerts, run_monitor, start_monitor
 
@@ -90,6 +90,31 @@ def test_flat_stream_and_ingest_restart(spark, small_dir, feed_parts, tmp_path):
     assert flat.exceptAll(raw).count() == 0 and raw.exceptAll(flat).count() == 0
 
 
+def test_an_earlier_delivery_that_arrives_later_replaces_the_stored_one(spark, small_dir, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    feed = pq.read_table(table_path(small_dir, "posts")).sort_by("received_at")
+    seen, again = set(), []
+    for post_id in feed["post_id"].to_pylist():
+        again.append(post_id in seen)
+        seen.add(post_id)
+    # Repeated deliveries come first, the first deliveries in two parts after them.
+    firsts = feed.filter([not a for a in again])
+    parts = [firsts.slice(firsts.num_rows // 2), firsts.slice(0, firsts.num_rows // 2), feed.filter(again)]
+    table, ckpt = str(tmp_path / "posts"), str(tmp_path / "ckpt")
+    raw = scan_posts(spark, small_dir)
+    earliest = {(r.post_id, r.first) for r in raw.groupBy("post_id").agg(F.min("received_at").alias("first")).collect()}
+    for i, part in enumerate(reversed(parts)):
+        pq.write_table(part, folder / f"{i}.parquet")
+        ingest(spark, str(folder), table, ckpt)
+    generations = {p.name for p in (tmp_path / "posts").glob("created_day=*/generation=*")}
+    assert len(generations) > 1
+    # A replay of the last batch finds what it found before.
+    merge_batch(spark.read.schema(POSTS).parquet(str(folder / "2.parquet")), 2, table)
+    stored = [(r.post_id, r.received_at) for r in read_post_table(spark, table).collect()]
+    assert len(stored) == len(earliest) and set(stored) == earliest
+
+
 def _all_monitors(spark, small_dir):
     return [p for p in load_presets(read_table(spark, small_dir, "topic_presets")) if p.mode == "monitor"]
 
