@@ -19,7 +19,7 @@ from eventlens.plans.text import score_rows
 from eventlens.sources.posts import distinct_posts, scan_posts
 from eventlens.sources.tables import read_table
 from eventlens.sources.versions import output_folder, publish
-from eventlens.streaming.monitor import in_place, monitor_alerts
+from eventlens.streaming.monitor import in_place, monitor_scores
 
 
 def one_line(text: Column) -> Column:
@@ -85,20 +85,21 @@ def last_answers(answers: DataFrame) -> DataFrame:
 
 
 def judge_monitors(posts: DataFrame, answers: DataFrame, monitors: list[Preset], models: TextModels) -> DataFrame:
-    """(preset, post_id, is_event, gated, alerted) of flat ``posts`` that have an answer for the monitor's topic.
+    """(preset, post_id, text, is_event, gated, alerted, score) of flat ``posts`` that have an answer for the monitor's topic.
 
     ``answers`` holds (label_id, post_id, topic, is_event); a post's last answer that says
     something counts. A monitor with a circle or box is judged on posts in its place. ``gated``
-    says that the post passes language and keywords, ``alerted`` that the model accepts it, too.
+    says that the post passes language and keywords, ``alerted`` that the model accepts it, too;
+    ``score`` is the model's, null for posts that it never sees.
     """
     last = last_answers(answers)
     posts = materialize(distinct_posts(posts.join(last.select("post_id").distinct(), "post_id", "left_semi")))
     passed = F.array(*[F.when(p.lang_ok() & p.keyword_ok(), F.lit(p.preset)) for p in monitors])
     judged = explode_passing(with_words(posts).withColumn("passed", passed).join(last, "post_id"),
                              {p.preset: (F.col("topic") == p.topic) & in_place(p) for p in monitors})
-    alerts = monitor_alerts(posts, monitors, models).select("preset", "post_id", F.lit(True).alias("alerted"))
-    return judged.join(alerts, ["preset", "post_id"], "left").select(
-        "preset", "post_id", "is_event", F.coalesce(F.array_contains("passed", F.col("preset")), F.lit(False)).alias("gated"),
+    scores = monitor_scores(posts, monitors, models).select("preset", "post_id", "score", (F.col("prediction") == 1).alias("alerted"))
+    return judged.join(scores, ["preset", "post_id"], "left").select(
+        "preset", "post_id", "text", "is_event", "score", F.coalesce(F.array_contains("passed", F.col("preset")), F.lit(False)).alias("gated"),
         F.coalesce("alerted", F.lit(False)).alias("alerted"))
 
 
