@@ -12,13 +12,14 @@
   NumPy, and the partial gradients are summed per feature. Only the model-sized gradient
   reaches the driver, which holds the weights anyway, so what ships with a task is model-sized.
 * ``fit_dense_gd_many``: the same fixed-step scheme for a handful of dense numeric columns,
-  several models fused into one pass per step; each task returns one small gradient vector
-  per model, so the driver receives (tasks x models x features) numbers per step.
+  several models fused into one pass per step, with an optional one-of-many feature of any
+  width; the driver receives one number per weight and step.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -140,31 +141,68 @@ def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, ste
     return w
 
 
+@dataclass(frozen=True)
+class Slots:
+    """A standardised one-of-many feature: a row has 1 in the slot that ``column`` numbers, else 0.
+
+    ``mean`` and ``sd`` hold each slot's mean and standard deviation (0: the slot counts as 0). The
+    slots are never spelled out, so a row stays one number long however many there are.
+    """
+    column: str
+    mean: np.ndarray
+    sd: np.ndarray
+
+    def per_slot(self, values: np.ndarray) -> np.ndarray:
+        return np.divide(values, self.sd, out=np.zeros(len(self.sd)), where=self.sd > 0)
+
+    def margins(self, w: np.ndarray) -> np.ndarray:
+        """What a row in each slot adds to the margin under the slots' weights ``w``."""
+        scaled = self.per_slot(w)
+        return scaled - scaled @ self.mean
+
+
+_SUMS = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("position", T.IntegerType()),
+                      T.StructField("value", T.DoubleType())])
+
+
 def _dense_partial_gradients(layout, ws):
     """Per-partition gradient sums of several dense models over the same rows.
 
-    ``layout``: (name, columns, loss) per model. Each task multiplies its Arrow batches as
-    NumPy matrices and emits one row: its row count and one gradient sum per model.
+    ``layout``: (columns, loss, slots or None) per model. Each task multiplies its Arrow batches as
+    NumPy matrices and emits its sums as (model, position, value): one per column, one for every
+    slot that occurs, and at position -1 the sum of all rows' coefficients. Model -1 counts rows.
     """
     def run(batches):
-        sums = {name: np.zeros(len(cols)) for name, cols, _ in layout}
-        n = 0
+        sums = [np.zeros(len(cols)) for cols, _, _ in layout]
+        in_slot = [np.zeros(len(slots.mean) if slots else 0) for _, _, slots in layout]
+        totals, n = np.zeros(len(layout)), 0
+        added = [slots.margins(w[:len(slots.mean)]) if slots else None for (_, _, slots), w in zip(layout, ws)]
         for pdf in batches:
             if pdf.empty:
                 continue
             y = pdf["_y"].to_numpy(dtype=float)
             n += len(y)
-            for name, cols, loss in layout:
+            for k, (cols, loss, slots) in enumerate(layout):
                 x = pdf[cols].to_numpy(dtype=float)
-                margin = x @ ws[name]
+                margin = x @ ws[k][len(in_slot[k]):]
+                if slots:
+                    place = pdf[slots.column].to_numpy(dtype=np.int64)
+                    margin = margin + added[k][place]
                 if loss == "logistic":
                     with np.errstate(over="ignore"):
                         coef = 1.0 / (1.0 + np.exp(-margin)) - y
                 else:
                     sign = 2.0 * y - 1.0
                     coef = np.where(sign * margin < 1.0, -sign, 0.0)
-                sums[name] += coef @ x
-        yield pd.DataFrame({"n": [n], **{f"g{k}": [sums[name].tolist()] for k, (name, _, _) in enumerate(layout)}})
+                sums[k] += coef @ x
+                totals[k] += coef.sum()
+                if slots:
+                    in_slot[k] += np.bincount(place, weights=coef, minlength=len(in_slot[k]))
+        yield pd.DataFrame({"model": [-1], "position": [0], "value": [float(n)]})
+        for k in range(len(layout)):
+            used = np.flatnonzero(in_slot[k])
+            places = np.concatenate([[-1], used, len(in_slot[k]) + np.arange(len(sums[k]))])
+            yield pd.DataFrame({"model": k, "position": places, "value": np.concatenate([[totals[k]], in_slot[k][used], sums[k]])})
     return run
 
 
@@ -173,42 +211,42 @@ def fit_dense_gd_many(df: DataFrame, label_col: str, specs: dict, steps: int) ->
 
     ``specs`` maps a name to ``(columns, loss, reg)`` with ``loss`` either ``"logistic"``
     (gradient (sigmoid(w.x) - y) x) or ``"hinge"`` (gradient -(2y - 1) x where
-    (2y - 1) w.x < 1). Every model starts at zero and takes ``w <- w (1 - s reg) - s g`` with
-    ``s = 1/sqrt(t)``, ``g`` the mean gradient over all rows. Each step is one pass over the
-    persisted rows: the current weights ship with the task, every task returns one gradient sum
-    per model (a few dozen numbers), and the driver adds them up. Nothing in the plan changes
-    between steps, so no code is generated or compiled again.
+    (2y - 1) w.x < 1). A fourth entry, ``Slots``, puts a one-of-many feature before the columns.
+    Every model starts at zero and takes ``w <- w (1 - s reg) - s g`` with ``s = 1/sqrt(t)``, ``g``
+    the mean gradient over all rows. Each step is one pass over the persisted rows: the current
+    weights ship with the task, the tasks' gradient sums are added up on the executors, and
+    one number per weight reaches the driver.
     """
     names = list(specs)
     for name in names:
         if specs[name][1] not in ("logistic", "hinge"):
             raise ValueError(f"unknown loss {specs[name][1]!r}")
-    needed = list(dict.fromkeys(c for name in names for c in specs[name][0]))
-    base = df.select(F.col(label_col).cast("double").alias("_y"),
-                     *[F.col(c).cast("double").alias(c) for c in needed]).persist()
+    layout = [(list(specs[name][0]), specs[name][1], specs[name][3] if len(specs[name]) > 3 else None) for name in names]
+    needed = dict.fromkeys(c for cols, _, _ in layout for c in cols)
+    base = df.select(F.col(label_col).cast("double").alias("_y"), *[F.col(c).cast("double").alias(c) for c in needed],
+                     *{slots.column for _, _, slots in layout if slots}).persist()
     # Tasks sized by rows for the repeated passes (narrow coalescing over the cached rows).
     wanted = max(1, math.ceil(base.count() / ROWS_PER_STEP_TASK))
     passes = base.coalesce(wanted) if wanted < base.rdd.getNumPartitions() else base
-    layout = [(name, list(specs[name][0]), specs[name][1]) for name in names]
-    schema = T.StructType([T.StructField("n", T.LongType())] +
-                          [T.StructField(f"g{k}", T.ArrayType(T.DoubleType())) for k in range(len(names))])
-    weights = {name: np.zeros(len(specs[name][0])) for name in names}
+    weights = [np.zeros(len(cols) + (len(slots.mean) if slots else 0)) for cols, _, slots in layout]
     try:
         for t in range(1, steps + 1):
             s = 1.0 / math.sqrt(t)
-            # A few dozen weights per model travel inside the task closure.
-            parts = passes.mapInPandas(_dense_partial_gradients(layout, dict(weights)), schema).collect()
-            n = sum(r["n"] for r in parts)
+            sums = (passes.mapInPandas(_dense_partial_gradients(layout, list(weights)), _SUMS)
+                    .groupBy("model", "position").agg(F.sum("value").alias("value")).toPandas())
+            n = sums.loc[sums["model"] == -1, "value"].sum()
             for k, name in enumerate(names):
-                total = np.zeros(len(specs[name][0]))
-                for r in parts:
-                    if r["n"]:
-                        total += np.asarray(r[f"g{k}"])
-                g = total / n if n else total
-                weights[name] = weights[name] * (1.0 - s * specs[name][2]) - s * g
+                own = sums[sums["model"] == k]
+                g = np.zeros(len(weights[k]) + 1)
+                g[own["position"].to_numpy()] = own["value"].to_numpy()
+                g, total, slots = g[:-1], g[-1], layout[k][2]
+                if slots:
+                    m = len(slots.mean)
+                    g[:m] = slots.per_slot(g[:m] - total * slots.mean)
+                weights[k] = weights[k] * (1.0 - s * specs[name][2]) - s * (g / n if n else g)
     finally:
         base.unpersist()
-    return weights
+    return dict(zip(names, weights))
 
 
 def fit_dense_gd(df: DataFrame, cols: list[str], label_col: str, loss: str, steps: int,

@@ -12,12 +12,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.config import BROADCAST_ROW_LIMIT, CONFIG_ROW_LIMIT, TABULAR_STEPS, TABULAR_SVM_REG, fresh_dir
+from eventlens.config import BROADCAST_ROW_LIMIT, TABULAR_STEPS, TABULAR_SVM_REG, fresh_dir
 from eventlens.operators.indexing import dense_index
-from eventlens.operators.linear import fit_dense_gd, fit_dense_gd_many
+from eventlens.operators.linear import Slots, fit_dense_gd, fit_dense_gd_many
 from eventlens.operators.metrics import accuracy, confusion, ranking_areas, ratio
 from eventlens.sources.labeled import plain_number
 from eventlens.sources.pages import FEATURES, N_FEATURES, feature_array, rejected_pages, typed_pages, with_fields
@@ -107,31 +108,21 @@ def category_label_profile(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("category", "rows", "positives", ratio(F.col("positives"), F.col("rows")).alias("share")))
 
 
-def categories(p: DataFrame) -> list[str]:
-    """Distinct categories in code-point order, pulled to the driver with a size check."""
-    rows = p.select("category").distinct().limit(CONFIG_ROW_LIMIT + 1).collect()
-    if len(rows) > CONFIG_ROW_LIMIT:
-        raise ValueError("too many categories for one-hot slots")
-    cats = [r["category"] for r in rows]
-    return sorted(cats, key=lambda c: (c is None, (c or "").encode("utf-8")))
-
-
-def with_slots(p: DataFrame, cats: list[str]) -> tuple[DataFrame, list[str]]:
-    """Adds one 0/1 column ``c<i>`` per category, in the given order."""
-    names = [f"c{i}" for i in range(len(cats))]
-    cols = [f"CAST(category = {sql_string(c)} AS DOUBLE) AS {n}" if c is not None
-            else f"CAST(category IS NULL AS DOUBLE) AS {n}" for c, n in zip(cats, names)]
-    return p.selectExpr("*", *cols), names
+def with_slot(p: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """``p`` with ``slot``, the number of its category; the category table and its size."""
+    index = category_index_table(p).select(F.col("category").alias("_category"), F.col("idx").alias("slot"), "rows")
+    n = index.count()
+    named = index.drop("rows")
+    joined = p.join(F.broadcast(named) if n <= BROADCAST_ROW_LIMIT else named,
+                    F.col("category").eqNullSafe(F.col("_category"))).drop("_category")
+    return joined, index, n
 
 
 def with_slot_array(p: DataFrame) -> DataFrame:
     """Adds ``slots``: one 0/1 value per category, in code-point order, for any number of them."""
-    index = category_index_table(p).select(F.col("category").alias("_category"), "idx")
-    n = index.count()
-    slots = F.transform(F.sequence(F.lit(0), F.lit(max(n - 1, 0))), lambda i: (i == F.col("idx")).cast("double"))
-    joined = p.join(F.broadcast(index) if n <= BROADCAST_ROW_LIMIT else index,
-                    F.col("category").eqNullSafe(F.col("_category")))
-    return joined.withColumn("slots", slots).drop("_category", "idx")
+    joined, _, n = with_slot(p)
+    slots = F.transform(F.sequence(F.lit(0), F.lit(max(n - 1, 0))), lambda i: (i == F.col("slot")).cast("double"))
+    return joined.withColumn("slots", slots).drop("slot")
 
 
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,31 +163,32 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.selectExpr("line_no", f"array({', '.join(ident(c) for c in zcols)}) AS features")
 
 
-def experiment_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Page records with every feature set of the experiment as columns, and the column
-    names of each set: raw f0-f21, standardised f0-f21, and standardised category slots
-    followed by f0-f21."""
-    p = materialize(pages(spark, base_dir))
-    cat_df, names = with_slots(p, categories(p))
-    stats = _scaling(cat_df, FEATURES + names)
-    zcols = [f"z_{c}" for c in FEATURES]
-    zslots = [f"z_{c}" for c in names]
-    full = cat_df.selectExpr("*", *[f"{_z(c, stats)} AS z_{c}" for c in FEATURES + names])
-    return full, {"raw": list(FEATURES), "scaled": zcols, "scaled_cat": zslots + zcols}
+def experiment_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, tuple]]:
+    """Page records with the columns of every feature set, and per set its columns and slots.
+
+    The sets are raw f0-f21, standardised f0-f21, and standardised category slots followed by
+    standardised f0-f21.
+    """
+    p, index, _ = with_slot(materialize(pages(spark, base_dir)))
+    # One number per category, as many as the model has weights for them.
+    rows = index.select("slot", "rows").toPandas().sort_values("slot")["rows"].to_numpy(dtype=float)
+    n = rows.sum()
+    slots = Slots("slot", rows / max(n, 1), np.sqrt(rows * (n - rows) / max(n * (n - 1), 1)))
+    full, zcols = standardized(p, FEATURES)
+    return materialize(full), {"raw": (FEATURES, None), "scaled": (zcols, None), "scaled_cat": (zcols, slots)}
 
 
-def fit_experiment(df: DataFrame, sets: dict[str, list[str]]) -> dict[tuple[str, str], np.ndarray]:
+def fit_experiment(df: DataFrame, sets: dict[str, tuple], svm: bool = True) -> dict[tuple[str, str], np.ndarray]:
     """Weights of lr on every feature set and of svm on the raw set, from one fused loop."""
-    specs = {(v, "lr"): (cols, "logistic", 0.0) for v, cols in sets.items()}
-    specs[("raw", "svm")] = (sets["raw"], "hinge", TABULAR_SVM_REG)
+    specs = {(v, "lr"): (cols, "logistic", 0.0, slots) for v, (cols, slots) in sets.items()}
+    if svm:
+        specs[("raw", "svm")] = (sets["raw"][0], "hinge", TABULAR_SVM_REG)
     return fit_dense_gd_many(df, "label", specs, TABULAR_STEPS)
 
 
 def train_logistic_gd(spark: SparkSession, base_dir: str) -> DataFrame:
-    df, sets = experiment_frame(spark, base_dir)
-    specs = {v: (cols, "logistic", 0.0) for v, cols in sets.items()}
-    weights = fit_dense_gd_many(df, "label", specs, TABULAR_STEPS)
-    rows = [(v, j, float(x)) for v in sets for j, x in enumerate(weights[v])]
+    weights = fit_experiment(*experiment_frame(spark, base_dir), svm=False)
+    rows = pd.concat([pd.DataFrame({"variant": v, "position": np.arange(len(w)), "weight": w}) for (v, _), w in weights.items()])
     return spark.createDataFrame(rows, "variant string, position int, weight double")
 
 
@@ -236,8 +228,17 @@ def _predictions(spark, base_dir) -> DataFrame:
     diff = np.log(prob[1]) - np.log(prob[0])
     nb_margin = " + ".join([sql_double(np.log(prior[1]) - np.log(prior[0]))] +
                            [f"greatest({f}, 0.0D) * {sql_double(d)}" for f, d in zip(FEATURES, diff)])
-    margins = {key: " + ".join(f"{ident(c)} * {sql_double(wj)}" for c, wj in zip(sets[key[0]], w)) or "0.0D"
-               for key, w in fitted.items()}
+    margins = {}
+    for (variant, model), w in fitted.items():
+        cols, slots = sets[variant]
+        terms = [f"{ident(c)} * {sql_double(x)}" for c, x in zip(cols, w[-len(cols):])]
+        if slots:
+            added = slots.margins(w[:-len(cols)])
+            table = spark.createDataFrame(pd.DataFrame({"slot": np.arange(len(added)), "slot_margin": added}),
+                                          "slot int, slot_margin double")
+            df = df.join(F.broadcast(table) if len(added) <= BROADCAST_ROW_LIMIT else table, "slot")
+            terms.append("slot_margin")
+        margins[variant, model] = " + ".join(terms)
     margins[("raw", "nb")] = nb_margin
     cells = ", ".join(f"named_struct('variant', {sql_string(v)}, 'model', {sql_string(m)}, "
                       f"'prediction', CAST(({expr}) > 0 AS DOUBLE))" for (v, m), expr in margins.items())

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.linear import fit_dense_gd, fit_dense_gd_many
-from eventlens.plans.pages import categories, feature_stats, fit_naive_bayes_pages, standardized, with_slot_array, with_slots
+from eventlens.plans.pages import (category_index_table, feature_stats, feature_set_comparison, fit_naive_bayes_pages, standardized,
+                                   train_logistic_gd, with_slot_array)
 from eventlens.sources.pages import FEATURES, rejected_pages, typed_pages, with_fields
 
 
@@ -54,10 +55,8 @@ def test_summary_and_standardised(site):
 
 def test_one_hot_keeps_every_slot(site):
     p = typed_pages(site)
-    cats = categories(p)
-    assert cats == ["?", "news"]
-    df, names = with_slots(p, cats)
-    got = {r.line_no: [r[n] for n in names] for r in df.collect()}
+    assert {r.category: r.idx for r in category_index_table(p).collect()} == {"?": 0, "news": 1}
+    got = {r.line_no: r.slots for r in with_slot_array(p).collect()}
     assert got == {0: [0.0, 1.0], 1: [1.0, 0.0], 2: [0.0, 1.0]}
 
 
@@ -105,6 +104,34 @@ def test_slots_for_more_categories_than_columns_allow(spark):
     assert sorted(map(tuple, found.collect())) == [(i, n, i, 1.0) for i in (0, 7, 11999)]
 
 
+@pytest.mark.parametrize("n, kinds", [(60, 5), (12_000, 11_000)])
+def test_experiment_takes_any_number_of_categories(spark, tmp_path, n, kinds):
+    # Made-up page records: the label follows the first feature and, weakly, the category.
+    rng = np.random.default_rng(4)
+    kind, x = np.arange(n) % kinds, rng.integers(0, 9, n)
+    y = (x + kind % 3 + rng.integers(0, 4, n) > 6).astype(int)
+    lines = [(i, _line(["u", "1", "t", f"c{k:05d}", *_features([a]), b])) for i, (k, a, b) in enumerate(zip(kind, x, y))]
+    spark.createDataFrame(lines, "line_no long, line string").write.parquet(str(tmp_path / "site_lines.parquet"))
+    found = train_logistic_gd(spark, str(tmp_path)).where("variant = 'scaled_cat'").orderBy("position").toPandas()["weight"]
+
+    def scaled(column):
+        return (column - column.mean()) / column.std(ddof=1)
+
+    sizes = np.bincount(kind, minlength=kinds)
+    sd = np.sqrt(sizes * (n - sizes) / n / (n - 1))
+    z, w, slots = scaled(x), 0.0, np.zeros(kinds)
+    for t in range(1, 11):
+        margin = z * w + (slots / sd)[kind] - (slots / sd) @ sizes / n
+        off = (1 / (1 + np.exp(-margin)) - y) / t ** 0.5
+        w -= off @ z / n
+        slots -= (np.bincount(kind, off, kinds) - off.sum() * sizes / n) / sd / n
+    assert len(found) == kinds + 22 and np.allclose(found[:kinds], slots, atol=1e-8)
+    assert np.allclose(found[kinds:], [w] + [0] * 21, atol=1e-8)
+    margin = z * w + (slots / sd)[kind] - (slots / sd) @ sizes / n
+    shown = {(r.variant, r.model): r for r in feature_set_comparison(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert shown["scaled_cat", "lr"].tp == int(((margin > 0) & (y == 1)).sum())
+
+
 def test_rejected_lines_keep_their_text(spark):
     # Made-up lines of two fields.
     lines = spark.createDataFrame([(1, '"a"\t"b"'), (1, '"a"\t"b"')], "line_no long, line string")
