@@ -41,8 +41,8 @@ def _results(topics: DataFrame, variants: list[str], models: TextModels, rows: D
     return results
 
 
-def cross_validate_models(spark: SparkSession, base_dir: str, folds: int = FOLDS) -> DataFrame:
-    """Judge every topic's classifiers on each fold of its lines, trained on the other folds.
+def _fit_folds(spark: SparkSession, base_dir: str, folds: int) -> tuple[DataFrame, DataFrame, TextModels]:
+    """The persisted labelled lines, their rows as each fold's training sees them, and all models.
 
     Equal texts share a fold. Terms are counted once per fold; the vocabulary of a training adds
     up the counts of its folds. Without training rows every prediction is 0.
@@ -56,14 +56,43 @@ def cross_validate_models(spark: SparkSession, base_dir: str, folds: int = FOLDS
     rows = lines.withColumn("tested", F.explode(every)).select(
         "line_id", as_variant(F.col("tested")).alias("topic"), "label",
         (F.col("fold") != F.col("tested")).alias("is_train"), "terms").persist()
-    models = fit_text_models(rows, vocab)
-    lines.unpersist()
+    return lines, rows, fit_text_models(rows, vocab)
+
+
+def cross_validate_models(spark: SparkSession, base_dir: str, folds: int = FOLDS) -> DataFrame:
+    """Judge every topic's classifiers on each fold of its lines, trained on the other folds."""
+    lines, rows, models = _fit_folds(spark, base_dir, folds)
     topics = read_table(spark, base_dir, "labeled_lines").select("topic").distinct()
-    return _results(topics, [str(i) for i in range(folds)], models, rows).select(
+    results = _results(topics, [str(i) for i in range(folds)], models, rows)
+    lines.unpersist()
+    return results.select(
         "topic", F.col("variant").cast("int").alias("fold"), "model", "train_rows", "test_rows", "tp", "fp", "fn", "tn",
         accuracy().alias("accuracy"), precision().alias("precision"), recall().alias("recall"))
 
 
+def review_labels(spark: SparkSession, base_dir: str, folds: int = FOLDS) -> DataFrame:
+    """Labelled texts worth a second look: labelled both ways, or against all three classifiers.
+
+    The classifiers were trained on the other folds, so no copy of the text took part. Without
+    other folds to train on, nothing is contradicted and the score is 0.5.
+    """
+    lines, rows, models = _fit_folds(spark, base_dir, folds)
+    trained = models.meta.where("model = 'nb'").select("topic", (F.col("train_rows") > 0).alias("trained"))
+    said = (score_rows(models, rows.where("not is_train"), ["line_id"]).groupBy("topic", "line_id")
+            .agg(F.sum("prediction").alias("yes"), F.max(F.when(F.col("model") == "nb", F.col("score"))).alias("score"))
+            .join(trained, "topic").drop("topic"))
+    texts = lines.select("line_id", "topic", "text", "label").join(said, "line_id").groupBy("topic", "text").agg(
+        F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros"),
+        F.max("yes").alias("yes"), F.max("trained").alias("trained"), F.max("score").alias("score"))
+    opposite = F.col("trained") & (F.col("yes") == F.when(F.col("ones") > 0, 0).otherwise(len(MODELS)))
+    reason = F.when((F.col("ones") > 0) & (F.col("zeros") > 0), "conflict").when(opposite, "contradicted")
+    found = materialize(texts.withColumn("reason", reason).where("reason is not null")
+                        .select("topic", "text", "ones", "zeros", "reason", "score"))
+    rows.unpersist()
+    lines.unpersist()
+    return found
+
+
 def retrain_with_feed_labels(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Do hand-made answers to posts of the feed, added to the labelled lines, improve the classifiers?
 

@@ -115,3 +115,19 @@ def monitor_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     every = spark.createDataFrame([(p.preset,) for p in monitors], "preset string")
     return every.join(counts, "preset", "left").fillna(0).select(
         "preset", "labelled", "tp", "fp", "fn", "tn", "gate_misses", precision().alias("precision"), recall().alias("recall"))
+
+
+def suggest_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of events that a monitor's keywords miss, and how many posts each word would let in.
+
+    Only posts in the monitor's languages and place count, each once for every word.
+    """
+    monitors = [p for p in load_presets(read_table(spark, base_dir, "topic_presets")) if p.mode == "monitor"]
+    topics = spark.createDataFrame([(p.preset, p.topic) for p in monitors], "preset string, topic string")
+    posts = with_words(distinct_posts(scan_posts(spark, base_dir)))
+    missed = explode_passing(posts, {p.preset: p.lang_ok() & in_place(p) & ~p.keyword_ok() for p in monitors})
+    answered = (missed.select("preset", "post_id", tx.terms("text").alias("terms")).join(F.broadcast(topics), "preset")
+                .join(last_answers(read_table(spark, base_dir, "feed_labels")), ["post_id", "topic"], "left"))
+    return (tx.explode_terms(answered, ["preset", "is_event"], F.array_distinct("terms")).groupBy("preset", "term")
+            .agg(F.expr("count_if(is_event)").alias("events"), F.expr("count_if(not is_event)").alias("others"),
+                 F.count(F.lit(1)).alias("feed_posts")).where("events > 0"))

@@ -77,6 +77,29 @@ def test_every_fold_is_judged_by_models_of_the_others(spark, data_dir, folder):
         _check(r, train, test, scores[r.topic, r.fold])
 
 
+def test_labels_against_all_models_are_reviewed(spark, small_dir):
+    rows = collections.defaultdict(list)
+    for r in examples(spark, small_dir).collect():
+        rows[r.topic].append((r.terms, r.label, r.text))
+    sure, near = {}, set()
+    for topic, own in rows.items():
+        for fold in range(5):
+            test = [r for r in own if _bucket(r[2], 5) == fold]
+            raw = _raw_scores([r[:2] for r in own if _bucket(r[2], 5) != fold], [r[:2] for r in test])
+            for i, (_, _, text) in enumerate(test):
+                labels = [y for _, y, t in own if t == text]
+                said = {bool(raw[m][i] > 0) for m in raw}
+                if abs(raw["lr"][i]) < 0.004:
+                    near.add((topic, text))
+                if len(set(labels)) == 2 or said == {labels[0] == 0}:
+                    sure[topic, text] = (sum(y == 1 for y in labels), sum(y == 0 for y in labels),
+                                         "conflict" if len(set(labels)) == 2 else "contradicted",
+                                         pytest.approx(1 / (1 + np.exp(-raw["nb"][i]))))
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in experiments.review_labels(spark, small_dir).collect()}
+    assert len(found) > 0 and {k for k in found.keys() ^ sure.keys()} <= near
+    assert all(found[k] == sure[k] for k in found.keys() & sure.keys())
+
+
 def test_retrained_models_saw_the_answers_and_are_saved(spark, small_dir, tmp_path):
     train, test, answers = collections.defaultdict(list), collections.defaultdict(list), {}
     for r in examples(spark, small_dir).where("is_train").collect():

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.functions import text as tx
 from eventlens.plans import corpus, labeling, text
 from eventlens.operators.presets import load_presets
 from eventlens.plans.registry import text_models
@@ -68,3 +69,29 @@ def test_monitors_are_judged_by_the_last_answer(spark, data_dir, folder):
         row = found[p.preset]
         assert (row.labelled, row.tp, row.fp, row.fn, row.tn, row.gate_misses) == (
             sum(cells.values()), cells[True, True], cells[False, True], cells[True, False], cells[False, False], misses)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_suggested_keywords_let_in_what_they_say(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    monitors = [p for p in load_presets(read_table(spark, base, "topic_presets")) if p.mode == "monitor"]
+    answers = {}
+    for r in sorted(pq.read_table(f"{base}/feed_labels.parquet").to_pylist(), key=lambda r: r["label_id"]):
+        if r["is_event"] is not None:
+            answers[r["post_id"], r["topic"]] = r["is_event"]
+    counts = collections.defaultdict(collections.Counter)
+    for post in distinct_posts(scan_posts(spark, base)).withColumn("terms", tx.terms("text")).collect():
+        for p in monitors:
+            if post.lang not in p.languages or (post.text and _match(post.text, p.keywords)):
+                continue
+            if (p.has_circle or p.has_box) and (post.lat is None or post.lon is None):
+                continue
+            if p.has_circle and not math.ceil(_miles(post.lat, post.lon, p.center_lat, p.center_lon)) < p.radius_miles:
+                continue
+            if p.has_box and not (p.box[0] <= post.lon <= p.box[2] and p.box[1] <= post.lat <= p.box[3]):
+                continue
+            for term in set(post.terms or ()):
+                counts[p.preset, term].update([answers.get((post.post_id, p.topic)), "all"])
+    found = {(r.preset, r.term): (r.events, r.others, r.feed_posts) for r in labeling.suggest_keywords(spark, base).collect()}
+    assert found == {k: (c[True], c[False], c["all"]) for k, c in counts.items() if c[True]}
+    assert found or folder == "odd"
