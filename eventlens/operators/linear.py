@@ -1,16 +1,12 @@
 """Linear classifiers without intercept.
 
-* ``fit_text_logistic``: L2-regularised logistic regression by L-BFGS (``pyspark.ml``), all
-  topics in one fit. Topics occupy disjoint feature blocks, each row weighs 1/n_topic and the
-  regularisation is divided by the topic count, so the joint objective is the sum of the
-  per-topic objectives ``(1/n) sum log(1 + exp(-(2y-1) w.x)) + reg/2 |w|^2``; every block is
-  therefore the per-topic minimum, and the data is scanned once per iteration instead of
-  once per topic.
+* ``fit_text_logistic``: L2-regularised logistic regression; every topic's weights are the minimum of
+  ``(1/n) sum log(1 + exp(-(2y-1) w.x)) + reg/2 |w|^2``, found by accelerated gradient steps.
 * ``fit_text_hinge_gd``: a linear SVM by a fixed number of full-batch (sub)gradient steps
-  ``w <- w (1 - s reg) - s g`` with ``s = 1/sqrt(t)``. Each step is one distributed job: the
-  current weights ship with the task, every task turns its rows into a partial gradient with
-  NumPy, and the partial gradients are summed per feature. Only the model-sized gradient
-  reaches the driver, which holds the weights anyway, so what ships with a task is model-sized.
+  ``w <- w (1 - s reg) - s g`` with ``s = 1/sqrt(t)``.
+* Both keep a topic's rows in blocks of bounded size on the executors (see ``fit_blocks``). Blocks
+  exchange gradients among themselves, so the driver receives every weight once, however many steps
+  a fit takes.
 * ``fit_dense_gd_many``: the same fixed-step scheme for a handful of dense numeric columns,
   several models fused into one pass per step, with an optional one-of-many feature of any
   width; the driver receives one number per weight and step.
@@ -23,124 +19,204 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Training rows per task of an iterative step over dense columns.
+ROWS_PER_STEP_TASK = 250_000
 
+# Most training rows of a block on average, about 100 MB at a dozen indices a row.
+ROWS_PER_BLOCK = 2_000_000
 
-def global_features(lists: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Adds ``g``: the row's indices shifted by its topic's block offset."""
-    return (lists.join(F.broadcast(offsets), "topic")
-            .withColumn("g", F.transform("indices", lambda i: i + F.col("offset"))))
+# Rows of a block that are turned into margins at a time.
+ROWS_AT_ONCE = 50_000
 
+# Exchanges of gradients between two checkpoints.
+ROUNDS_PER_JOB = 10
 
-def sized_for_steps(rows: DataFrame, offsets: DataFrame) -> DataFrame:
-    """``rows`` in tasks sized by training rows, for solvers that pass over them many times.
+_PACKED = T.StructType([T.StructField("block", T.IntegerType()), T.StructField("places", T.BinaryType()),
+                        T.StructField("lengths", T.BinaryType()), T.StructField("signs", T.BinaryType())])
 
-    Each iteration is a job over the same rows, so the task count should follow the data,
-    not the shuffle that produced it: narrow coalescing to about ``ROWS_PER_STEP_TASK`` rows
-    per task, never more tasks than the input already has. ``offsets`` carries the
-    per-topic training row counts ``n``.
-    """
-    train_rows = sum(r["n"] for r in offsets.select("n").collect())
-    wanted = max(1, math.ceil(train_rows / ROWS_PER_STEP_TASK))
-    return rows.coalesce(wanted) if wanted < rows.rdd.getNumPartitions() else rows
 
+@dataclass(frozen=True)
+class Topic:
+    """A topic's feature block (``offset``, ``size``), its training rows and the blocks that hold them."""
+    offset: int
+    size: int
+    rows: int
+    blocks: range
 
-def fit_text_logistic(lists: DataFrame, offsets: DataFrame, total_size: int, n_topics: int,
-                      reg: float, max_iter: int = 1000, tol: float = 1e-10) -> np.ndarray:
-    """Joint L-BFGS fit over all topics; returns the coefficient vector over global indices.
 
-    ``lists``: training rows with topic, label, indices; ``offsets``: topic, offset, n (rows).
-    """
-    if total_size == 0:
-        return np.zeros(0)
-    rows = sized_for_steps(global_features(lists, offsets), offsets)
-    tokens = rows.select(
-        "label", (F.lit(1.0) / F.col("n")).alias("weight"),
-        F.transform("g", lambda i: i.cast("string")).alias("tokens"))
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [str(i) for i in range(total_size)], inputCol="tokens", outputCol="features", binary=True)
-    data = vectorizer.transform(tokens).select("label", "weight", "features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            fitIntercept=False, standardization=False, elasticNetParam=0.0,
-                            regParam=reg / max(n_topics, 1), maxIter=max_iter, tol=tol,
-                            family="binomial")
-    model = lr.fit(data)
-    return model.coefficients.toArray()
-
-
-def _hinge_partial_gradient(w: np.ndarray, size: int):
-    """Per-partition hinge (sub)gradient of sparse 0/1 rows, as (g, v) pairs.
-
-    Each task sums its rows' contributions into one model-sized array (rows are Arrow
-    batches; margins and sums are NumPy ``bincount`` calls), then emits only the non-zero
-    entries, so what crosses the shuffle is bounded by the vocabulary, not the rows.
-    """
-    def run(batches):
-        grad = np.zeros(size)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            lists = pdf["g"].to_numpy()
-            lens = np.fromiter((len(x) for x in lists), dtype=np.int64, count=len(lists))
-            flat = np.concatenate(lists).astype(np.int64) if lens.sum() else np.zeros(0, np.int64)
-            row_of = np.repeat(np.arange(len(pdf)), lens)
-            margin = np.bincount(row_of, weights=w[flat], minlength=len(pdf))
-            sign = pdf["sign"].to_numpy()
-            coef = np.where(sign * margin < 1.0, -sign * pdf["inv_n"].to_numpy(), 0.0)
-            grad += np.bincount(flat, weights=coef[row_of], minlength=size)
-        nz = np.flatnonzero(grad)
-        yield pd.DataFrame({"g": nz.astype(np.int32), "v": grad[nz]})
-    return run
+@dataclass(frozen=True)
+class HingeSteps:
+    """``steps`` (sub)gradient steps on the hinge loss."""
+    reg: float
+    steps: int
 
+    def start(self, size: int) -> dict:
+        return {"w": np.zeros(size), "t": 0, "done": self.steps < 1}
 
-# Training rows per task of an iterative step (sparse rows of a few dozen indices).
-ROWS_PER_STEP_TASK = 250_000
+    def sums(self, rows: list, state: dict) -> np.ndarray:
+        return _feature_sums(rows, state["w"], lambda margin, _: np.where(margin < 1.0, -1.0, 0.0))
 
-# Most partial-gradient entries (tasks x features) collected without a shuffle.
-DIRECT_GRADIENT_ENTRIES = 4_000_000
+    def move(self, state: dict, g: np.ndarray) -> dict:
+        t = state["t"] + 1
+        s = 1.0 / math.sqrt(t)
+        return {"w": state["w"] * (1.0 - s * self.reg) - s * g, "t": t, "done": t >= self.steps}
 
-_GRAD = T.StructType([T.StructField("g", T.IntegerType()), T.StructField("v", T.DoubleType())])
 
+@dataclass(frozen=True)
+class LogisticSteps:
+    """Accelerated gradient steps on the logistic loss until the gradient is no longer than ``tol``.
 
-def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, steps: int,
-                      reg: float) -> np.ndarray:
-    """Fixed-step hinge-loss gradient descent over all topics at once.
+    The minimum is then at most ``tol / reg`` away. The first sums bound the loss's curvature: the
+    largest row sum of the features' co-occurrence matrix bounds its largest eigenvalue.
+    """
+    reg: float
+    max_iter: int
+    tol: float
+
+    def start(self, size: int) -> dict:
+        return {"w": np.zeros(size), "ahead": np.zeros(size), "curve": None, "t": 0, "done": self.max_iter < 1}
+
+    def sums(self, rows: list, state: dict) -> np.ndarray:
+        if state["curve"] is None:
+            return _feature_sums(rows, state["ahead"], lambda _, signs_and_lengths: np.multiply(*signs_and_lengths))
+        with np.errstate(over="ignore"):
+            return _feature_sums(rows, state["ahead"], lambda margin, _: -1.0 / (1.0 + np.exp(margin)))
+
+    def move(self, state: dict, g: np.ndarray) -> dict:
+        if state["curve"] is None:
+            return state | {"curve": g.max(initial=0.0) / 4.0 + self.reg}
+        g = g + self.reg * state["ahead"]
+        w = state["ahead"] - g / state["curve"]
+        root = math.sqrt(self.reg / state["curve"])
+        t = state["t"] + 1
+        return state | {"w": w, "ahead": w + (1.0 - root) / (1.0 + root) * (w - state["w"]), "t": t,
+                        "done": t >= self.max_iter or float(np.linalg.norm(g)) <= self.tol}
+
+
+def _feature_sums(rows: list, w: np.ndarray, slope) -> np.ndarray:
+    """Per feature, the sum of sign * slope over the rows that have it."""
+    total = np.zeros(len(w))
+    for places, lengths, signs in rows:
+        row = np.repeat(np.arange(len(lengths)), lengths)
+        margin = signs * np.bincount(row, weights=w[places], minlength=len(lengths))
+        total += np.bincount(places, weights=(signs * slope(margin, (signs, lengths)))[row], minlength=len(w))
+    return total
+
+
+def _pack(batches):
+    """The rows of each block in an Arrow batch as three arrays: indices, their number per row, signs."""
+    for pdf in batches:
+        for block, rows in pdf.groupby("block"):
+            lists = rows["indices"].to_numpy()
+            lengths = np.fromiter(map(len, lists), np.int32, len(lists))
+            yield pd.DataFrame({"block": [block], "places": [np.concatenate(lists).astype(np.int32).tobytes()],
+                                "lengths": [lengths.tobytes()],
+                                "signs": [(2 * rows["label"].to_numpy() - 1).astype(np.int8).tobytes()]})
+
+
+def _unpack(packed) -> list:
+    """Packed rows as arrays of about ``ROWS_AT_ONCE`` rows."""
+    out, waiting, n = [], [], 0
+    for places, lengths, signs in packed:
+        waiting.append((np.frombuffer(places, np.int32), np.frombuffer(lengths, np.int32), np.frombuffer(signs, np.int8)))
+        n += len(signs)
+        if n >= ROWS_AT_ONCE:
+            out.append(tuple(map(np.concatenate, zip(*waiting))))
+            waiting, n = [], 0
+    return out + ([tuple(map(np.concatenate, zip(*waiting)))] if waiting else [])
+
+
+def _turn(topics: list[Topic], solver):
+    """What a block does with the gradient sums that its topic's blocks sent: a step, and new sums.
+
+    Every block of a topic takes the same step, as it adds up the same sums in the same order. The
+    only block of a topic takes all steps at once.
+    """
+    of_block = {b: topic for topic in topics for b in topic.blocks}
+
+    def run(entry):
+        block, (rows, mail) = entry
+        topic, rows = of_block[block], [part for parts in rows for part in parts]
+        mail = sorted(mail, key=lambda m: m[0])
+        state = next(state for source, state, _ in mail if source == block)
+        sums = [s for _, _, s in mail if s is not None]
+        if sums:
+            state = solver.move(state, sum(sums) / topic.rows)
+        while len(topic.blocks) == 1 and not state["done"]:
+            state = solver.move(state, solver.sums(rows, state) / topic.rows)
+        if state["done"]:
+            return [(block, (block, state, None))]
+        new = solver.sums(rows, state)
+        return [(b, (block, state if b == block else None, new)) for b in topic.blocks]
+    return run
+
+
+def fit_blocks(lists: DataFrame, offsets: DataFrame, total_size: int, solver,
+               rows_per_block: int = ROWS_PER_BLOCK) -> np.ndarray:
+    """The weights of all topics over global indices, fitted by ``solver``.
 
-    ``lists``: training rows (line_id, topic, label, indices); every topic's gradient is
-    averaged over that topic's training rows. Each step is one pass over the persisted rows
-    (a ``mapInPandas`` partial gradient per task with the current weights) and one
-    small aggregation by feature; only the model-sized gradient reaches the driver.
+    ``lists``: training rows (line_id, topic, label, indices); ``offsets``: topic, offset, size, n
+    (rows). A topic has a block for every ``rows_per_block`` rows; blocks send each other their
+    gradient sums through Spark's shuffle.
     """
-    spark = lists.sparkSession
+    topics, names, n_blocks = [], [], 0
+    for r in offsets.collect():
+        blocks = range(n_blocks, n_blocks + max(1, math.ceil(r["n"] / rows_per_block)))
+        topics.append(Topic(r["offset"], r["size"], r["n"], blocks))
+        names.append((r["topic"], blocks.start, len(blocks)))
+        n_blocks = blocks.stop
     w = np.zeros(total_size)
-    if total_size == 0:
+    if total_size == 0 or not topics:
         return w
-    rows = sized_for_steps(global_features(lists, offsets), offsets).select(
-        "g", (2 * F.col("label") - 1).alias("sign"), (F.lit(1.0) / F.col("n")).alias("inv_n")).persist()
-    # With few tasks the partial gradients go straight to the driver (at most one entry per
-    # task and feature); beyond the bound they are summed per feature on the executors first.
-    direct = rows.rdd.getNumPartitions() * total_size <= DIRECT_GRADIENT_ENTRIES
+    spark = lists.sparkSession
+    place = F.broadcast(spark.createDataFrame(names, "topic string, first int, blocks int"))
+    block = (F.col("first") + F.pmod(F.xxhash64("line_id"), F.col("blocks"))).cast("int").alias("block")
+    rows = (lists.join(place, "topic").select(block, "label", "indices").mapInPandas(_pack, _PACKED).rdd
+            .map(lambda r: (r[0], tuple(map(bytes, r[1:])))).groupByKey(n_blocks).mapValues(_unpack)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    mail = spark.sparkContext.parallelize(
+        [(b, (b, size, None)) for b, size in ((b, t.size) for t in topics for b in t.blocks)], n_blocks)
+    mail = mail.mapValues(lambda m: (m[0], solver.start(m[1]), None)).partitionBy(n_blocks)
+    turn, several = _turn(topics, solver), any(len(t.blocks) > 1 for t in topics)
     try:
-        for t in range(1, steps + 1):
-            s = 1.0 / math.sqrt(t)
-            # The weights travel with the task function; PySpark ships a function larger than
-            # its broadcast threshold as a broadcast variable by itself.
-            partial = rows.mapInPandas(_hinge_partial_gradient(w.copy(), total_size), _GRAD)
-            if not direct:
-                partial = partial.groupBy("g").agg(F.sum("v").alias("v"))
-            grad = partial.toPandas()
-            g = np.bincount(grad["g"].to_numpy(), weights=grad["v"].to_numpy(), minlength=total_size)
-            w = w * (1.0 - s * reg) - s * g
+        while True:
+            before = mail
+            for _ in range(ROUNDS_PER_JOB if several else 1):
+                mail = rows.cogroup(mail, numPartitions=n_blocks).flatMap(turn).partitionBy(n_blocks)
+            mail.persist(StorageLevel.MEMORY_AND_DISK)
+            if several:
+                mail.checkpoint()
+            working = mail.filter(lambda m: m[1][1] is not None and not m[1][1]["done"]).count()
+            before.unpersist()
+            if not working:
+                break
+        firsts = {t.blocks.start: t for t in topics}
+        keys = set(firsts)
+        for b, fitted in mail.filter(lambda m: m[0] in keys).mapValues(lambda m: m[1]["w"]).collect():
+            w[firsts[b].offset:firsts[b].offset + firsts[b].size] = fitted
     finally:
+        mail.unpersist()
         rows.unpersist()
     return w
 
 
+def fit_text_logistic(lists: DataFrame, offsets: DataFrame, total_size: int, n_topics: int,
+                      reg: float, max_iter: int = 1000, tol: float = 1e-10) -> np.ndarray:
+    """Logistic regression of every topic; returns the coefficient vector over global indices."""
+    return fit_blocks(lists, offsets, total_size, LogisticSteps(reg, max_iter, tol))
+
+
+def fit_text_hinge_gd(lists: DataFrame, offsets: DataFrame, total_size: int, steps: int,
+                      reg: float) -> np.ndarray:
+    """Fixed-step hinge-loss gradient descent of every topic; the coefficient vector over global indices."""
+    return fit_blocks(lists, offsets, total_size, HingeSteps(reg, steps))
+
+
 @dataclass(frozen=True)
 class Slots:
     """A standardised one-of-many feature: a row has 1 in the slot that ``column`` numbers, else 0.

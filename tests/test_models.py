@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators.linear import fit_text_hinge_gd, fit_text_logistic
+from eventlens.operators.linear import HingeSteps, LogisticSteps, fit_blocks, fit_text_hinge_gd, fit_text_logistic
 from eventlens.operators.naive_bayes import class_priors, fit_text_naive_bayes, naive_bayes_linear
 from eventlens.operators.text_models import TextModels, train_text_models
 from eventlens.plans.text import score_rows
@@ -81,6 +81,25 @@ def test_hinge_steps_match_numpy_per_topic(spark):
         assert np.allclose(w[lo:hi], v, atol=1e-12)
 
 
+def test_topics_in_several_blocks_get_the_same_weights(spark):
+    lists, offsets, _ = _two_topic_lists(spark)
+    for solver in (HingeSteps(0.01, 25), LogisticSteps(0.01, 1000, 1e-10)):
+        whole, parts = (fit_blocks(lists, offsets, 10, solver, rows_per_block=n) for n in (30, 12))
+        assert np.abs(whole).min() > 0 and np.allclose(parts, whole, atol=1e-8)
+
+
+def test_more_steps_need_no_more_jobs(spark):
+    """Gradients stay on the executors, so what reaches the driver doesn't grow with the steps."""
+    lists, offsets, _ = _two_topic_lists(spark)
+    jobs = []
+    for steps in (2, 40):
+        spark.sparkContext.setJobGroup(f"{steps} steps", "")
+        fit_text_hinge_gd(lists, offsets, 10, steps, 0.01)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{steps} steps")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
 def _synthetic_lines(spark):
     # Made-up labelled posts with repeated topic words so every topic gets a vocabulary.
     pos = ["huge sale today at the mall", "flash sale discount deal", "deal deal discount sale now",
