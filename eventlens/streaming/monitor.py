@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions import text as tx
+from eventlens.operators.lookup import fits_every_task
 from eventlens.operators.presets import Preset, explode_passing, with_words
 from eventlens.operators.scoring import linear_raw, model_score
 from eventlens.operators.text_models import TextModels
@@ -63,7 +64,9 @@ def monitor_scores(posts: DataFrame, monitors: list[Preset], models: TextModels)
     """
     if not monitors:
         raise ValueError("no monitor presets")
-    rows = with_words(posts.select("post_id", "created_at", "received_at", "text", "lang", "lat", "lon"))
+    # Only posts in a language of some monitor are split into words.
+    spoken = posts.where(F.col("lang").isin(list(dict.fromkeys(lang for p in monitors for lang in p.languages))))
+    rows = with_words(spoken.select("post_id", "created_at", "received_at", "text", "lang", "lat", "lon"))
     gated = explode_passing(rows, {p.preset: gate(p) for p in monitors})
     miles = F.lit(None).cast("double")
     for p in monitors:
@@ -79,18 +82,21 @@ def monitor_scores(posts: DataFrame, monitors: list[Preset], models: TextModels)
         _lookup(monitors, lambda p: p.topic).alias("topic"),
         _lookup(monitors, lambda p: p.model).alias("model"),
         tx.terms("text").alias("terms"))
-    key = ["preset", "post_id", "received_at"]
-    info = keyed.select(*key, "text", "miles", "created_at", "copies")
-    raw = linear_raw(keyed, key, ["topic", "model"], models.weights, models.meta, models.weight_rows)
+    key, rest = ["preset", "post_id", "received_at"], ["text", "miles", "created_at", "copies"]
+    # Broadcast weights leave a delivery's terms where they are, so its other columns stay with them and
+    # the feed is read once. Larger weights shuffle every term, which then travels without the text.
+    stay = fits_every_task(models.weight_rows)
+    raw = linear_raw(keyed, key + rest if stay else key, ["topic", "model"], models.weights, models.meta,
+                     models.weight_rows)
+    if not stay:
+        raw = raw.join(keyed.select(*key, *rest), key)
     thr = _lookup(monitors, lambda p: p.threshold)
     score = model_score(F.col("model"), F.col("raw"))
     decided = F.when(thr.isNull(), F.col("raw") > 0).otherwise(score > thr)
-    scored = (raw.join(info, key)
-              .select("preset", "post_id", "received_at", "text", "miles", "created_at", score.alias("score"),
-                      decided.cast("int").alias("prediction"),
-                      F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-              .drop("_copy"))
-    return scored
+    return raw.select(
+        "preset", "post_id", "received_at", "text", "miles", "created_at", score.alias("score"),
+        decided.cast("int").alias("prediction"),
+        F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
 
 
 def monitor_alerts(posts: DataFrame, monitors: list[Preset], models: TextModels) -> DataFrame:

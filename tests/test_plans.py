@@ -20,6 +20,13 @@ def test_scoring_runs_without_python_workers(spark, small_dir):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_scoring_reads_the_feed_once(spark, small_dir):
+    scores = batch_event_scoring(spark, small_dir)
+    scores.collect()
+    final = _plan(scores).split("== Initial Plan ==")[0]
+    assert final.count("ReadSchema: struct<post_id") == 1
+
+
 def test_word_counts_aggregate_before_the_shuffle(spark, small_dir):
     plan = _plan(posts.word_counts(spark, small_dir))
     assert "partial_count" in plan

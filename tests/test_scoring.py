@@ -1,14 +1,19 @@
 """Scoring jobs compared with brute force in NumPy over the saved model tables."""
 
+import dataclasses
 import math
 
 import numpy as np
 import pyarrow.parquet as pq
 import regex
 
+from eventlens.operators.presets import load_presets
 from eventlens.plans import text
-from eventlens.sources.tables import table_path
+from eventlens.plans.registry import text_models
+from eventlens.sources.posts import scan_posts
+from eventlens.sources.tables import read_table, table_path
 from eventlens.streaming import jobs as streaming
+from eventlens.streaming.monitor import monitor_scores
 
 STOP = set("all are can and the https http co in this what so we me just was you that an of is it my "
            "to our very got from don 99u".split())
@@ -96,3 +101,13 @@ def test_batch_event_scoring_matches_brute_force(spark, small_dir):
         assert math.isclose(got[k][0], score, rel_tol=1e-9, abs_tol=1e-12)
         assert got[k][1] == pred
     assert np.isfinite([s for s, _ in got.values()]).all()
+
+
+def test_models_too_large_to_broadcast_score_alike(spark, small_dir):
+    monitors = [p for p in load_presets(read_table(spark, small_dir, "topic_presets")) if p.mode == "monitor"]
+    models, posts = text_models(spark, small_dir), scan_posts(spark, small_dir)
+    small, large = (monitor_scores(posts, monitors, m).toPandas().sort_values(["preset", "post_id", "received_at"])
+                    for m in (models, dataclasses.replace(models, weight_rows=None)))
+    assert len(small) and np.allclose(small["score"], large["score"], rtol=1e-9, atol=1e-12)
+    rest = [c for c in small.columns if c != "score"]
+    assert small[rest].reset_index(drop=True).equals(large[rest].reset_index(drop=True))
